@@ -21,6 +21,11 @@ _DIALECT = {
     "escape": '"',
 }
 
+# Writers put null as an empty field and the empty string as "". Readers
+# must not map "" to null too, so their null marker is a character that never
+# appears in text; an unquoted empty field still reads as null.
+_NULL_ON_READ = "\u0000"
+
 _WRITE = {
     **_DIALECT,
     "header": "true",
@@ -49,6 +54,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     """
     return (spark.read.schema(schema)
             .options(**_DIALECT, header="true", sep=sep, mode="PERMISSIVE",
+                     nullValue=_NULL_ON_READ,
                      multiLine="true" if multiline else "false")
             .csv(path))
 
