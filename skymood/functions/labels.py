@@ -36,8 +36,7 @@ def label_number(text: Column | str) -> Column:
     Out-of-range values give null too; this never raises, whatever the ANSI
     setting.
     """
-    digits = F.regexp_extract(_as_col(text), LABEL_NUMBER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("int"))
+    return F.regexp_extract(_as_col(text), LABEL_NUMBER_PATTERN, 1).try_cast("int")
 
 
 def polarity_to_score(polarity: Column | str) -> Column:

@@ -36,30 +36,36 @@ def parse_tweet_time(text: Column | str) -> Column:
     wall clock as TIMESTAMP_NTZ for arithmetic, ``date`` a ``yyyy-MM-dd``
     string and ``hour`` 0 to 23. All four are null when the text is not a
     valid time.
+
+    All fields share one regex match and one split; inside a projection,
+    whole-stage code generation evaluates that shared part once per row.
+    Filtering directly on a field would repeat it (filters share no
+    subexpressions), so callers select the fields first where they can.
     """
     matched = F.regexp_extract(_as_col(text), TIME_PREFIX, 0)
-    parts = F.split(matched, "[/ :]")
-    month = parts.getItem(0).try_cast("int")
-    day = parts.getItem(1).try_cast("int")
-    year_text = parts.getItem(2)
+    return _fields_of_pieces(F.split(matched, "[/ :]"))
+
+
+def _fields_of_pieces(parts: Column) -> Column:
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year_text = F.get(parts, 2)
     year = year_text.try_cast("int")
     year = (
         F.when(F.length(year_text) != 2, year)
         .when(year < TWO_DIGIT_YEAR_PIVOT, year + 2000)
         .otherwise(year + 1900)
     )
-    hour = parts.getItem(3).try_cast("int")
-    minute = parts.getItem(4).try_cast("int")
-    valid = matched != ""
-    local = F.when(valid, F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0)))
-    ts = F.when(local.isNotNull(),
-                F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit(UTC)))
-    date = F.when(local.isNotNull(), F.format_string("%04d-%02d-%02d", year, month, day))
+    hour = F.get(parts, 3).try_cast("int")
+    minute = F.get(parts, 4).try_cast("int")
+    local = F.try_make_timestamp_ntz(year, month, day, hour, minute, F.lit(0))
+    valid = local.isNotNull()
     return F.struct(
-        ts.alias("ts"),
+        F.when(valid, F.try_make_timestamp(year, month, day, hour, minute, F.lit(0),
+                                           F.lit(UTC))).alias("ts"),
         local.alias("local"),
-        date.alias("date"),
-        F.when(local.isNotNull(), hour).alias("hour"),
+        F.when(valid, F.format_string("%04d-%02d-%02d", year, month, day)).alias("date"),
+        F.when(valid, hour).alias("hour"),
     )
 
 

@@ -22,6 +22,7 @@ from skymood.functions.timeparse import utc_timestamp
 from skymood.operators.model import SentimentModel, score
 from skymood.sources.schemas import SUBMISSION_RECORDS, TWEET_COLUMNS, TWEETS
 from skymood.sources.storage import path_exists
+from skymood.sources.tables import spread
 
 # Airline written on every submission record.
 SUBMISSION_AIRLINE = "American"
@@ -45,10 +46,10 @@ def latest_tweet(tweets: DataFrame) -> DataFrame:
 
     A single partial-then-final aggregate; file order plays no part.
     """
-    parsed = tweets.select("tweet_id", parse_tweet_time("tweet_created").alias("t"))
-    latest = (parsed.where(F.col("t.ts").isNotNull())
-              .agg(F.max(F.struct(F.col("t.local").alias("local"),
-                                  F.col("tweet_id").alias("tweet_id"))).alias("m")))
+    parsed = tweets.select("tweet_id", parse_tweet_time("tweet_created")["local"].alias("local"))
+    readable = F.when(F.col("local").isNotNull(),
+                      F.struct(F.col("local").alias("local"), F.col("tweet_id").alias("tweet_id")))
+    latest = parsed.agg(F.max(readable).alias("m"))
     return latest.select(F.col("m.tweet_id").alias("tweet_id"),
                          utc_timestamp(F.col("m.local")).alias("ts"),
                          F.col("m.local").alias("local"))
@@ -137,5 +138,5 @@ def append_records(spark: SparkSession, records: DataFrame, records_dir: str) ->
 
 def tweet_table(spark: SparkSession, tweets: DataFrame, records_dir: str) -> DataFrame:
     """The tweet table as it stands: the original rows plus every appended record."""
-    records = read_records(spark, records_dir).select(*TWEET_COLUMNS)
-    return tweets.select(*TWEET_COLUMNS).unionByName(records).to(TWEETS)
+    records = spread(read_records(spark, records_dir).select(*TWEET_COLUMNS))
+    return spread(tweets.select(*TWEET_COLUMNS)).unionByName(records).to(TWEETS)

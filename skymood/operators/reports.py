@@ -155,7 +155,9 @@ def latest_rows(rows: DataFrame, n: int = 10) -> DataFrame:
     Rows with unreadable times are left out. Spark plans the limit as a
     per-task top-n followed by a merge of n rows per task; the table is
     never sorted as a whole, so later work (scoring) touches n rows only.
+    Unreadable times sort last and are dropped after the limit, so the time
+    is parsed once per row inside the top-n projection.
     """
-    timed = rows.withColumn("ts", parse_tweet_time("tweet_created")["ts"]).where(
-        F.col("ts").isNotNull())
-    return timed.orderBy(F.col("ts").desc(), F.col("tweet_id").desc()).limit(n)
+    timed = rows.withColumn("ts", parse_tweet_time("tweet_created")["ts"])
+    top = timed.orderBy(F.col("ts").desc_nulls_last(), F.col("tweet_id").desc()).limit(n)
+    return top.where(F.col("ts").isNotNull())

@@ -17,6 +17,11 @@ from skymood.sources.storage import new_run_dir
 from skymood.streaming import jobs as S
 
 
+def _cores(spark: SparkSession) -> int:
+    # The dataset tables are single large files: spread each batch over the cluster.
+    return spark.sparkContext.defaultParallelism
+
+
 def _loaded_model(spark: SparkSession, dataset_dir: str) -> SentimentModel:
     return SentimentModel.load(trained(spark, dataset_dir).model_path)
 
@@ -30,7 +35,7 @@ def streaming_hourly_summary(spark: SparkSession, dataset_dir: str) -> DataFrame
     run = new_run_dir(spark, "stream-summary")
     query = S.hourly_summary(spark, _loaded_model(spark, dataset_dir),
                              dataset_dir, f"{run}/summary", f"{run}/checkpoint",
-                             pattern="tweets.parquet")
+                             pattern="tweets.parquet", parallelism=_cores(spark))
     query.awaitTermination()
     return _summary(spark, f"{run}/summary")
 
@@ -39,7 +44,7 @@ def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-scored")
     query = S.scored_table(spark, _loaded_model(spark, dataset_dir),
                            dataset_dir, f"{run}/table", f"{run}/checkpoint",
-                           pattern="tweets.parquet")
+                           pattern="tweets.parquet", parallelism=_cores(spark))
     query.awaitTermination()
     return spark.read.schema(SCORED_TWEETS).parquet(f"{run}/table")
 
@@ -47,6 +52,7 @@ def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def streaming_submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-submissions")
     query = S.submissions(spark, _loaded_model(spark, dataset_dir), tweets(spark, dataset_dir),
-                          dataset_dir, run, pattern="submissions.parquet")
+                          dataset_dir, run, pattern="submissions.parquet",
+                          parallelism=_cores(spark))
     query.awaitTermination()
     return _summary(spark, f"{run}/summary")

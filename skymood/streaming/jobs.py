@@ -34,14 +34,20 @@ KEYS = ["date", "hour"]
 
 
 def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | None,
-            pattern: str | None) -> DataFrame:
-    """Parquet files arriving in ``folder`` (only names matching ``pattern`` if given)."""
+            pattern: str | None, parallelism: int | None = None) -> DataFrame:
+    """Parquet files arriving in ``folder`` (only names matching ``pattern`` if given).
+
+    ``parallelism`` spreads each batch round-robin over that many tasks;
+    use it when files arrive as a few large row groups, which would
+    otherwise be scored by a few tasks only.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    stream = reader.parquet(folder)
+    return stream.repartition(parallelism) if parallelism else stream
 
 
 def _start(writer, checkpoint_dir: str, until_caught_up: bool):
@@ -53,9 +59,10 @@ def _start(writer, checkpoint_dir: str, until_caught_up: bool):
 
 def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summary_path: str,
                    checkpoint_dir: str, files_per_batch: int | None = None,
-                   until_caught_up: bool = True, pattern: str | None = None) -> StreamingQuery:
+                   until_caught_up: bool = True, pattern: str | None = None,
+                   parallelism: int | None = None) -> StreamingQuery:
     """Keep the date-and-hour summary of the tweets arriving in ``source`` current."""
-    stream = _source(spark, source, TWEETS, files_per_batch, pattern)
+    stream = _source(spark, source, TWEETS, files_per_batch, pattern, parallelism)
     state = R.partials(R.with_report_time(R.scored_tweets(model, stream)), KEYS)
 
     def rewrite(sums: DataFrame, batch_id: int) -> None:
@@ -68,9 +75,10 @@ def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summ
 
 def scored_table(spark: SparkSession, model: SentimentModel, source: str, table_dir: str,
                  checkpoint_dir: str, files_per_batch: int | None = None,
-                 until_caught_up: bool = True, pattern: str | None = None) -> StreamingQuery:
+                 until_caught_up: bool = True, pattern: str | None = None,
+                 parallelism: int | None = None) -> StreamingQuery:
     """Append the scored rows of arriving tweets to a Parquet table, exactly once."""
-    stream = _source(spark, source, TWEETS, files_per_batch, pattern)
+    stream = _source(spark, source, TWEETS, files_per_batch, pattern, parallelism)
     writer = R.scored_tweets(model, stream).writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint_dir, until_caught_up).start(table_dir)
 
@@ -87,7 +95,8 @@ def _base_partials(spark: SparkSession, model: SentimentModel, tweets: DataFrame
 def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, source: str,
                 work_dir: str, files_per_batch: int | None = None,
                 until_caught_up: bool = True, pattern: str | None = None,
-                anchor: dt.datetime | None = None) -> StreamingQuery:
+                anchor: dt.datetime | None = None,
+                parallelism: int | None = None) -> StreamingQuery:
     """Add arriving submissions to the tweet table once each and keep the summary current.
 
     Layout under ``work_dir``: ``records/batch=N`` (the tweet records of
@@ -100,7 +109,7 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
     if anchor is None:
         anchor = rec.anchor_time(tweets)
     _base_partials(spark, model, tweets, f"{partials_dir}/batch=base")
-    stream = _source(spark, source, SUBMISSIONS, files_per_batch, pattern)
+    stream = _source(spark, source, SUBMISSIONS, files_per_batch, pattern, parallelism)
     unique = stream.dropDuplicates(["seq"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
