@@ -29,6 +29,108 @@ WHERE airline_sentiment RLIKE '^(negative|neutral|positive)\\n?\\z'
 GROUP BY airline_sentiment
 """
 
+# DuckDB statements stating what several jobs below return, over views named
+# after the dataset tables. The tests run them as independent checks.
+# White space and word characters are spelt out as the ASCII classes the
+# jobs use.
+_WS = "[ \\t\\n\\x0B\\f\\r]"
+_LINK_BODY = "[A-Za-z0-9_/%.-]+"
+_CLEAN_PREFIX = (
+    "regexp_replace(regexp_replace(lower(text), '\\n', '', 'g'), 'rt" + _WS + "+', '', 'g')")
+_MENTIONS = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(" + _CLEAN_PREFIX + ", '"
+    + _WS + "+@[A-Za-z0-9_]+', '', 'g'), '@[A-Za-z0-9_]+', '', 'g'), '"
+    + _WS + "+#[A-Za-z0-9_]+', '', 'g'), '#[A-Za-z0-9_]+', '', 'g')")
+_LINKS = (
+    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(" + _MENTIONS
+    + ", 'htt(ps?)?://" + _LINK_BODY + "', '', 'g'), 'htt(ps?)?://" + _LINK_BODY + _WS
+    + "+', '', 'g'), 'htt(ps?)?//" + _LINK_BODY + _WS + "+', '', 'g'), 'htt(ps?)?//"
+    + _LINK_BODY + "', '', 'g')")
+
+COMPLETE_TWEETS_SQL = """
+SELECT * FROM tweets
+WHERE tweet_id IS NOT NULL AND airline_sentiment IS NOT NULL AND sentiment IS NOT NULL
+  AND airline IS NOT NULL AND text IS NOT NULL AND tweet_created IS NOT NULL
+"""
+
+VALID_LABEL_TWEETS_SQL = """
+SELECT * FROM tweets
+WHERE regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?')
+"""
+
+LABEL_NUMBERS_SQL = f"""
+SELECT tweet_id, sentiment,
+       TRY_CAST(regexp_extract(sentiment, '^{_WS}*([+-]?[0-9]+)(\\.[0-9]*)?{_WS}*$', 1) AS INTEGER)
+         AS label
+FROM tweets
+"""
+
+TWEET_TIMES_SQL = """
+WITH parts AS (
+  SELECT tweet_id, tweet_created,
+         regexp_extract(tweet_created,
+           '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{1,2})',
+           ['m', 'd', 'y', 'h', 'mi']) AS p
+  FROM tweets
+), fields AS (
+  SELECT tweet_id, tweet_created,
+         CASE WHEN length(p.y) = 2
+              THEN TRY_CAST(p.y AS INTEGER) + CASE WHEN TRY_CAST(p.y AS INTEGER) < 50
+                                                   THEN 2000 ELSE 1900 END
+              ELSE TRY_CAST(p.y AS INTEGER) END AS y,
+         TRY_CAST(p.m AS INTEGER) AS m, TRY_CAST(p.d AS INTEGER) AS d,
+         TRY_CAST(p.h AS INTEGER) AS h, TRY_CAST(p.mi AS INTEGER) AS mi
+  FROM parts
+), parsed AS (
+  SELECT tweet_id, tweet_created,
+         try_strptime(printf('%04d-%02d-%02d %02d:%02d', y, m, d, h, mi), '%Y-%m-%d %H:%M')
+           AS ts
+  FROM fields
+)
+SELECT tweet_id, tweet_created, ts, strftime(ts, '%Y-%m-%d') AS date,
+       CAST(hour(ts) AS INTEGER) AS hour
+FROM parsed
+"""
+
+LABEL_FILTER_COUNTS_SQL = """
+SELECT airline_sentiment, count(*) AS rows FROM tweets
+WHERE regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?')
+GROUP BY airline_sentiment
+"""
+
+STRIPPED_RETWEET_MARKERS_SQL = f"SELECT tweet_id, text, {_CLEAN_PREFIX} AS stripped " \
+    "FROM tweets WHERE text IS NOT NULL"
+
+STRIPPED_MENTIONS_HASHTAGS_SQL = f"SELECT tweet_id, text, {_MENTIONS} AS stripped " \
+    "FROM tweets WHERE text IS NOT NULL"
+
+STRIPPED_LINKS_SQL = f"SELECT tweet_id, text, {_LINKS} AS stripped " \
+    "FROM tweets WHERE text IS NOT NULL"
+
+CLEANED_TEXT_SQL = f"SELECT tweet_id, text, {_LINKS} AS cleaned FROM tweets WHERE text IS NOT NULL"
+
+LETTER_WORDS_SQL = f"""
+SELECT tweet_id, text,
+       list_filter(regexp_split_to_array({_LINKS}, '[^A-Za-z0-9_]+'),
+                   lambda w: regexp_full_match(w, '[a-z]+')) AS words
+FROM tweets WHERE text IS NOT NULL
+"""
+
+DISTINCT_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words"
+
+CUSTOM_STOP_WORD_TOKENS_SQL = f"""
+WITH listed AS (SELECT list(word) AS words FROM stop_words)
+SELECT tweet_id, text,
+       list_filter(regexp_split_to_array({_LINKS}, '[^A-Za-z0-9_]+'),
+                   lambda w: regexp_full_match(w, '[a-z]+')
+                             AND NOT list_contains(listed.words, w)) AS tokens
+FROM tweets, listed WHERE text IS NOT NULL
+"""
+
+COMMAS_REPLACED_SQL = """
+SELECT DISTINCT seq, text, replace(text, ',', '.') AS text_out FROM submissions
+"""
+
 # Default replay date for shifting tweets to the day before.
 REPLAY_AS_OF = dt.date(2026, 3, 9)
 
