@@ -21,7 +21,6 @@ from skymood.functions.timeparse import parse_tweet_time
 from skymood.operators.model import SentimentModel, score
 from skymood.operators.prepare import report_rows
 from skymood.sources.schemas import TWEET_COLUMNS
-from skymood.sources.tables import spread
 
 SCORED_COLUMNS = [*TWEET_COLUMNS, "sentimentComputed", "is_equal"]
 
@@ -34,8 +33,7 @@ def scored_tweets(model: SentimentModel, tweets: DataFrame) -> DataFrame:
     Columns: the six tweet columns with ``sentiment`` as an int label number
     (null when not a number), ``sentimentComputed`` and ``is_equal``.
     """
-    rows = spread(report_rows(tweets))
-    scored = score(model, rows)
+    scored = score(model, report_rows(tweets))
     return scored.select(
         "tweet_id", "airline_sentiment", label_number("sentiment").alias("sentiment"),
         "airline", "text", "tweet_created", "sentimentComputed",

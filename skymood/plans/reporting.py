@@ -31,7 +31,7 @@ RECENT_ROWS = 10
 
 
 def _scored(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return R.scored_tweets(model(spark, dataset_dir), tweets(spark, dataset_dir))
+    return R.scored_tweets(model(spark, dataset_dir), spread(tweets(spark, dataset_dir)))
 
 
 def score_tweets_table(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def run_batch_report(spark: SparkSession, tweet_rows: DataFrame, model_path: str
 
 def _report(spark: SparkSession, dataset_dir: str) -> ReportResult:
     fitted = trained(spark, dataset_dir)
-    return run_batch_report(spark, tweets(spark, dataset_dir), fitted.model_path,
+    return run_batch_report(spark, spread(tweets(spark, dataset_dir)), fitted.model_path,
                             new_run_dir(spark, "summary"))
 
 

@@ -14,6 +14,7 @@ from skymood.plans.common import trained, tweets
 from skymood.sources import files
 from skymood.sources.schemas import SCORED_TWEETS
 from skymood.sources.storage import new_run_dir
+from skymood.sources.tables import spread
 from skymood.streaming import jobs as S
 
 
@@ -51,7 +52,8 @@ def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def streaming_submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-submissions")
-    query = S.submissions(spark, _loaded_model(spark, dataset_dir), tweets(spark, dataset_dir),
+    query = S.submissions(spark, _loaded_model(spark, dataset_dir),
+                          spread(tweets(spark, dataset_dir)),
                           dataset_dir, run, pattern="submissions.parquet",
                           parallelism=_cores(spark))
     query.awaitTermination()

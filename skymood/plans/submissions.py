@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from skymood.operators import records as rec
 from skymood.operators import reports as R
-from skymood.operators.model import SentimentModel
-from skymood.operators.tokens import bounded_stop_words, tokens_with_stop_words
-from skymood.operators.model import predict_tokens
 from skymood.functions.labels import polarity_to_score
 from skymood.functions.text import commas_to_full_stops
+from skymood.operators.model import SentimentModel, predict_tokens, score
+from skymood.operators.tokens import bounded_stop_words, tokens_with_stop_words
 from skymood.plans.common import model, tweets
 from skymood.sources import files
 from skymood.sources.files import load_stop_words
+from skymood.sources.schemas import TWEET_COLUMNS
 from skymood.sources.storage import exclusive, new_run_dir
 from skymood.sources.tables import read_table, spread, table_path
-from skymood.sources.schemas import TWEET_COLUMNS
 
 
 def _submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def next_arrival_times(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def score_submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    return rec.score_submissions(model(spark, dataset_dir), spread(_submissions(spark, dataset_dir)))
+    return rec.score_submissions(model(spark, dataset_dir), _submissions(spark, dataset_dir))
 
 
 def score_with_stop_word_file(model_: SentimentModel, submissions: DataFrame,
@@ -48,7 +47,7 @@ def score_with_stop_word_file(model_: SentimentModel, submissions: DataFrame,
     replaced = distinct.select("seq", commas_to_full_stops("text").alias("text"))
     listed = bounded_stop_words(stop_words)
     if listed is not None:
-        scored = rec.score(model_, replaced, stop_words=listed)
+        scored = score(model_, replaced, stop_words=listed)
         return scored.select("seq", "text", "sentimentComputed")
     tokenised = tokens_with_stop_words(replaced, "text", stop_words, out_col="_sm_custom")
     predicted = predict_tokens(model_, tokenised, "_sm_custom")
@@ -59,13 +58,13 @@ def score_with_stop_word_file(model_: SentimentModel, submissions: DataFrame,
 def score_submissions_custom_stop_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
     words = load_stop_words(spark, table_path(dataset_dir, "stop_words"))
     return score_with_stop_word_file(model(spark, dataset_dir),
-                                     spread(_submissions(spark, dataset_dir)), words)
+                                     _submissions(spark, dataset_dir), words)
 
 
 def submission_records(spark: SparkSession, dataset_dir: str) -> DataFrame:
     anchor = rec.anchor_time(tweets(spark, dataset_dir))
     return rec.submission_records(model(spark, dataset_dir),
-                                  spread(_submissions(spark, dataset_dir)), anchor)
+                                  _submissions(spark, dataset_dir), anchor)
 
 
 def append_submissions(spark: SparkSession, model_: SentimentModel, tweet_rows: DataFrame,
@@ -79,7 +78,10 @@ def append_submissions(spark: SparkSession, model_: SentimentModel, tweet_rows:
 
 def refresh_summary(spark: SparkSession, model_: SentimentModel, tweet_rows: DataFrame,
                     records_dir: str, summary_path: str) -> None:
-    """Recompute the date-and-hour summary over tweets and records and replace the file."""
+    """Recompute the date-and-hour summary over tweets and records and replace the file.
+
+    ``tweet_rows`` should already be spread over the cluster (see ``spread``).
+    """
     table = rec.tweet_table(spark, tweet_rows, records_dir)
     summary = R.date_hour_summary(R.scored_tweets(model_, table))
     with exclusive(spark, summary_path):
@@ -91,7 +93,7 @@ def append_submission_records(spark: SparkSession, dataset_dir: str) -> DataFram
     records_dir = new_run_dir(spark, "tweet-records")
     t = tweets(spark, dataset_dir)
     append_submissions(spark, model(spark, dataset_dir), t,
-                       spread(_submissions(spark, dataset_dir)), records_dir)
+                       _submissions(spark, dataset_dir), records_dir)
     return rec.tweet_table(spark, t, records_dir).select(*TWEET_COLUMNS)
 
 
@@ -101,7 +103,7 @@ def submit_and_refresh(spark: SparkSession, dataset_dir: str) -> DataFrame:
     records_dir, summary_path = f"{run}/records", f"{run}/summary"
     m = model(spark, dataset_dir)
     t = tweets(spark, dataset_dir)
-    append_submissions(spark, m, t, spread(_submissions(spark, dataset_dir)), records_dir)
-    refresh_summary(spark, m, t, records_dir, summary_path)
+    append_submissions(spark, m, t, _submissions(spark, dataset_dir), records_dir)
+    refresh_summary(spark, m, spread(t), records_dir, summary_path)
     return files.read_summary_csv(spark, summary_path).orderBy(
         F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first())

@@ -22,10 +22,12 @@ def read_table(spark: SparkSession, dataset_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a narrow input over the cluster before heavy per-row work.
+    """Round-robin a narrow table scan over the cluster before heavy per-row work.
 
     A table stored as one large row group scans as a single task; regex
-    cleaning and hashing on it would then run on one core. Inputs that
+    cleaning and hashing on it would then run on one core. Apply it to a
+    scan (or a filtered scan), never to a plan that already shuffles: the
+    partition count is read from the planned scan. Inputs that
     already have at least as many partitions as the cluster has cores, and
     streams, are returned unchanged, so large scans pay no extra shuffle.
     """
