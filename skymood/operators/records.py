@@ -33,6 +33,10 @@ MINUTES_PER_SUBMISSION = 2
 # both the time-ordered id range and the 32-bit range of form-assigned ids.
 RECORD_ID_BASE = -(1 << 40)
 
+# Appended records are stored in folders of this many consecutive submission
+# numbers, so an append reads only the folders its own submissions fall in.
+SEQ_BLOCK = 1_000_000
+
 
 def wall_clock_literal(value: dt.datetime | None):
     """A TIMESTAMP_NTZ literal, built from text so no time zone can shift it."""
@@ -120,19 +124,36 @@ def append_records(spark: SparkSession, records: DataFrame, records_dir: str) ->
     """Append records whose submission number is not in the folder yet.
 
     Existing files are never rewritten; running again with the same
-    submissions appends nothing. Returns the number of rows appended. The
-    anti-join shuffles both sides on ``seq`` (or broadcasts the smaller at
-    run time under adaptive execution).
+    submissions appends nothing. Returns the number of rows appended.
+
+    Records are partitioned by ``seq_block`` (``SEQ_BLOCK`` submission
+    numbers each). The candidate blocks (a short list: one per million
+    submission numbers covered) prune the existing records to those blocks
+    before the anti-join, so the cost follows the size of the append, not
+    of the history. The anti-join shuffles both sides on ``seq``, or
+    broadcasts the smaller at run time under adaptive execution.
     """
-    existing = read_records(spark, records_dir).select("seq")
-    fresh = records.join(existing, "seq", "left_anti").persist()
+    candidates = records.withColumn(
+        "seq_block", F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long")).persist()
     try:
-        added = fresh.count()
-        if added:
-            fresh.write.mode("append").parquet(records_dir)
-        return added
+        blocks = [r[0] for r in candidates.select("seq_block").distinct().collect()]
+        if not blocks:
+            return 0
+        fresh = candidates
+        if path_exists(spark, records_dir):
+            existing = (spark.read.parquet(records_dir)
+                        .where(F.col("seq_block").isin(blocks)).select("seq"))
+            fresh = candidates.join(existing, "seq", "left_anti")
+        fresh = fresh.persist()
+        try:
+            added = fresh.count()
+            if added:
+                fresh.write.mode("append").partitionBy("seq_block").parquet(records_dir)
+            return added
+        finally:
+            fresh.unpersist()
     finally:
-        fresh.unpersist()
+        candidates.unpersist()
 
 
 def tweet_table(spark: SparkSession, tweets: DataFrame, records_dir: str) -> DataFrame:

@@ -11,9 +11,11 @@ and its scoring stages become part of the streaming plan.
 * The scored table is a file sink, whose commit log makes every batch
   appear exactly once.
 * Submissions are deduplicated by submission number in keyed state; each
-  batch writes its records and its partial sums into a folder named by the
+  batch writes its records, and the running per-hour totals (the previous
+  batch's totals plus its own records' sums), into folders named by the
   batch id, replacing what a failed attempt of the same batch left, and then
-  refreshes the summary over the tweets and all records.
+  rewrites the summary from those totals. A batch therefore reads one row
+  per hour of earlier work, however many batches came before.
 """
 
 from __future__ import annotations
@@ -100,15 +102,18 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
     """Add arriving submissions to the tweet table once each and keep the summary current.
 
     Layout under ``work_dir``: ``records/batch=N`` (the tweet records of
-    batch N), ``partials`` (per-hour sums of the tweets and of each batch's
-    records), ``summary`` (the summary CSV) and ``checkpoint``.
+    batch N), ``totals/base`` (per-hour sums of the tweet table),
+    ``totals/batch=N`` (running sums after batch N), ``summary`` (the summary
+    CSV) and ``checkpoint``. Batch ids are consecutive, so batch N builds on
+    the totals of batch N-1 (or on the base for the first batch).
     """
     records_dir = f"{work_dir}/records"
-    partials_dir = f"{work_dir}/partials"
+    totals_dir = f"{work_dir}/totals"
     summary_path = f"{work_dir}/summary"
     if anchor is None:
         anchor = rec.anchor_time(tweets)
-    _base_partials(spark, model, tweets, f"{partials_dir}/batch=base")
+    base = f"{totals_dir}/base"
+    _base_partials(spark, model, tweets, base)
     stream = _source(spark, source, SUBMISSIONS, files_per_batch, pattern, parallelism)
     unique = stream.dropDuplicates(["seq"])
 
@@ -118,11 +123,15 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
         with exclusive(spark, records_dir):
             records.write.mode("overwrite").parquet(target)
         written = spark.read.parquet(target).select(*TWEETS.fieldNames())
-        R.partials(R.with_report_time(R.scored_tweets(model, written)), KEYS) \
-            .write.mode("overwrite").parquet(f"{partials_dir}/batch={batch_id}")
-        sums = spark.read.parquet(partials_dir).select(*KEYS, *R.PARTIAL_SUMS)
+        added = R.partials(R.with_report_time(R.scored_tweets(model, written)), KEYS)
+        earlier = f"{totals_dir}/batch={batch_id - 1}"
+        previous = spark.read.parquet(earlier if path_exists(spark, earlier) else base)
+        columns = [*KEYS, *R.PARTIAL_SUMS]
+        running = f"{totals_dir}/batch={batch_id}"
+        R.combine_partials(previous.select(*columns).unionByName(added.select(*columns)), KEYS) \
+            .write.mode("overwrite").parquet(running)
         with exclusive(spark, summary_path):
-            files.write_summary_csv(R.finish_summary(R.combine_partials(sums, KEYS), KEYS),
+            files.write_summary_csv(R.finish_summary(spark.read.parquet(running), KEYS),
                                     summary_path)
 
     writer = unique.writeStream.outputMode("append").foreachBatch(add)
