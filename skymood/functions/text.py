@@ -105,8 +105,13 @@ def sql_string(value: str) -> str:
 
 
 def letter_words_sql(text_sql: str) -> str:
-    """The cleaning chain and letter-word split as one Spark SQL expression."""
-    expr = f"regexp_replace(lower({text_sql}), {sql_string(chr(10))}, '')"
+    """The cleaning chain and letter-word split as one Spark SQL expression.
+
+    A null text gives an empty list, never null: the model's later stages
+    are Scala functions that do not accept null, and Spark may evaluate
+    them ahead of a caller's null filter when it shares subexpressions.
+    """
+    expr = f"regexp_replace(lower(coalesce({text_sql}, '')), {sql_string(chr(10))}, '')"
     for pattern in (RETWEET_MARKER, *MENTION_HASHTAG_PATTERNS, *LINK_PATTERNS):
         expr = f"regexp_replace({expr}, {sql_string(pattern)}, '')"
     return (

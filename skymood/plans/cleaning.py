@@ -18,6 +18,15 @@ from skymood.operators import prepare
 from skymood.operators.model import TEXT, TF, bucket_entries, featurizer
 from skymood.operators.tokens import tokens_with_stop_words
 from skymood.plans.common import tweets
+from skymood.plans.statements import (
+    CLEANED,
+    MENTIONS_REMOVED,
+    RETWEETS_REMOVED,
+    TOKENS,
+    WS,
+    bucket_ctes,
+    timed_sql,
+)
 from skymood.sources.files import load_stop_words as load_stop_word_file
 from skymood.sources.tables import read_table, spread, table_path
 
@@ -30,23 +39,8 @@ GROUP BY airline_sentiment
 """
 
 # DuckDB statements stating what several jobs below return, over views named
-# after the dataset tables. The tests run them as independent checks.
-# White space and word characters are spelt out as the ASCII classes the
-# jobs use.
-_WS = "[ \\t\\n\\x0B\\f\\r]"
-_LINK_BODY = "[A-Za-z0-9_/%.-]+"
-_CLEAN_PREFIX = (
-    "regexp_replace(regexp_replace(lower(text), '\\n', '', 'g'), 'rt" + _WS + "+', '', 'g')")
-_MENTIONS = (
-    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(" + _CLEAN_PREFIX + ", '"
-    + _WS + "+@[A-Za-z0-9_]+', '', 'g'), '@[A-Za-z0-9_]+', '', 'g'), '"
-    + _WS + "+#[A-Za-z0-9_]+', '', 'g'), '#[A-Za-z0-9_]+', '', 'g')")
-_LINKS = (
-    "regexp_replace(regexp_replace(regexp_replace(regexp_replace(" + _MENTIONS
-    + ", 'htt(ps?)?://" + _LINK_BODY + "', '', 'g'), 'htt(ps?)?://" + _LINK_BODY + _WS
-    + "+', '', 'g'), 'htt(ps?)?//" + _LINK_BODY + _WS + "+', '', 'g'), 'htt(ps?)?//"
-    + _LINK_BODY + "', '', 'g')")
-
+# after the dataset tables (fragments in ``statements``). The tests run them
+# as independent checks.
 COMPLETE_TWEETS_SQL = """
 SELECT * FROM tweets
 WHERE tweet_id IS NOT NULL AND airline_sentiment IS NOT NULL AND sentiment IS NOT NULL
@@ -60,36 +54,15 @@ WHERE regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?')
 
 LABEL_NUMBERS_SQL = f"""
 SELECT tweet_id, sentiment,
-       TRY_CAST(regexp_extract(sentiment, '^{_WS}*([+-]?[0-9]+)(\\.[0-9]*)?{_WS}*$', 1) AS INTEGER)
+       TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]*)?{WS}*$', 1) AS INTEGER)
          AS label
 FROM tweets
 """
 
-TWEET_TIMES_SQL = """
-WITH parts AS (
-  SELECT tweet_id, tweet_created,
-         regexp_extract(tweet_created,
-           '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2}) ([0-9]{1,2}):([0-9]{1,2})',
-           ['m', 'd', 'y', 'h', 'mi']) AS p
-  FROM tweets
-), fields AS (
-  SELECT tweet_id, tweet_created,
-         CASE WHEN length(p.y) = 2
-              THEN TRY_CAST(p.y AS INTEGER) + CASE WHEN TRY_CAST(p.y AS INTEGER) < 50
-                                                   THEN 2000 ELSE 1900 END
-              ELSE TRY_CAST(p.y AS INTEGER) END AS y,
-         TRY_CAST(p.m AS INTEGER) AS m, TRY_CAST(p.d AS INTEGER) AS d,
-         TRY_CAST(p.h AS INTEGER) AS h, TRY_CAST(p.mi AS INTEGER) AS mi
-  FROM parts
-), parsed AS (
-  SELECT tweet_id, tweet_created,
-         try_strptime(printf('%04d-%02d-%02d %02d:%02d', y, m, d, h, mi), '%Y-%m-%d %H:%M')
-           AS ts
-  FROM fields
-)
+TWEET_TIMES_SQL = f"""
 SELECT tweet_id, tweet_created, ts, strftime(ts, '%Y-%m-%d') AS date,
        CAST(hour(ts) AS INTEGER) AS hour
-FROM parsed
+FROM ({timed_sql("SELECT tweet_id, tweet_created FROM tweets")})
 """
 
 LABEL_FILTER_COUNTS_SQL = """
@@ -98,20 +71,20 @@ WHERE regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?')
 GROUP BY airline_sentiment
 """
 
-STRIPPED_RETWEET_MARKERS_SQL = f"SELECT tweet_id, text, {_CLEAN_PREFIX} AS stripped " \
+STRIPPED_RETWEET_MARKERS_SQL = f"SELECT tweet_id, text, {RETWEETS_REMOVED} AS stripped " \
     "FROM tweets WHERE text IS NOT NULL"
 
-STRIPPED_MENTIONS_HASHTAGS_SQL = f"SELECT tweet_id, text, {_MENTIONS} AS stripped " \
+STRIPPED_MENTIONS_HASHTAGS_SQL = f"SELECT tweet_id, text, {MENTIONS_REMOVED} AS stripped " \
     "FROM tweets WHERE text IS NOT NULL"
 
-STRIPPED_LINKS_SQL = f"SELECT tweet_id, text, {_LINKS} AS stripped " \
+STRIPPED_LINKS_SQL = f"SELECT tweet_id, text, {CLEANED} AS stripped " \
     "FROM tweets WHERE text IS NOT NULL"
 
-CLEANED_TEXT_SQL = f"SELECT tweet_id, text, {_LINKS} AS cleaned FROM tweets WHERE text IS NOT NULL"
+CLEANED_TEXT_SQL = f"SELECT tweet_id, text, {CLEANED} AS cleaned FROM tweets WHERE text IS NOT NULL"
 
 LETTER_WORDS_SQL = f"""
 SELECT tweet_id, text,
-       list_filter(regexp_split_to_array({_LINKS}, '[^A-Za-z0-9_]+'),
+       list_filter(regexp_split_to_array({CLEANED}, '[^A-Za-z0-9_]+'),
                    lambda w: regexp_full_match(w, '[a-z]+')) AS words
 FROM tweets WHERE text IS NOT NULL
 """
@@ -121,7 +94,7 @@ DISTINCT_STOP_WORDS_SQL = "SELECT DISTINCT word FROM stop_words"
 CUSTOM_STOP_WORD_TOKENS_SQL = f"""
 WITH listed AS (SELECT list(word) AS words FROM stop_words)
 SELECT tweet_id, text,
-       list_filter(regexp_split_to_array({_LINKS}, '[^A-Za-z0-9_]+'),
+       list_filter(regexp_split_to_array({CLEANED}, '[^A-Za-z0-9_]+'),
                    lambda w: regexp_full_match(w, '[a-z]+')
                              AND NOT list_contains(listed.words, w)) AS tokens
 FROM tweets, listed WHERE text IS NOT NULL
@@ -131,6 +104,58 @@ COMMAS_REPLACED_SQL = """
 SELECT DISTINCT seq, text, replace(text, ',', '.') AS text_out FROM submissions
 """
 
+VALID_TWEET_TIMES_SQL = f"""
+SELECT tweet_id, tweet_created, ts IS NOT NULL AS valid FROM ({TWEET_TIMES_SQL})
+"""
+
+SHIFTED_TWEETS_SQL = f"""
+SELECT tweet_id, airline_sentiment, sentiment, airline, text,
+       CASE WHEN ts IS NOT NULL THEN TIMESTAMP '2026-03-08 00:00:00'
+            + to_hours(hour(ts)) + to_minutes(minute(ts)) END AS tweet_created
+FROM ({timed_sql("SELECT * FROM tweets")})
+"""
+
+QUALITY_COUNTS_SQL = f"""
+WITH flagged AS (
+  SELECT coalesce(regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?'), false)
+           AS named,
+         tweet_id IS NOT NULL AND airline_sentiment IS NOT NULL AND sentiment IS NOT NULL
+           AND airline IS NOT NULL AND text IS NOT NULL AND tweet_created IS NOT NULL AS complete,
+         TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]*)?{WS}*$', 1)
+           AS INTEGER) AS label,
+         ts
+  FROM ({timed_sql("SELECT * FROM tweets")})
+)
+SELECT 'bad_label_name' AS reason, count(*) FILTER (WHERE NOT named) AS rows FROM flagged
+UNION ALL SELECT 'incomplete', count(*) FILTER (WHERE named AND NOT complete) FROM flagged
+UNION ALL SELECT 'kept', count(*) FILTER (WHERE named AND complete) FROM flagged
+UNION ALL SELECT 'bad_label_number', count(*) FILTER (WHERE named AND complete AND label IS NULL)
+  FROM flagged
+UNION ALL SELECT 'bad_time', count(*) FILTER (WHERE named AND complete AND ts IS NULL) FROM flagged
+"""
+
+LINE_READ_TWEETS_SQL = """
+SELECT * FROM tweets
+WHERE regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?')
+  AND tweet_id IS NOT NULL AND sentiment IS NOT NULL AND airline IS NOT NULL
+  AND text IS NOT NULL AND tweet_created IS NOT NULL
+  AND NOT regexp_matches(airline_sentiment || sentiment || airline || text || tweet_created,
+                         '[\r\n]')
+"""
+
+TWEET_TOKENS_SQL = f"SELECT tweet_id, text, {TOKENS} AS tokens FROM tweets WHERE text IS NOT NULL"
+
+HASHED_COUNTS_SQL = f"""
+WITH rows AS MATERIALIZED (
+  SELECT row_number() OVER () AS rid, tweet_id, text, {TOKENS} AS tokens
+  FROM tweets WHERE text IS NOT NULL
+), words AS (
+  SELECT rid, tweet_id, text, unnest(tokens) AS w FROM rows
+), {bucket_ctes('words').strip()}
+SELECT tweet_id, text, bucket, count(*) AS term_count
+FROM words JOIN buckets USING (w) GROUP BY rid, tweet_id, text, bucket
+"""
+
 # Default replay date for shifting tweets to the day before.
 REPLAY_AS_OF = dt.date(2026, 3, 9)
 

@@ -22,6 +22,82 @@ from skymood.sources import files
 from skymood.sources.schemas import SCORED_TWEETS
 from skymood.sources.storage import exclusive, new_run_dir
 from skymood.sources.tables import read_table, spread
+from skymood.plans import statements as MS
+from skymood.plans.cleaning import COMPLETE_TWEETS_SQL
+
+# DuckDB statements stating what the jobs below return (see statements).
+SCORED_TABLE_SQL = MS.scored_tweets_table_sql()
+
+DATE_HOUR_SUMMARY_SQL = MS.report_sql(MS.summary_select(["date", "hour"]))
+
+HOUR_OF_DAY_SUMMARY_SQL = MS.report_sql(MS.summary_select(["hour"], with_count=False))
+
+DAILY_SUMMARY_SQL = MS.report_sql(f""", {MS.TIMED.strip()}
+SELECT date, count(*) AS count,
+       CAST({MS.rounded("sum(sentiment)", "count(sentiment)")} AS DOUBLE) AS average_sentiment,
+       CAST({MS.rounded("sum(sentimentComputed)", "count(*)")} AS DOUBLE)
+         AS average_sentiment_computed,
+       count(*) FILTER (WHERE sentiment = sentimentComputed) / count(*) AS accuracy
+FROM grouped GROUP BY date""")
+
+ACCURACY_SQL = MS.report_sql("""
+SELECT count(*) FILTER (WHERE sentiment = sentimentComputed) / count(*) AS accuracy FROM scored""")
+
+ACCURACY_BY_LABEL_SQL = MS.report_sql("""
+SELECT sentiment, count(*) AS rows, count(*) FILTER (WHERE sentiment = sentimentComputed) AS matches,
+       count(*) FILTER (WHERE sentiment = sentimentComputed) / count(*) AS accuracy
+FROM scored GROUP BY sentiment""")
+
+CONFUSION_SQL = MS.report_sql("""
+SELECT sentiment, sentimentComputed, count(*) AS rows FROM scored
+GROUP BY sentiment, sentimentComputed""")
+
+SCORED_AND_TOTAL_SQL = """
+SELECT count(*) FILTER (WHERE regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?')
+         AND tweet_id IS NOT NULL AND sentiment IS NOT NULL AND airline IS NOT NULL
+         AND text IS NOT NULL AND tweet_created IS NOT NULL) AS scored,
+       count(*) AS total
+FROM tweets
+"""
+
+FIRST_SUMMARY_ROWS_SQL = f"""
+SELECT * FROM ({DATE_HOUR_SUMMARY_SQL})
+ORDER BY date ASC NULLS FIRST, hour ASC NULLS FIRST LIMIT 30
+"""
+
+LAST_SCORED_ROWS_SQL = MS.report_sql(f""", {MS.TIMED.strip()}
+SELECT tweet_id, ts, text, sentiment, sentimentComputed FROM grouped
+WHERE ts IS NOT NULL ORDER BY ts DESC, tweet_id DESC LIMIT 10""")
+
+_HOLDOUT_ROWS = f"""
+SELECT CAST(CASE polarity WHEN 0 THEN -1 WHEN 2 THEN 0 WHEN 4 THEN 1 ELSE 0 END AS DOUBLE)
+         AS Actual, replace(text, chr(10), '') AS text
+FROM (SELECT {MS.LABEL_NUMBER} AS polarity, text FROM holdout_tweets
+      WHERE example_id IS NOT NULL AND sentiment IS NOT NULL AND text IS NOT NULL)
+WHERE polarity IS NOT NULL
+"""
+
+VALIDATION_ROWS_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _HOLDOUT_ROWS, """
+SELECT Actual, CAST(sentimentComputed AS DOUBLE) AS Predicted, text AS Text FROM scored""")
+
+AUDIT_TWICE_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _HOLDOUT_ROWS, """
+SELECT Actual, CAST(sentimentComputed AS DOUBLE) AS Predicted, text AS Text FROM scored
+UNION ALL
+SELECT Actual, CAST(sentimentComputed AS DOUBLE) AS Predicted, text AS Text FROM scored""")
+
+PERCENT_AGREEMENT_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _HOLDOUT_ROWS, f"""
+, counts AS (
+  SELECT count(*) FILTER (WHERE Actual = sentimentComputed) AS matches, count(*) AS rows
+  FROM scored)
+SELECT matches, rows, CAST({MS.rounded("100 * matches", "rows")} AS DOUBLE) AS percent
+FROM counts""")
+
+PREDICTED_POSITIVE_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _HOLDOUT_ROWS, """
+SELECT text AS Text FROM scored WHERE sentimentComputed = 1""")
+
+SCORED_FILE_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, COMPLETE_TWEETS_SQL, """
+SELECT tweet_id, airline_sentiment, sentimentComputed AS sentiment, airline, text, tweet_created
+FROM scored""")
 
 log = logging.getLogger(__name__)
 

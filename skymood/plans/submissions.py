@@ -17,6 +17,51 @@ from skymood.sources.files import load_stop_words
 from skymood.sources.schemas import TWEET_COLUMNS
 from skymood.sources.storage import exclusive, new_run_dir
 from skymood.sources.tables import read_table, spread, table_path
+from skymood.plans import statements as MS
+from skymood.plans.statements import timed_sql
+
+# DuckDB statements stating what the jobs below return (see statements).
+LATEST_TWEET_SQL = f"""
+SELECT tweet_id, ts FROM ({timed_sql("SELECT tweet_id, tweet_created FROM tweets")})
+WHERE ts IS NOT NULL ORDER BY ts DESC, tweet_id DESC LIMIT 1
+"""
+
+_ANCHOR = f"(SELECT max(ts) FROM ({timed_sql('SELECT tweet_created FROM tweets')}))"
+
+ARRIVAL_TIMES_SQL = f"""
+SELECT seq, arrival, strftime(arrival, '%-m/%-d/%y %H:%M') AS arrival_text
+FROM (SELECT seq, {_ANCHOR} + to_minutes(2 * seq) AS arrival
+      FROM (SELECT DISTINCT seq FROM submissions))
+"""
+
+_SUBMITTED = "SELECT seq, replace(min(text), ',', '.') AS text FROM submissions GROUP BY seq"
+
+SUBMISSION_SCORES_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _SUBMITTED,
+                                      "SELECT seq, text, sentimentComputed FROM scored")
+
+CUSTOM_STOP_WORD_SCORES_SQL = MS.scored_sql(
+    MS.TRAIN_TWEETS_EXAMPLES, _SUBMITTED,
+    "SELECT seq, text, sentimentComputed FROM scored",
+    row_tokens=MS.tokens_with("(SELECT list(DISTINCT word) FROM stop_words)"))
+
+RECORDS_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _SUBMITTED, f"""
+SELECT seq, -(1::BIGINT << 40) - seq AS tweet_id,
+       CASE sentimentComputed WHEN -1 THEN 'negative' WHEN 0 THEN 'neutral'
+                              WHEN 1 THEN 'positive' END AS airline_sentiment,
+       CAST(sentimentComputed AS VARCHAR) AS sentiment, 'American' AS airline, text,
+       strftime({_ANCHOR} + to_minutes(2 * seq), '%-m/%-d/%y %H:%M') AS tweet_created
+FROM scored""")
+
+TABLE_AFTER_APPEND_SQL = f"""
+SELECT tweet_id, airline_sentiment, sentiment, airline, text, tweet_created FROM tweets
+UNION ALL
+SELECT tweet_id, airline_sentiment, sentiment, airline, text, tweet_created FROM ({RECORDS_SQL})
+"""
+
+_UNION_REPORT_ROWS = MS.REPORT_ROWS.replace("FROM tweets", f"FROM ({TABLE_AFTER_APPEND_SQL})")
+
+REFRESHED_SUMMARY_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _UNION_REPORT_ROWS,
+                                      MS.summary_select(["date", "hour"]))
 
 
 def _submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:

@@ -11,6 +11,68 @@ from skymood.operators.model import SentimentModel
 from skymood.plans.common import model, trained, tweets
 from skymood.sources.storage import new_run_dir
 from skymood.sources.tables import read_table, spread
+from skymood.plans import statements as MS
+
+# DuckDB statements stating what the jobs below return (see statements).
+_TEXTS = "SELECT tweet_id, text FROM tweets WHERE text IS NOT NULL"
+
+TWEET_SCORES_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _TEXTS,
+                                 "SELECT tweet_id, text, sentimentComputed FROM scored")
+
+SCORE_NAMES_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _TEXTS, """
+SELECT tweet_id, sentimentComputed,
+       CASE sentimentComputed WHEN -1 THEN 'negative' WHEN 0 THEN 'neutral'
+                              WHEN 1 THEN 'positive' END AS name
+FROM scored""")
+
+THREE_CLASS_SCORES_SQL = MS.scored_sql(MS.HOLDOUT_EXAMPLES, _TEXTS,
+                                       "SELECT tweet_id, text, sentimentComputed FROM scored")
+
+ROUNDTRIP_SUMMARY_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _TEXTS, """
+SELECT (SELECT count(*) FROM rows) AS rows, CAST(0 AS BIGINT) AS differing,
+       CAST((SELECT count(*) FROM classes) AS INTEGER) AS classes,
+       (SELECT list(label ORDER BY label) FROM classes) AS labels""")
+
+TRAINING_BUCKETS_SQL = f"""
+WITH ex AS MATERIALIZED (
+  SELECT example_id, label, tokens FROM (
+    SELECT example_id, {MS.LABEL_NUMBER} AS label, {MS.TOKENS} AS tokens FROM train_tweets
+    WHERE example_id IS NOT NULL AND sentiment IS NOT NULL AND posted IS NOT NULL
+      AND user_handle IS NOT NULL AND text IS NOT NULL)
+  WHERE label IS NOT NULL
+), words AS (
+  SELECT example_id, label, unnest(tokens) AS w FROM ex
+), {MS.bucket_ctes('words').strip()}
+SELECT example_id, label, bucket, count(*) AS term_count
+FROM words JOIN buckets USING (w) GROUP BY example_id, label, bucket
+"""
+
+CLASS_EXAMPLE_TOKENS_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, "SELECT '' AS text WHERE false", """
+SELECT c.label, c.n_c AS examples, t.t_c AS tokens FROM classes c JOIN totals t USING (label)""")
+
+CLASS_PRIORS_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, "SELECT '' AS text WHERE false", """
+, listed AS (
+  SELECT c.label, c.n_c AS examples, t.t_c AS tokens,
+         ln((c.n_c + 1.0) / (s.n + s.k)) AS log_prior
+  FROM classes c JOIN totals t USING (label),
+       (SELECT sum(n_c) AS n, count(*) AS k FROM classes) s)
+SELECT label, examples, tokens, log_prior, exp(log_prior) AS prior FROM listed""")
+
+TRAINED_CLASSES_SQL = f"SELECT label, examples, tokens, log_prior FROM ({CLASS_PRIORS_SQL})"
+
+CLASS_WEIGHTS_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, "SELECT '' AS text WHERE false", f"""
+, seen AS (SELECT DISTINCT bucket FROM class_counts)
+SELECT t.label, s.bucket, coalesce(c.n, 0) AS token_count,
+       ln((coalesce(c.n, 0) + 1.0) / (t.t_c + {MS.WIDTH})) AS log_weight
+FROM seen s CROSS JOIN totals t
+LEFT JOIN class_counts c ON c.label = t.label AND c.bucket = s.bucket""")
+
+POLARITY_SCORES_SQL = f"""
+SELECT example_id, polarity,
+       CASE polarity WHEN 0 THEN -1 WHEN 2 THEN 0 WHEN 4 THEN 1 ELSE 0 END AS score
+FROM (SELECT example_id, {MS.LABEL_NUMBER} AS polarity FROM holdout_tweets)
+WHERE polarity IS NOT NULL
+"""
 
 
 def train_sentiment_model(spark: SparkSession, dataset_dir: str) -> DataFrame:
