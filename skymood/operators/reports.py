@@ -20,9 +20,6 @@ from skymood.functions.labels import agreement, label_number
 from skymood.functions.timeparse import parse_tweet_time
 from skymood.operators.model import SentimentModel, score
 from skymood.operators.prepare import report_rows
-from skymood.sources.schemas import TWEET_COLUMNS
-
-SCORED_COLUMNS = [*TWEET_COLUMNS, "sentimentComputed", "is_equal"]
 
 PARTIAL_SUMS = ("count", "label_sum", "label_n", "computed_sum", "matches")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymood.functions.labels import label_number, polarity_to_score
+from skymood.functions.labels import label_number, polarity_to_score, score_to_name
 from skymood.operators import model as M
 from skymood.operators.model import SentimentModel
 from skymood.plans.common import model, trained, tweets
@@ -138,7 +138,6 @@ def score_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def polarity_names(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    from skymood.functions.labels import score_to_name
     return score_tweets(spark, dataset_dir).select(
         "tweet_id", "sentimentComputed", score_to_name("sentimentComputed").alias("name"))
 

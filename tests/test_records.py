@@ -2,7 +2,6 @@ import datetime as dt
 
 import pytest
 from conftest import rows_of
-from pyspark.sql import functions as F
 
 from skymood.operators import model as M
 from skymood.operators import records as rec
