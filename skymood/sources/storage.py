@@ -55,21 +55,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+# A writer lock older than this is taken to belong to a job that died.
+STALE_LOCK_SECONDS = 6 * 3600
+
+
 @contextlib.contextmanager
-def exclusive(spark: SparkSession, target: str) -> Iterator[None]:
+def exclusive(spark: SparkSession, target: str,
+              stale_after: float = STALE_LOCK_SECONDS) -> Iterator[None]:
     """Hold the writer lock of ``target`` (a table or summary folder).
 
-    The lock is a marker file created with create-if-absent semantics on the
-    shared file system, so a second writer fails fast instead of
-    interleaving with the first. The marker is removed on exit; nothing else
-    is deleted.
+    Each writer creates its own marker file ``<target>.lock-<id>`` and then
+    lists the live markers: the earliest (by time, then id) holds the lock,
+    and any other writer withdraws its marker and fails fast instead of
+    interleaving. Markers older than ``stale_after`` seconds were left by a
+    job that died; they are ignored, never deleted. Only this writer's own
+    marker is removed on exit.
     """
-    p, fs = _fs(spark, f"{target.rstrip('/')}.lock")
-    try:
-        fs.create(p, False).close()
-    except Exception as err:
-        raise RuntimeError(f"another writer holds {target}") from err
+    jvm = spark.sparkContext._jvm
+    base = target.rstrip("/")
+    mine, fs = _fs(spark, f"{base}.lock-{uuid.uuid4().hex}")
+    fs.create(mine, False).close()
     try:
+        now_ms = fs.getFileStatus(mine).getModificationTime()
+        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}.lock-*")) or []
+        live = sorted(
+            (st.getModificationTime(), st.getPath().getName()) for st in statuses
+            if now_ms - st.getModificationTime() <= stale_after * 1000.0)
+        if live and live[0][1] != mine.getName():
+            raise RuntimeError(f"another writer holds {target}")
         yield
     finally:
-        fs.delete(p, False)
+        fs.delete(mine, False)

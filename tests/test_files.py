@@ -140,3 +140,22 @@ def test_summary_json_readback(spark, small):
 def test_report_matches_summary(spark, small):
     assert rows_of(reporting.airline_sentiment_report(spark, small)) == rows_of(
         reporting.sentiment_by_date_hour(spark, small))
+
+
+def test_writer_lock(spark, tmp_path):
+    from skymood.sources.storage import exclusive
+    target = str(tmp_path / "summary")
+    with exclusive(spark, target):
+        with pytest.raises(RuntimeError):
+            with exclusive(spark, target):
+                pass
+    with exclusive(spark, target):
+        pass
+    # A marker left long ago by a writer that died is ignored and kept.
+    stale = tmp_path / "summary.lock-deadbeef"
+    stale.write_text("")
+    os.utime(stale, (0, 0))
+    with exclusive(spark, target):
+        pass
+    assert stale.exists()
+    assert [p.name for p in tmp_path.iterdir() if ".lock-" in p.name] == ["summary.lock-deadbeef"]
