@@ -7,13 +7,14 @@ from conftest import rows_of
 from skymood.operators import model as M
 from skymood.plans import common, training
 
-FIXTURE_CORPUS = [("0", "hate delay"), ("0", "hate lost bag"), ("4", "love crew"),
+# Tiny made-up training corpus: two negative and three positive examples.
+SMALL_CORPUS = [("0", "hate delay"), ("0", "hate lost bag"), ("4", "love crew"),
                   ("4", "love love flight"), ("4", "great flight")]
 
 
 @pytest.fixture(scope="module")
-def fixture_model(spark):
-    corpus = spark.createDataFrame(FIXTURE_CORPUS, "sentiment string, text string")
+def small_model(spark):
+    corpus = spark.createDataFrame(SMALL_CORPUS, "sentiment string, text string")
     return M.train(corpus)
 
 
@@ -24,21 +25,22 @@ def fixture_model(spark):
     ("unseen", -14.710246, -14.422566, 1),
     ("", -0.847298, -0.559616, 1),
 ])
-def test_fixture_scores(spark, fixture_model, text, low, high, score):
+def test_small_corpus_scores(spark, small_model, text, low, high, score):
     df = spark.createDataFrame([(text,)], "text string")
-    r = M.predict(fixture_model, df, scores=True).first()
+    r = M.predict(small_model, df, scores=True).first()
     assert r["low_score"] == pytest.approx(low, abs=1e-6)
     assert r["high_score"] == pytest.approx(high, abs=1e-6)
-    assert M.score(fixture_model, df).first()["sentimentComputed"] == score
+    assert M.score(small_model, df).first()["sentimentComputed"] == score
 
 
-def test_labels_not_class_positions(fixture_model):
-    assert fixture_model.labels == [0, 4]
-    assert fixture_model.width == 1 << 20
-    assert len(fixture_model.stop_words) == 153
+def test_labels_not_class_positions(small_model):
+    assert small_model.labels == [0, 4]
+    assert small_model.width == 1 << 20
+    assert len(small_model.stop_words) == 153
 
 
 def test_ties_go_to_the_lower_label(spark):
+    # Made-up corpus whose classes have equal priors.
     corpus = spark.createDataFrame([("0", "alpha"), ("4", "beta")], "sentiment string, text string")
     m = M.train(corpus)
     r = M.predict(m, spark.createDataFrame([("",)], "text string")).first()
@@ -118,15 +120,15 @@ def test_model_roundtrip(spark, small):
     assert r["rows"] == spark.read.parquet(f"{small}/tweets.parquet").where("text IS NOT NULL").count()
 
 
-def test_save_never_replaces_unless_asked(spark, fixture_model, tmp_path):
+def test_save_never_replaces_unless_asked(spark, small_model, tmp_path):
     path = str(tmp_path / "model")
-    fixture_model.save(path)
+    small_model.save(path)
     with pytest.raises(Exception):
-        fixture_model.save(path)
-    fixture_model.save(path, overwrite=True)
+        small_model.save(path)
+    small_model.save(path, overwrite=True)
     loaded = M.SentimentModel.load(path)
     assert loaded.labels == [0, 4] and loaded.width == 1 << 20
-    assert loaded.stop_words == fixture_model.stop_words
+    assert loaded.stop_words == small_model.stop_words
 
 
 def test_scoring_plan_stays_in_the_jvm(spark, small):

@@ -11,6 +11,7 @@ from skymood.sources.schemas import SUBMISSIONS, TWEET_COLUMNS
 
 @pytest.fixture(scope="module")
 def tiny_model(spark):
+    # Made-up training texts.
     corpus = spark.createDataFrame([("0", "awful delay"), ("0", "lost bag awful"),
                                     ("4", "great thanks"), ("4", "great crew")],
                                    "sentiment string, text string")
@@ -22,7 +23,8 @@ def _subs(spark, rows):
         [(s, t, dt.datetime(2026, 3, 9, 0, 0), c) for s, t, c in rows], SUBMISSIONS)
 
 
-def test_submission_record_fixture(spark, tiny_model):
+def test_submission_record_example(spark, tiny_model):
+    # A made-up submission, retried once.
     anchor = dt.datetime(2015, 2, 24, 23, 59)
     subs = _subs(spark, [(1, "great, thanks", "web"), (1, "great, thanks", "web")])
     got = rows_of(rec.submission_records(tiny_model, subs, anchor))

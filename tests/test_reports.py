@@ -75,7 +75,7 @@ def test_accuracy_views(spark, odd, expected_scored):
     assert count["scored"] == len(expected_scored)
 
 
-def test_accuracy_fixture(spark):
+def test_accuracy_example(spark):
     scored = spark.createDataFrame([(1, 1, 1), (1, 0, 0), (1, 1, 1), (0, 0, 1)],
                                    "sentiment int, sentimentComputed int, is_equal int")
     assert R.accuracy(scored).first()["accuracy"] == 0.75
@@ -83,7 +83,7 @@ def test_accuracy_fixture(spark):
     assert R.accuracy(empty).first()["accuracy"] is None
 
 
-def test_double_rounding_fixture(spark):
+def test_double_rounding_example(spark):
     rows = [(-1, -1, 0, "2/23/26 5:00"), (-1, -1, 0, "2/23/26 5:10")] + \
            [(0, -1, 0, "2/23/26 5:20")] * 4 + [(None, 1, 0, "n/a")]
     scored = spark.createDataFrame(rows, "sentiment int, sentimentComputed int, is_equal int, "

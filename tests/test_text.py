@@ -7,6 +7,7 @@ from skymood.functions import text as T
 from skymood.functions.stopwords import BUILTIN_STOP_WORDS
 from skymood.plans import cleaning
 
+# Made-up tweet texts covering each cleaning and tokenising rule.
 TOKEN_CASES = [
     ("I love Spark!", ["love", "spark"]),
     ("RT @bob: Great flight #happy http://t.co/abc", ["great", "flight"]),
