@@ -139,3 +139,9 @@ def test_scoring_plan_stays_in_the_jvm(spark, small):
 def test_normalize_polarity(spark, medium):
     for r in rows_of(training.normalize_polarity(spark, medium)):
         assert r["score"] == brute.polarity_to_score(r["polarity"])
+
+
+def test_scoring_adds_no_shuffle(spark, small, small_model):
+    rows = spark.read.parquet(f"{small}/tweets.parquet").where("text IS NOT NULL")
+    plan = M.score(small_model, rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan

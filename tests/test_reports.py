@@ -140,3 +140,14 @@ def test_validation(spark, medium):
     assert pct["percent"] == brute.round_half_away(Fraction(100 * matches, len(rows)))
     positives = rows_of(reporting.predicted_positive_texts(spark, medium))
     assert len(positives) == sum(1 for r in rows if r["Predicted"] == 1.0)
+
+
+def test_results_ignore_partitioning(spark, small):
+    from pyspark.sql import functions as F
+
+    from skymood.plans.common import model
+    tweets = spark.read.parquet(f"{small}/tweets.parquet")
+    m = model(spark, small)
+    one = rows_of(R.date_hour_summary(R.scored_tweets(m, tweets.coalesce(1))))
+    many = rows_of(R.date_hour_summary(R.scored_tweets(m, tweets.repartition(13, F.rand(7)))))
+    assert one == many
