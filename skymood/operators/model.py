@@ -29,7 +29,7 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -192,8 +192,11 @@ def class_totals(counts: DataFrame) -> DataFrame:
 
 
 def with_log_priors(totals: DataFrame) -> DataFrame:
-    """Add ``log_prior = ln((N_c + 1) / (N + K))`` over the classes present."""
-    from pyspark.sql import Window
+    """Add ``log_prior = ln((N_c + 1) / (N + K))`` over the classes present.
+
+    The totals hold one row per class (at most ``MAX_CLASSES``), so the
+    unpartitioned window runs on a handful of rows.
+    """
     everything = Window.partitionBy()
     n = F.sum("examples").over(everything)
     k = F.count(F.lit(1)).over(everything)
@@ -210,7 +213,8 @@ def fit_counts(counts: DataFrame, stop_words: Iterable[str] = BUILTIN_STOP_WORDS
     class, which is what any Naive Bayes fit holds as its model.
     """
     spark = counts.sparkSession
-    labels = sorted(r["label"] for r in counts.select("label").distinct().collect())
+    labels = sorted(r["label"] for r in
+                    counts.select("label").distinct().limit(MAX_CLASSES + 1).collect())
     if not labels:
         raise ValueError("no training examples: every row lacks a label number or tokens")
     if len(labels) > MAX_CLASSES:
@@ -248,8 +252,11 @@ def train(corpus: DataFrame, stop_words: Iterable[str] = BUILTIN_STOP_WORDS,
           width: int = FEATURE_WIDTH, label_col: str = "sentiment",
           text_col: str = "text") -> SentimentModel:
     """Train on a corpus of ``(label text, text)`` rows; other columns only count for nulls."""
-    counts = class_bucket_counts(corpus, stop_words, width, label_col, text_col)
-    return fit_counts(counts, stop_words, width)
+    counts = class_bucket_counts(corpus, stop_words, width, label_col, text_col).persist()
+    try:
+        return fit_counts(counts, stop_words, width)
+    finally:
+        counts.unpersist()
 
 
 def predict(model: SentimentModel, df: DataFrame, text_col: str = "text",
@@ -257,7 +264,8 @@ def predict(model: SentimentModel, df: DataFrame, text_col: str = "text",
     """Add ``polarity`` (the predicted class label) and, if asked, the class scores.
 
     With ``scores`` the columns ``low_score`` and ``high_score`` hold the
-    log-scores of the lowest and highest class labels. ``stop_words``
+    log-scores of the lowest and highest class labels. A null text is scored
+    like an empty one; callers filter or reject nulls first. ``stop_words``
     replaces the model's own list for tokenising the text being scored.
     """
     if stop_words is not None:
