@@ -71,7 +71,8 @@ def rounded_mean(total: Column | str, n: Column | str) -> Column:
     # its remainder divides exactly, so no floating step can round wrongly.
     numerator = F.abs(t) * 200 + m
     units = (numerator - F.pmod(numerator, m * 2)) / (m * 2)
-    return F.when(m > 0, F.signum(t) * units / F.lit(100.0)).cast("double")
+    # Adding +0.0 turns the -0.0 of a small negative mean into 0.0.
+    return F.when(m > 0, F.signum(t) * units / F.lit(100.0) + F.lit(0.0)).cast("double")
 
 
 def _differences(a: str, b: str) -> list[Column]:

@@ -97,11 +97,12 @@ def test_double_rounding_example(spark):
 
 
 @pytest.mark.parametrize("s,n", [(23, 40), (-23, 40), (1, 8), (-1, 8), (2, 3), (-2, 3),
-                                 (0, 5), (7, 7), (-5, 400)])
+                                 (0, 5), (7, 7), (-5, 400), (-1, 300)])
 def test_rounded_mean_is_exact(spark, s, n):
     got = spark.createDataFrame([(s, n)], "s long, n long").select(
         R.rounded_mean("s", "n")).first()[0]
     assert got == brute.round_half_away(Fraction(s, n))
+    assert str(got) != "-0.0"
 
 
 def test_last_and_first_rows(spark, odd, expected_scored):
