@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
@@ -42,7 +41,3 @@ def odd(data_root):
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def rows_of(df):
-    return [r.asDict() for r in df.collect()]

@@ -3,7 +3,7 @@ import json
 import os
 
 import pytest
-from conftest import rows_of
+from tests.support import rows_of
 
 from skymood.plans import reporting, tweet_files
 from skymood.sources import files

@@ -1,8 +1,8 @@
 import datetime as dt
 
-import brute
+from tests import brute
 import pytest
-from conftest import rows_of
+from tests.support import rows_of
 
 from skymood.functions.labels import label_number, score_to_name
 from skymood.functions.timeparse import parse_tweet_time

@@ -1,8 +1,8 @@
 import math
 
-import brute
+from tests import brute
 import pytest
-from conftest import rows_of
+from tests.support import rows_of
 
 from skymood.operators import model as M
 from skymood.plans import common, training

@@ -1,7 +1,7 @@
 import datetime as dt
 
 import pytest
-from conftest import rows_of
+from tests.support import rows_of
 
 from skymood.operators import model as M
 from skymood.operators import records as rec

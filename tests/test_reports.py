@@ -2,9 +2,9 @@ import json
 from collections import Counter
 from fractions import Fraction
 
-import brute
+from tests import brute
 import pytest
-from conftest import rows_of
+from tests.support import rows_of
 
 from skymood.operators import reports as R
 from skymood.plans import reporting

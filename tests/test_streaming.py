@@ -1,6 +1,6 @@
 import os
 
-from conftest import rows_of
+from tests.support import rows_of
 from pyspark.sql import functions as F
 
 from skymood.operators.model import SentimentModel

@@ -1,6 +1,6 @@
-import brute
+from tests import brute
 import pytest
-from conftest import rows_of
+from tests.support import rows_of
 from pyspark.sql import functions as F
 
 from skymood.functions import text as T
