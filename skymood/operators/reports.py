@@ -81,8 +81,14 @@ def _differences(a: str, b: str) -> list[Column]:
             F.round(F.pow(diff, 2), 2).alias("squared_difference")]
 
 
-def finish_summary(parts: DataFrame, keys: Sequence[str], with_count: bool = True) -> DataFrame:
-    """Rounded averages and their differences per group, sorted by the keys, nulls first."""
+def finish_summary(parts: DataFrame, keys: Sequence[str], with_count: bool = True,
+                   sort: bool = True) -> DataFrame:
+    """Rounded averages and their differences per group, sorted by the keys, nulls first.
+
+    Writers of a single summary file pass ``sort=False`` and sort inside
+    that one partition instead: a global sort samples its input first,
+    which would run the whole upstream plan twice.
+    """
     averaged = parts.select(
         *keys, "count",
         rounded_mean("label_sum", "label_n").alias("average_sentiment"),
@@ -91,7 +97,8 @@ def finish_summary(parts: DataFrame, keys: Sequence[str], with_count: bool = Tru
     cols = [*keys, *(["count"] if with_count else []), "average_sentiment",
             "average_sentiment_computed",
             *_differences("average_sentiment", "average_sentiment_computed")]
-    return averaged.select(*cols).orderBy(*[F.col(k).asc_nulls_first() for k in keys])
+    out = averaged.select(*cols)
+    return out.orderBy(*[F.col(k).asc_nulls_first() for k in keys]) if sort else out
 
 
 def date_hour_summary(scored: DataFrame) -> DataFrame:

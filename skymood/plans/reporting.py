@@ -251,7 +251,8 @@ def run_batch_report(spark: SparkSession, tweet_rows: DataFrame, model_path: str
         acc = None if not totals["n"] else totals["m"] / totals["n"]
         log.info("prediction accuracy %s", acc)
         with exclusive(spark, summary_path):
-            files.write_summary_csv(R.finish_summary(parts, ["date", "hour"]), summary_path)
+            files.write_summary_csv(R.finish_summary(parts, ["date", "hour"], sort=False),
+                                    summary_path)
     finally:
         parts.unpersist()
     return ReportResult(acc, summary_path)

@@ -128,7 +128,8 @@ def refresh_summary(spark: SparkSession, model_: SentimentModel, tweet_rows: Dat
     ``tweet_rows`` should already be spread over the cluster (see ``spread``).
     """
     table = rec.tweet_table(spark, tweet_rows, records_dir)
-    summary = R.date_hour_summary(R.scored_tweets(model_, table))
+    parts = R.partials(R.with_report_time(R.scored_tweets(model_, table)), ["date", "hour"])
+    summary = R.finish_summary(parts, ["date", "hour"], sort=False)
     with exclusive(spark, summary_path):
         files.write_summary_csv(summary, summary_path)
 

@@ -59,13 +59,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
             .csv(path))
 
 
-def write_summary_csv(summary: DataFrame, path: str) -> None:
+def write_summary_csv(summary: DataFrame, path: str,
+                      order: Sequence[str] = ("date", "hour")) -> None:
     """Replace the summary folder with exactly one CSV file with a header.
 
     The summary is one row per (date, hour), so a single writer task is
-    bounded by the number of hours covered, not by the tweet count.
+    bounded by the number of hours covered, not by the tweet count. Rows
+    are sorted by ``order`` (nulls first) inside that one partition.
     """
-    write_csv(summary.coalesce(1), path, mode="overwrite")
+    single = summary.coalesce(1)
+    if order:
+        single = single.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+    write_csv(single, path, mode="overwrite")
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -69,7 +69,7 @@ def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summ
 
     def rewrite(sums: DataFrame, batch_id: int) -> None:
         with exclusive(spark, summary_path):
-            files.write_summary_csv(R.finish_summary(sums, KEYS), summary_path)
+            files.write_summary_csv(R.finish_summary(sums, KEYS, sort=False), summary_path)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(rewrite)
     return _start(writer, checkpoint_dir, until_caught_up).start()
@@ -131,8 +131,8 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
         R.combine_partials(previous.select(*columns).unionByName(added.select(*columns)), KEYS) \
             .write.mode("overwrite").parquet(running)
         with exclusive(spark, summary_path):
-            files.write_summary_csv(R.finish_summary(spark.read.parquet(running), KEYS),
-                                    summary_path)
+            files.write_summary_csv(
+                R.finish_summary(spark.read.parquet(running), KEYS, sort=False), summary_path)
 
     writer = unique.writeStream.outputMode("append").foreachBatch(add)
     return _start(writer, f"{work_dir}/checkpoint", until_caught_up).start()
