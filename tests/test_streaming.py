@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from tests.support import rows_of
 from pyspark.sql import functions as F
 
@@ -27,7 +29,9 @@ def _stage(paths, source, names):
                 os.link(os.path.join(paths[i], f), os.path.join(source, f"batch{i}-{f}"))
 
 
-def test_hourly_summary_stream_equals_batch(spark, small, tmp_path):
+@pytest.mark.parametrize("table", ["small", "odd"])
+def test_hourly_summary_stream_equals_batch(spark, request, table, tmp_path):
+    small = request.getfixturevalue(table)
     model = SentimentModel.load(trained(spark, small).model_path)
     tweets = spark.read.parquet(f"{small}/tweets.parquet")
     paths = _split(tweets, str(tmp_path / "split"), 4, "tweet_id")
@@ -42,7 +46,9 @@ def test_hourly_summary_stream_equals_batch(spark, small, tmp_path):
     assert rows_of(got) == rows_of(reporting.sentiment_by_date_hour(spark, small))
 
 
-def test_scored_stream_is_exactly_once(spark, small, tmp_path):
+@pytest.mark.parametrize("table", ["small", "odd"])
+def test_scored_stream_is_exactly_once(spark, request, table, tmp_path):
+    small = request.getfixturevalue(table)
     model = SentimentModel.load(trained(spark, small).model_path)
     tweets = spark.read.parquet(f"{small}/tweets.parquet")
     paths = _split(tweets, str(tmp_path / "split"), 3, "text")
@@ -58,7 +64,9 @@ def test_scored_stream_is_exactly_once(spark, small, tmp_path):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_submissions_stream_equals_batch(spark, small, tmp_path):
+@pytest.mark.parametrize("table", ["small", "odd"])
+def test_submissions_stream_equals_batch(spark, request, table, tmp_path):
+    small = request.getfixturevalue(table)
     model = SentimentModel.load(trained(spark, small).model_path)
     tweets = spark.read.parquet(f"{small}/tweets.parquet")
     subs = spark.read.parquet(f"{small}/submissions.parquet")
