@@ -16,6 +16,7 @@ from skymood.functions.stopwords import BUILTIN_STOP_WORDS
 from skymood.functions.timeparse import parse_tweet_time
 from skymood.operators import prepare
 from skymood.operators.model import TEXT, TF, bucket_entries, featurizer
+from skymood.operators.records import commas_replaced
 from skymood.operators.tokens import tokens_with_stop_words
 from skymood.plans.common import tweets
 from skymood.plans.statements import (
@@ -249,6 +250,4 @@ def hashed_term_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def commas_to_full_stops(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    subs = read_table(spark, dataset_dir, "submissions")
-    return (subs.select("seq", "text").distinct()
-            .withColumn("text_out", T.commas_to_full_stops("text")))
+    return commas_replaced(read_table(spark, dataset_dir, "submissions"))
