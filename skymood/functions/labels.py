@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # The accepted label names: exactly one of these, optionally followed by one
 # final newline (as a Java "$" would allow) and nothing else.
 LABEL_NAME_PATTERN = r"^(negative|neutral|positive)\n?\z"
+LABEL_NAMES = ("negative", "neutral", "positive")
+
+# The same rule as a set of six exact values, which Parquet scans can use.
+ACCEPTED_LABEL_NAMES = tuple(n + tail for n in LABEL_NAMES for tail in ("", "\n"))
 
 # A label number in text: optional white space, sign and digits, an optional
 # fraction that is dropped, optional white space.
@@ -26,8 +30,17 @@ def _as_col(c: Column | str) -> Column:
 
 
 def is_valid_label_name(name: Column | str) -> Column:
-    """True for the three label names; null input gives false."""
-    return F.coalesce(_as_col(name).rlike(LABEL_NAME_PATTERN), F.lit(False))
+    """True for the three label names (one final newline allowed); null gives false.
+
+    Written as membership in ``ACCEPTED_LABEL_NAMES``, equal to matching
+    ``LABEL_NAME_PATTERN``, so the filter reaches the Parquet reader.
+    """
+    return F.coalesce(label_name_matches(name), F.lit(False))
+
+
+def label_name_matches(name: Column | str) -> Column:
+    """Membership in ``ACCEPTED_LABEL_NAMES``; null for a null name (for filters)."""
+    return _as_col(name).isin(list(ACCEPTED_LABEL_NAMES))
 
 
 def label_number(text: Column | str) -> Column:

@@ -149,7 +149,10 @@ def labelled_examples(corpus: DataFrame, label_col: str = "sentiment",
     A null in any column drops the row; stray label text is skipped, never
     an error.
     """
-    return (corpus.dropna(how="any")
+    whole = F.lit(True)
+    for c in corpus.columns:
+        whole = whole & F.col(c).isNotNull()
+    return (corpus.where(whole)
             .withColumn("_sm_label", label_number(label_col))
             .where(F.col("_sm_label").isNotNull())
             .withColumn(TEXT, F.col(text_col)))

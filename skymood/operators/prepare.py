@@ -11,19 +11,27 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skymood.functions.labels import is_valid_label_name, label_number
+from skymood.functions.labels import is_valid_label_name, label_name_matches, label_number
 from skymood.functions.timeparse import on_day_before, parse_tweet_time
 from skymood.sources.schemas import TWEET_COLUMNS
 
 
+def complete(df: DataFrame):
+    """True when no column of the row is null (one pushable IS NOT NULL per column)."""
+    cond = F.lit(True)
+    for c in df.columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Drop rows with a null in any column, used or not. Empty strings are values."""
-    return df.dropna(how="any")
+    return df.where(complete(df))
 
 
 def keep_valid_labels(df: DataFrame, name_col: str = "airline_sentiment") -> DataFrame:
     """Keep rows whose label name is negative, neutral or positive (one final newline allowed)."""
-    return df.where(is_valid_label_name(name_col))
+    return df.where(label_name_matches(name_col))
 
 
 def report_rows(tweets: DataFrame) -> DataFrame:
@@ -67,13 +75,11 @@ def quality_counts(tweets: DataFrame) -> DataFrame:
     subsets of ``kept``.
     """
     named = is_valid_label_name("airline_sentiment")
-    complete = F.lit(True)
-    for c in tweets.columns:
-        complete = complete & F.col(c).isNotNull()
-    kept = named & complete
+    whole = complete(tweets)
+    kept = named & whole
     counts = tweets.agg(
         F.count_if(~named).alias("bad_label_name"),
-        F.count_if(named & ~complete).alias("incomplete"),
+        F.count_if(named & ~whole).alias("incomplete"),
         F.count_if(kept).alias("kept"),
         F.count_if(kept & label_number("sentiment").isNull()).alias("bad_label_number"),
         F.count_if(kept & parse_tweet_time("tweet_created")["ts"].isNull()).alias("bad_time"),

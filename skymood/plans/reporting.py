@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skymood.functions.labels import is_valid_label_name, label_number, polarity_to_score
 from skymood.operators import reports as R
 from skymood.operators.model import SentimentModel, score
-from skymood.operators.prepare import report_rows
+from skymood.operators.prepare import complete, report_rows
 from skymood.plans.common import model, trained, tweets
 from skymood.sources import files
 from skymood.sources.schemas import SCORED_TWEETS
@@ -144,10 +144,7 @@ def confusion_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
 def scored_row_count(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Rows the report scores (valid label name, no null) and all rows, in one pass."""
     t = tweets(spark, dataset_dir)
-    complete = F.lit(True)
-    for c in t.columns:
-        complete = complete & F.col(c).isNotNull()
-    return t.agg(F.count_if(is_valid_label_name("airline_sentiment") & complete).alias("scored"),
+    return t.agg(F.count_if(is_valid_label_name("airline_sentiment") & complete(t)).alias("scored"),
                  F.count(F.lit(1)).alias("total"))
 
 
@@ -176,7 +173,7 @@ def hour_of_day_report_json(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def validation_rows(model_: SentimentModel, holdout: DataFrame) -> DataFrame:
     """Holdout rows as ``Actual, Predicted, Text`` scores (doubles) and newline-free text."""
-    labelled = holdout.dropna(how="any").withColumn("_sm_label", label_number("sentiment"))
+    labelled = holdout.where(complete(holdout)).withColumn("_sm_label", label_number("sentiment"))
     kept = spread(labelled.where(F.col("_sm_label").isNotNull()))
     texts = kept.select(polarity_to_score("_sm_label").cast("double").alias("Actual"),
                         F.regexp_replace("text", "\n", "").alias("Text"))
