@@ -120,11 +120,20 @@ def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
     return spark.createDataFrame([], SUBMISSION_RECORDS)
 
 
-def append_records(spark: SparkSession, records: DataFrame, records_dir: str) -> int:
+def with_seq_block(records: DataFrame) -> DataFrame:
+    return records.withColumn("seq_block",
+                              F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long"))
+
+
+def append_records(spark: SparkSession, records: DataFrame, records_dir: str,
+                   batch_id: int | None = None) -> list[int]:
     """Append records whose submission number is not in the folder yet.
 
     Existing files are never rewritten; running again with the same
-    submissions appends nothing. Returns the number of rows appended.
+    submissions appends nothing. Appended rows carry ``batch_id`` (null for
+    one-off appends) so that a stream can find what one of its batches
+    wrote, even when a retried batch finds its rows already there. Returns
+    the submission blocks the records fall in.
 
     Records are partitioned by ``seq_block`` (``SEQ_BLOCK`` submission
     numbers each). The candidate blocks (a short list: one per million
@@ -133,29 +142,33 @@ def append_records(spark: SparkSession, records: DataFrame, records_dir: str) ->
     of the history. The anti-join shuffles both sides on ``seq``, or
     broadcasts the smaller at run time under adaptive execution.
     """
-    candidates = records.withColumn(
-        "seq_block", F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long")).persist()
+    candidates = with_seq_block(records).withColumn(
+        "batch_id", F.lit(batch_id).cast("long")).persist()
     try:
-        blocks = [r[0] for r in candidates.select("seq_block").distinct().collect()]
+        blocks = sorted(r[0] for r in candidates.select("seq_block").distinct().collect())
         if not blocks:
-            return 0
+            return []
         fresh = candidates
         if path_exists(spark, records_dir):
             existing = (spark.read.parquet(records_dir)
                         .where(F.col("seq_block").isin(blocks)).select("seq"))
             fresh = candidates.join(existing, "seq", "left_anti")
-        fresh = fresh.persist()
-        try:
-            added = fresh.count()
-            if added:
-                fresh.write.mode("append").partitionBy("seq_block").parquet(records_dir)
-            return added
-        finally:
-            fresh.unpersist()
+        fresh.write.mode("append").partitionBy("seq_block").parquet(records_dir)
+        return blocks
     finally:
         candidates.unpersist()
 
 
+def records_of_batch(spark: SparkSession, records_dir: str, blocks: list[int],
+                     batch_id: int) -> DataFrame:
+    """The records that batch ``batch_id`` appended (read from its blocks only)."""
+    if not blocks or not path_exists(spark, records_dir):
+        return spark.createDataFrame([], SUBMISSION_RECORDS)
+    rows = spark.read.parquet(records_dir).where(
+        F.col("seq_block").isin(blocks) & (F.col("batch_id") == batch_id))
+    return rows.select(*SUBMISSION_RECORDS.fieldNames())
+
+
 def tweet_table(spark: SparkSession, tweets: DataFrame, records_dir: str) -> DataFrame:
     """The tweet table as it stands: the original rows plus every appended record."""
     records = read_records(spark, records_dir).select(*TWEET_COLUMNS)

@@ -113,12 +113,12 @@ def submission_records(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def append_submissions(spark: SparkSession, model_: SentimentModel, tweet_rows: DataFrame,
-                       submissions: DataFrame, records_dir: str) -> int:
+                       submissions: DataFrame, records_dir: str) -> None:
     """Add each submission to the tweet table once, under the table's writer lock."""
     anchor = rec.anchor_time(tweet_rows)
     records = rec.submission_records(model_, submissions, anchor)
     with exclusive(spark, records_dir):
-        return rec.append_records(spark, records, records_dir)
+        rec.append_records(spark, records, records_dir)
 
 
 def refresh_summary(spark: SparkSession, model_: SentimentModel, tweet_rows: DataFrame,

@@ -10,12 +10,15 @@ and its scoring stages become part of the streaming plan.
   however late it is) and rewrites the summary file after every batch.
 * The scored table is a file sink, whose commit log makes every batch
   appear exactly once.
-* Submissions are deduplicated by submission number in keyed state; each
-  batch writes its records, and the running per-hour totals (the previous
-  batch's totals plus its own records' sums), into folders named by the
-  batch id, replacing what a failed attempt of the same batch left, and then
-  rewrites the summary from those totals. A batch therefore reads one row
-  per hour of earlier work, however many batches came before.
+* Submissions keep no streaming state: each batch deduplicates its own rows
+  by submission number (a partial aggregate, so retries of one submission
+  collapse inside each task) and appends the records whose number is not in
+  the record table yet, reading back only the blocks of numbers it touches.
+  The appended rows carry the batch id, so a retried batch finds what its
+  failed attempt wrote. Its running per-hour totals (the previous batch's
+  totals plus its own records' sums) go into a folder named by the batch
+  id, and the summary is rewritten from them. A batch therefore reads one
+  row per hour of earlier work, however many batches came before.
 """
 
 from __future__ import annotations
@@ -101,8 +104,8 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
                 parallelism: int | None = None) -> StreamingQuery:
     """Add arriving submissions to the tweet table once each and keep the summary current.
 
-    Layout under ``work_dir``: ``records/batch=N`` (the tweet records of
-    batch N), ``totals/base`` (per-hour sums of the tweet table),
+    Layout under ``work_dir``: ``records`` (the tweet records, by block of
+    submission numbers), ``totals/base`` (per-hour sums of the tweet table),
     ``totals/batch=N`` (running sums after batch N), ``summary`` (the summary
     CSV) and ``checkpoint``. Batch ids are consecutive, so batch N builds on
     the totals of batch N-1 (or on the base for the first batch).
@@ -115,15 +118,14 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
     base = f"{totals_dir}/base"
     _base_partials(spark, model, tweets, base)
     stream = _source(spark, source, SUBMISSIONS, files_per_batch, pattern, parallelism)
-    unique = stream.dropDuplicates(["seq"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         records = rec.submission_records(model, batch, anchor)
-        target = f"{records_dir}/batch={batch_id}"
         with exclusive(spark, records_dir):
-            records.write.mode("overwrite").parquet(target)
-        written = spark.read.parquet(target).select(*TWEETS.fieldNames())
-        added = R.partials(R.with_report_time(R.scored_tweets(model, written)), KEYS)
+            blocks = rec.append_records(spark, records, records_dir, batch_id=batch_id)
+        written = rec.records_of_batch(spark, records_dir, blocks, batch_id)
+        added = R.partials(R.with_report_time(R.scored_tweets(
+            model, written.select(*TWEETS.fieldNames()))), KEYS)
         earlier = f"{totals_dir}/batch={batch_id - 1}"
         previous = spark.read.parquet(earlier if path_exists(spark, earlier) else base)
         columns = [*KEYS, *R.PARTIAL_SUMS]
@@ -134,7 +136,7 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
             files.write_summary_csv(
                 R.finish_summary(spark.read.parquet(running), KEYS, sort=False), summary_path)
 
-    writer = unique.writeStream.outputMode("append").foreachBatch(add)
+    writer = stream.writeStream.outputMode("append").foreachBatch(add)
     return _start(writer, f"{work_dir}/checkpoint", until_caught_up).start()
 
 

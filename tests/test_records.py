@@ -65,10 +65,11 @@ def test_append_is_idempotent(spark, small, tmp_path):
     records_dir = str(tmp_path / "records")
     t = tweets(spark, small)
     subs = spark.read.parquet(f"{small}/submissions.parquet")
-    first = submissions.append_submissions(spark, model(spark, small), t, subs, records_dir)
-    again = submissions.append_submissions(spark, model(spark, small), t, subs, records_dir)
+    submissions.append_submissions(spark, model(spark, small), t, subs, records_dir)
+    first = rec.read_records(spark, records_dir).count()
+    submissions.append_submissions(spark, model(spark, small), t, subs, records_dir)
     assert first == subs.select("seq").distinct().count()
-    assert again == 0
+    assert rec.read_records(spark, records_dir).count() == first
     table = rec.tweet_table(spark, t, records_dir)
     assert table.count() == t.count() + first
     base = t.select(*TWEET_COLUMNS)
@@ -83,3 +84,24 @@ def test_append_job_and_refresh(spark, small):
     summary = rows_of(submissions.submit_and_refresh(spark, small))
     before = rows_of(reporting.sentiment_by_date_hour(spark, small))
     assert sum(r["count"] for r in summary) == sum(r["count"] for r in before) + n
+
+
+def test_batch_appends_are_tagged_and_retry_safe(spark, tiny_model, tmp_path):
+    records_dir = str(tmp_path / "records")
+    anchor = dt.datetime(2026, 3, 8, 23, 0)
+    # Made-up submissions; seq 2 is retried in the second batch, seq 2_000_001 lies in
+    # another block of submission numbers.
+    first = rec.submission_records(tiny_model, _subs(spark, [(1, "great", "web"),
+                                                              (2, "awful", "ios")]), anchor)
+    blocks = rec.append_records(spark, first, records_dir, batch_id=0)
+    assert blocks == [0]
+    second = rec.submission_records(tiny_model, _subs(spark, [(2, "awful", "ios"),
+                                                               (2_000_001, "great crew", None)]),
+                                    anchor)
+    for _ in range(2):  # a retried batch appends nothing new
+        blocks = rec.append_records(spark, second, records_dir, batch_id=1)
+    assert blocks == [0, 2]
+    assert sorted(r["seq"] for r in rec.read_records(spark, records_dir).collect()) == [
+        1, 2, 2_000_001]
+    mine = rec.records_of_batch(spark, records_dir, blocks, 1)
+    assert [r["seq"] for r in mine.collect()] == [2_000_001]
