@@ -15,7 +15,7 @@ from skymood.plans.common import model, tweets
 from skymood.sources import files
 from skymood.sources.files import load_stop_words
 from skymood.sources.schemas import TWEET_COLUMNS
-from skymood.sources.storage import exclusive, new_run_dir
+from skymood.sources.storage import exclusive, new_run_dir, path_exists
 from skymood.sources.tables import read_table, spread, table_path
 from skymood.plans import statements as MS
 from skymood.plans.statements import timed_sql
@@ -122,14 +122,29 @@ def append_submissions(spark: SparkSession, model_: SentimentModel, tweet_rows:
 
 
 def refresh_summary(spark: SparkSession, model_: SentimentModel, tweet_rows: DataFrame,
-                    records_dir: str, summary_path: str) -> None:
+                    records_dir: str, summary_path: str,
+                    base_sums_path: str | None = None) -> None:
     """Recompute the date-and-hour summary over tweets and records and replace the file.
 
     ``tweet_rows`` should already be spread over the cluster (see ``spread``).
+    With ``base_sums_path`` the per-hour sums of ``tweet_rows`` are kept in
+    that folder the first time and reused afterwards, so a refresh scores
+    only the records; the folder belongs to one model and one unchanging
+    tweet table (new rows arrive as records).
     """
-    table = rec.tweet_table(spark, tweet_rows, records_dir)
-    parts = R.partials(R.with_report_time(R.scored_tweets(model_, table)), ["date", "hour"])
-    summary = R.finish_summary(parts, ["date", "hour"], sort=False)
+    keys = ["date", "hour"]
+    if base_sums_path is None:
+        base = R.partials(R.with_report_time(R.scored_tweets(model_, tweet_rows)), keys)
+    else:
+        if not path_exists(spark, base_sums_path):
+            R.partials(R.with_report_time(R.scored_tweets(model_, tweet_rows)), keys) \
+                .write.parquet(base_sums_path)
+        base = spark.read.parquet(base_sums_path)
+    records = rec.read_records(spark, records_dir).select(*TWEET_COLUMNS)
+    added = R.partials(R.with_report_time(R.scored_tweets(model_, records)), keys)
+    columns = [*keys, *R.PARTIAL_SUMS]
+    sums = R.combine_partials(base.select(*columns).unionByName(added.select(*columns)), keys)
+    summary = R.finish_summary(sums, keys, sort=False)
     with exclusive(spark, summary_path):
         files.write_summary_csv(summary, summary_path)
 
@@ -150,6 +165,6 @@ def submit_and_refresh(spark: SparkSession, dataset_dir: str) -> DataFrame:
     m = model(spark, dataset_dir)
     t = tweets(spark, dataset_dir)
     append_submissions(spark, m, t, _submissions(spark, dataset_dir), records_dir)
-    refresh_summary(spark, m, spread(t), records_dir, summary_path)
+    refresh_summary(spark, m, spread(t), records_dir, summary_path, f"{run}/base_sums")
     return files.read_summary_csv(spark, summary_path).orderBy(
         F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first())

@@ -105,3 +105,21 @@ def test_batch_appends_are_tagged_and_retry_safe(spark, tiny_model, tmp_path):
         1, 2, 2_000_001]
     mine = rec.records_of_batch(spark, records_dir, blocks, 1)
     assert [r["seq"] for r in mine.collect()] == [2_000_001]
+
+
+def test_refresh_reuses_base_sums(spark, small, tmp_path):
+    from skymood.plans.common import model, tweets
+    from skymood.sources.files import read_summary_csv
+    m = model(spark, small)
+    t = tweets(spark, small)
+    records_dir = str(tmp_path / "records")
+    subs = spark.read.parquet(f"{small}/submissions.parquet")
+    submissions.append_submissions(spark, m, t, subs, records_dir)
+    base = str(tmp_path / "base_sums")
+    once = str(tmp_path / "summary_once")
+    submissions.refresh_summary(spark, m, t, records_dir, once)
+    for name in ("summary_a", "summary_b"):
+        submissions.refresh_summary(spark, m, t, records_dir, str(tmp_path / name), base)
+    expected = rows_of(read_summary_csv(spark, once))
+    assert rows_of(read_summary_csv(spark, str(tmp_path / "summary_a"))) == expected
+    assert rows_of(read_summary_csv(spark, str(tmp_path / "summary_b"))) == expected
