@@ -20,6 +20,7 @@ MODULES = (cleaning, training, reporting, submissions, streams)
 
 
 def find_job(name: str):
+    """The job function of that name in the plan modules."""
     for module in MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -28,6 +29,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the arguments, run the job and show or write its rows."""
     parser = argparse.ArgumentParser(prog="python -m skymood", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job")

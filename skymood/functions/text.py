@@ -55,10 +55,12 @@ def lower_without_newlines(text: Column | str) -> Column:
 
 
 def strip_retweet_markers(text: Column | str) -> Column:
+    """Lower-case, drop newlines, then delete retweet markers."""
     return _delete_all(lower_without_newlines(text), [RETWEET_MARKER])
 
 
 def strip_mentions_hashtags(text: Column | str) -> Column:
+    """The retweet step, then delete mentions and hashtags with their word."""
     return _delete_all(strip_retweet_markers(text), MENTION_HASHTAG_PATTERNS)
 
 

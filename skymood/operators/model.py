@@ -66,16 +66,19 @@ _BUCKETS_SCHEMA = "v struct<indices: array<int>, values: array<double>>"
 
 
 def tokenizer_stage() -> SQLTransformer:
+    """Pipeline stage: cleaning chain and all-letter split of the text column."""
     return SQLTransformer(
         statement=f"SELECT *, {letter_words_sql(TEXT)} AS {WORDS} FROM __THIS__")
 
 
 def stop_word_stage(stop_words: Iterable[str]) -> StopWordsRemover:
+    """Pipeline stage: exact, case-sensitive stop-word removal."""
     return StopWordsRemover(inputCol=WORDS, outputCol=TOKENS,
                             stopWords=sorted(set(stop_words)), caseSensitive=True)
 
 
 def hashing_stage(width: int = FEATURE_WIDTH) -> HashingTF:
+    """Pipeline stage: raw term counts over ``width`` hashed buckets."""
     return HashingTF(inputCol=TOKENS, outputCol=TF, numFeatures=width)
 
 

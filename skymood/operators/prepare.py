@@ -41,6 +41,7 @@ def report_rows(tweets: DataFrame) -> DataFrame:
 
 def with_label_numbers(df: DataFrame, text_col: str = "sentiment",
                        out_col: str = "label") -> DataFrame:
+    """Add the label number read from its text form (null when not a number)."""
     return df.withColumn(out_col, label_number(text_col))
 
 

@@ -121,6 +121,7 @@ def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
 
 
 def with_seq_block(records: DataFrame) -> DataFrame:
+    """Add the block of submission numbers each record is stored under."""
     return records.withColumn("seq_block",
                               F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long"))
 

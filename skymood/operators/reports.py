@@ -39,6 +39,7 @@ def scored_tweets(model: SentimentModel, tweets: DataFrame) -> DataFrame:
 
 
 def with_report_time(scored: DataFrame) -> DataFrame:
+    """Add the calendar ``date`` and ``hour`` of each tweet (null when unreadable)."""
     parsed = parse_tweet_time("tweet_created")
     return scored.withColumn("date", parsed["date"]).withColumn("hour", parsed["hour"])
 

@@ -162,19 +162,23 @@ REPLAY_AS_OF = dt.date(2026, 3, 9)
 
 
 def drop_incomplete_rows(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Tweets with a value in every column."""
     return prepare.drop_incomplete_rows(tweets(spark, dataset_dir))
 
 
 def keep_valid_labels(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Tweets whose label name is one of the three accepted names."""
     return prepare.keep_valid_labels(tweets(spark, dataset_dir))
 
 
 def label_numbers(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each tweet with its label number read from text."""
     return tweets(spark, dataset_dir).select(
         "tweet_id", "sentiment", label_number("sentiment").alias("label"))
 
 
 def parse_tweet_times(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each tweet with its parsed time, calendar date and hour."""
     t = parse_tweet_time("tweet_created")
     return tweets(spark, dataset_dir).select(
         "tweet_id", "tweet_created", t["ts"].alias("ts"), t["date"].alias("date"),
@@ -182,6 +186,7 @@ def parse_tweet_times(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def valid_tweet_times(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each tweet with a flag telling whether its time text is readable."""
     return tweets(spark, dataset_dir).select(
         "tweet_id", "tweet_created",
         parse_tweet_time("tweet_created")["ts"].isNotNull().alias("valid"))
@@ -189,6 +194,7 @@ def valid_tweet_times(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 def shift_to_yesterday(spark: SparkSession, dataset_dir: str,
                        as_of: dt.date = REPLAY_AS_OF) -> DataFrame:
+    """Every tweet moved to the day before ``as_of`` at its own time of day."""
     return prepare.shift_to_day_before(tweets(spark, dataset_dir), as_of)
 
 
@@ -199,6 +205,7 @@ def label_filter_sql(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def tweet_quality_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """How many tweets each validation rule removes or leaves unusable."""
     return prepare.quality_counts(tweets(spark, dataset_dir))
 
 
@@ -208,35 +215,43 @@ def _texts(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def clean_tweet_text(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each tweet text after the whole cleaning chain."""
     return _texts(spark, dataset_dir).withColumn("cleaned", T.clean_text("text"))
 
 
 def strip_retweet_markers(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each tweet text lower-cased, without newlines and retweet markers."""
     return _texts(spark, dataset_dir).withColumn("stripped", T.strip_retweet_markers("text"))
 
 
 def strip_mentions_hashtags(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each tweet text after the retweet step, without mentions and hashtags."""
     return _texts(spark, dataset_dir).withColumn("stripped", T.strip_mentions_hashtags("text"))
 
 
 def strip_links(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each tweet text after the mention step, without links."""
     return _texts(spark, dataset_dir).withColumn("stripped", T.clean_text("text"))
 
 
 def split_letter_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The all-letter words of each cleaned text, stop words still in."""
     return _texts(spark, dataset_dir).withColumn("words", T.letter_words(T.clean_text("text")))
 
 
 def tweet_tokens(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The tokens of each tweet text, as the model sees them."""
     return _texts(spark, dataset_dir).withColumn(
         "tokens", T.tokens("text", BUILTIN_STOP_WORDS))
 
 
 def load_stop_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The distinct lines of the dataset's stop-word file."""
     return load_stop_word_file(spark, table_path(dataset_dir, "stop_words"))
 
 
 def custom_stop_word_tokens(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Tokens of each tweet with the dataset's stop-word file instead of the built-in list."""
     words = load_stop_word_file(spark, table_path(dataset_dir, "stop_words"))
     return tokens_with_stop_words(_texts(spark, dataset_dir), "text", words)
 
@@ -250,4 +265,5 @@ def hashed_term_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def commas_to_full_stops(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each distinct submission with commas turned into full stops."""
     return commas_replaced(read_table(spark, dataset_dir, "submissions"))

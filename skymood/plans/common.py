@@ -22,6 +22,7 @@ from skymood.sources.tables import read_table, spread, table_path
 
 
 def tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The dataset's tweet table."""
     return read_table(spark, dataset_dir, "tweets")
 
 
@@ -72,4 +73,5 @@ def trained(spark: SparkSession, dataset_dir: str, corpus: str = "train_tweets",
 
 
 def model(spark: SparkSession, dataset_dir: str, corpus: str = "train_tweets") -> SentimentModel:
+    """The polarity model trained on the dataset's corpus."""
     return trained(spark, dataset_dir, corpus).model

@@ -118,26 +118,32 @@ def score_tweets_table(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def sentiment_by_date_hour(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Labelled versus predicted sentiment per (date, hour): the flagship summary."""
     return R.date_hour_summary(_scored(spark, dataset_dir))
 
 
 def sentiment_by_hour_of_day(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Labelled versus predicted sentiment per hour of day across all dates."""
     return R.hour_of_day_summary(_scored(spark, dataset_dir))
 
 
 def daily_sentiment_summary(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Labelled versus predicted sentiment and accuracy per calendar date."""
     return R.daily_summary(_scored(spark, dataset_dir))
 
 
 def prediction_accuracy(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Share of scored tweets whose score equals the label."""
     return R.accuracy(_scored(spark, dataset_dir))
 
 
 def accuracy_by_label(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Accuracy for each label number."""
     return R.accuracy_by_label(_scored(spark, dataset_dir))
 
 
 def confusion_counts(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Scored tweets counted by label and predicted score."""
     return R.confusion_counts(_scored(spark, dataset_dir))
 
 
@@ -158,16 +164,19 @@ def last_scored_rows(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def first_summary_rows(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The first rows of the date-and-hour summary in its order."""
     return sentiment_by_date_hour(spark, dataset_dir).limit(PREVIEW_ROWS)
 
 
 def scored_tweets_json_lines(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The scored tweets written as JSON lines and read back."""
     path = new_run_dir(spark, "scored-json")
     files.write_json_lines(_scored(spark, dataset_dir), path)
     return files.read_json_lines(spark, path)
 
 
 def hour_of_day_report_json(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The hour-of-day profile as one JSON array."""
     return files.json_array(sentiment_by_hour_of_day(spark, dataset_dir), ["hour"])
 
 
@@ -204,16 +213,19 @@ def _holdout(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def validate_sentiment_model(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Holdout rows scored by the model, appended to an audit folder."""
     audit_dir = new_run_dir(spark, "audit")
     return run_validation(model(spark, dataset_dir), _holdout(spark, dataset_dir), audit_dir)
 
 
 def accuracy_percent(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Holdout accuracy as a percentage rounded to two places."""
     return R.percent_agreement(validation_rows(model(spark, dataset_dir),
                                                _holdout(spark, dataset_dir)))
 
 
 def predicted_positive_texts(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Holdout texts the model scores as positive."""
     rows = validation_rows(model(spark, dataset_dir), _holdout(spark, dataset_dir))
     return rows.where(F.col("Predicted") == 1.0).select("Text")
 
@@ -262,6 +274,7 @@ def _report(spark: SparkSession, dataset_dir: str) -> ReportResult:
 
 
 def airline_sentiment_report(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Run the batch report with the saved model and read its summary file back."""
     result = _report(spark, dataset_dir)
     return files.read_summary_csv(spark, result.summary_path).orderBy(
         F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first())

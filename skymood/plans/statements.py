@@ -86,6 +86,7 @@ def _fmix(h: str) -> str:
 # Bucket of every distinct word of ``words_cte`` (column ``w``), as CTEs
 # ending in ``buckets(w, bucket)``.
 def bucket_ctes(words_cte: str) -> str:
+    """CTEs giving the bucket of every distinct word of ``words_cte`` (column ``w``)."""
     block = ("b[4 * i + 1] | (b[4 * i + 2] << 8) | (b[4 * i + 3] << 16) "
              "| (b[4 * i + 4] << 24)")
     tail = "list_sum(list_transform(range(n % 4), lambda j: b[4 * (n // 4) + j + 1] << (8 * j)))"
@@ -239,6 +240,7 @@ FROM averaged"""
 
 
 def scored_tweets_table_sql() -> str:
+    """Statement for the scored tweet table with the agreement flag."""
     return scored_sql(TRAIN_TWEETS_EXAMPLES, REPORT_ROWS, """
 SELECT tweet_id, airline_sentiment, sentiment, airline, text, tweet_created, sentimentComputed,
        CASE WHEN sentiment = sentimentComputed THEN 1 ELSE 0 END AS is_equal

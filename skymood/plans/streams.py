@@ -33,6 +33,7 @@ def _summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def streaming_hourly_summary(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Stream the tweet table into the date-and-hour summary and read it back."""
     run = new_run_dir(spark, "stream-summary")
     query = S.hourly_summary(spark, _loaded_model(spark, dataset_dir),
                              dataset_dir, f"{run}/summary", f"{run}/checkpoint",
@@ -42,6 +43,7 @@ def streaming_hourly_summary(spark: SparkSession, dataset_dir: str) -> DataFrame
 
 
 def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Stream the tweet table into the scored table and read it back."""
     run = new_run_dir(spark, "stream-scored")
     query = S.scored_table(spark, _loaded_model(spark, dataset_dir),
                            dataset_dir, f"{run}/table", f"{run}/checkpoint",
@@ -51,6 +53,7 @@ def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def streaming_submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Stream the submissions into tweet records and read the refreshed summary."""
     run = new_run_dir(spark, "stream-submissions")
     query = S.submissions(spark, _loaded_model(spark, dataset_dir),
                           spread(tweets(spark, dataset_dir)),

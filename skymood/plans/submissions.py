@@ -69,15 +69,18 @@ def _submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def latest_tweet(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The most recent readable tweet time and its tweet id."""
     return rec.latest_tweet(tweets(spark, dataset_dir)).select("tweet_id", "ts")
 
 
 def next_arrival_times(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The time each submission gets on the tweet time line."""
     anchor = rec.anchor_time(tweets(spark, dataset_dir))
     return rec.arrival_times(_submissions(spark, dataset_dir), anchor)
 
 
 def score_submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The reply to each submission: its text as scored and its score."""
     return rec.score_submissions(model(spark, dataset_dir), _submissions(spark, dataset_dir))
 
 
@@ -101,12 +104,14 @@ def score_with_stop_word_file(model_: SentimentModel, submissions: DataFrame,
 
 
 def score_submissions_custom_stop_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Submission scores with the dataset's stop-word file."""
     words = load_stop_words(spark, table_path(dataset_dir, "stop_words"))
     return score_with_stop_word_file(model(spark, dataset_dir),
                                      _submissions(spark, dataset_dir), words)
 
 
 def submission_records(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Each submission as a tweet record."""
     anchor = rec.anchor_time(tweets(spark, dataset_dir))
     return rec.submission_records(model(spark, dataset_dir),
                                   _submissions(spark, dataset_dir), anchor)

@@ -83,6 +83,7 @@ def train_sentiment_model(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def class_priors(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Classes of the model with example and token counts and smoothed priors."""
     totals = M.with_log_priors(M.class_totals(trained(spark, dataset_dir).statistics(spark)))
     return totals.select("label", "examples", "tokens", "log_prior",
                          F.exp("log_prior").alias("prior")).orderBy("label")
@@ -114,6 +115,7 @@ def token_class_weights(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def training_examples(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Training examples as bucket counts, one row per example and bucket."""
     corpus = spread(read_table(spark, dataset_dir, "train_tweets"))
     rows = M.example_buckets(M.labelled_examples(corpus))
     return rows.select("example_id", F.col("_sm_label").alias("label"),
@@ -127,22 +129,26 @@ def _tweet_texts(spark: SparkSession, dataset_dir: str) -> DataFrame:
 
 
 def predict_polarity(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Predicted polarity and class log-scores of each tweet."""
     predicted = M.predict(model(spark, dataset_dir), _tweet_texts(spark, dataset_dir),
                           scores=True)
     return predicted.select("tweet_id", "text", "polarity", "low_score", "high_score")
 
 
 def score_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The -1/0/1 score of each tweet."""
     return M.score(model(spark, dataset_dir), _tweet_texts(spark, dataset_dir)).select(
         "tweet_id", "text", "sentimentComputed")
 
 
 def polarity_names(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The name of each tweet score."""
     return score_tweets(spark, dataset_dir).select(
         "tweet_id", "sentimentComputed", score_to_name("sentimentComputed").alias("name"))
 
 
 def normalize_polarity(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Holdout polarities on the 0/2/4 scale mapped to -1/0/1 scores."""
     holdout = read_table(spark, dataset_dir, "holdout_tweets")
     numbered = holdout.select("example_id", label_number("sentiment").alias("polarity"))
     return numbered.where(F.col("polarity").isNotNull()).withColumn(

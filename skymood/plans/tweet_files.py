@@ -43,4 +43,5 @@ def score_tweet_file(model: SentimentModel, spark: SparkSession, in_path: str,
 
 
 def read_scored_tweet_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read a scored tweet CSV folder with its declared schema."""
     return files.read_csv(spark, path, SCORED_TWEET_FILE, multiline=True)

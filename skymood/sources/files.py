@@ -74,6 +74,7 @@ def write_summary_csv(summary: DataFrame, path: str,
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a summary folder with the summary schema."""
     return read_csv(spark, path, SUMMARY, multiline=False)
 
 
@@ -98,6 +99,7 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of JSON lines as one ``json`` string column."""
     return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "json")
 
 

@@ -13,6 +13,7 @@ from skymood.sources.schemas import TABLE_SCHEMAS
 
 
 def table_path(dataset_dir: str, name: str) -> str:
+    """The Parquet path of table ``name`` in a dataset folder."""
     return f"{dataset_dir.rstrip('/')}/{name}.parquet"
 
 
