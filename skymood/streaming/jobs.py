@@ -23,7 +23,9 @@ and its scoring stages become part of the streaming plan.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -55,6 +57,26 @@ def _source(spark: SparkSession, folder: str, schema, files_per_batch: int | Non
     return stream.repartition(parallelism) if parallelism else stream
 
 
+@contextlib.contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Start a query with ``n`` shuffle (and state) partitions; the session is left as it was.
+
+    A streaming query copies the session's settings when it starts and keeps
+    the partition count in its checkpoint, so this fixes the number of state
+    partitions for the life of the query.
+    """
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _start(writer, checkpoint_dir: str, until_caught_up: bool):
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if until_caught_up:
@@ -65,8 +87,14 @@ def _start(writer, checkpoint_dir: str, until_caught_up: bool):
 def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summary_path: str,
                    checkpoint_dir: str, files_per_batch: int | None = None,
                    until_caught_up: bool = True, pattern: str | None = None,
-                   parallelism: int | None = None) -> StreamingQuery:
-    """Keep the date-and-hour summary of the tweets arriving in ``source`` current."""
+                   parallelism: int | None = None,
+                   state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the date-and-hour summary of the tweets arriving in ``source`` current.
+
+    The state holds one row per hour, so it needs few partitions:
+    ``state_partitions`` defaults to the cluster's cores rather than the
+    session's shuffle setting, which sizes shuffles of whole tables.
+    """
     stream = _source(spark, source, TWEETS, files_per_batch, pattern, parallelism)
     state = R.partials(R.with_report_time(R.scored_tweets(model, stream)), KEYS)
 
@@ -75,7 +103,8 @@ def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summ
             files.write_summary_csv(R.finish_summary(sums, KEYS, sort=False), summary_path)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(rewrite)
-    return _start(writer, checkpoint_dir, until_caught_up).start()
+    with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
+        return _start(writer, checkpoint_dir, until_caught_up).start()
 
 
 def scored_table(spark: SparkSession, model: SentimentModel, source: str, table_dir: str,
@@ -101,9 +130,14 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
                 work_dir: str, files_per_batch: int | None = None,
                 until_caught_up: bool = True, pattern: str | None = None,
                 anchor: dt.datetime | None = None,
-                parallelism: int | None = None) -> StreamingQuery:
+                parallelism: int | None = None,
+                batch_partitions: int | None = None) -> StreamingQuery:
     """Add arriving submissions to the tweet table once each and keep the summary current.
 
+    Each batch's own queries run in the stream's copy of the session, where
+    adaptive execution is off; ``batch_partitions`` (default: the cluster's
+    cores) sizes their shuffles instead of the session's setting.
+
     Layout under ``work_dir``: ``records`` (the tweet records, by block of
     submission numbers), ``totals/base`` (per-hour sums of the tweet table),
     ``totals/batch=N`` (running sums after batch N), ``summary`` (the summary
@@ -137,7 +171,8 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
                 R.finish_summary(spark.read.parquet(running), KEYS, sort=False), summary_path)
 
     writer = stream.writeStream.outputMode("append").foreachBatch(add)
-    return _start(writer, f"{work_dir}/checkpoint", until_caught_up).start()
+    with _shuffle_partitions(spark, batch_partitions or spark.sparkContext.defaultParallelism):
+        return _start(writer, f"{work_dir}/checkpoint", until_caught_up).start()
 
 
 def records_written(spark: SparkSession, work_dir: str) -> DataFrame:
