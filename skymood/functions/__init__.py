@@ -1 +1 @@
-"""functions of the skymood library."""
+"""Column expressions: text cleaning and tokens, stop words, label encodings and tweet times."""

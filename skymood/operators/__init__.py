@@ -1 +1 @@
-"""operators of the skymood library."""
+"""DataFrame operators: validation, the polarity model, reports, submission records, tokens."""

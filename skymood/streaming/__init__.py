@@ -1 +1 @@
-"""streaming of the skymood library."""
+"""Structured Streaming jobs that keep the scored table and the summaries current."""
