@@ -154,7 +154,10 @@ def append_records(spark: SparkSession, records: DataFrame, records_dir: str,
             existing = (spark.read.parquet(records_dir)
                         .where(F.col("seq_block").isin(blocks)).select("seq"))
             fresh = candidates.join(existing, "seq", "left_anti")
-        fresh.write.mode("append").partitionBy("seq_block").parquet(records_dir)
+        # One writer per block: a block holds at most SEQ_BLOCK records, so
+        # this bounds each task and keeps the folder to one file per block.
+        fresh.repartition("seq_block").write.mode("append").partitionBy("seq_block") \
+            .parquet(records_dir)
         return blocks
     finally:
         candidates.unpersist()
