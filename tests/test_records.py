@@ -123,3 +123,24 @@ def test_refresh_reuses_base_sums(spark, small, tmp_path):
     expected = rows_of(read_summary_csv(spark, once))
     assert rows_of(read_summary_csv(spark, str(tmp_path / "summary_a"))) == expected
     assert rows_of(read_summary_csv(spark, str(tmp_path / "summary_b"))) == expected
+
+
+def test_appends_write_one_file_per_block(spark, tiny_model, tmp_path):
+    import os
+    records_dir = str(tmp_path / "records")
+    # Made-up submissions spread over two blocks of submission numbers.
+    rows = [(i, "great crew" if i % 2 else "awful delay", "web") for i in range(1, 400)]
+    rows += [(1_000_000 + i, "great", "ios") for i in range(50)]
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        records = rec.submission_records(tiny_model, _subs(spark, rows),
+                                         dt.datetime(2026, 3, 8, 23, 0))
+        assert rec.append_records(spark, records, records_dir) == [0, 1]
+    finally:
+        spark.conf.set(key, before)
+    for block in ("seq_block=0", "seq_block=1"):
+        data = [f for f in os.listdir(os.path.join(records_dir, block)) if f.endswith(".parquet")]
+        assert len(data) == 1
+    assert rec.read_records(spark, records_dir).count() == len(rows)
