@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def with_next(rows: DataFrame, key: str, columns: list[str], ranges: int = 256) -> DataFrame:
+def with_next(rows: DataFrame, key: str, columns: list[str], ranges: int | None = None) -> DataFrame:
     """Add ``next_<column>``: the value in the row that follows by ``key``; the last is followed by the first.
 
-    Rows are dealt into ranges of the numeric ``key``. The first row of each
+    Rows are dealt into ranges of the numeric ``key``, by default four for
+    each of the session's shuffle partitions. The first row of each
     range is also sent to the range before it, so each range knows the row
     after its last. Only range borders reach the driver. Keys are expected
     to be unique; among equal keys the order is open. Null keys come first.
     """
+    ranges = ranges or 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     steps = [i / ranges for i in range(1, ranges)]
     cuts = sorted(set(rows.agg(F.percentile_approx(key, steps)).first()[0] or []))
     found = F.size(F.filter(F.array(*(F.lit(c) for c in cuts)), lambda c: c <= F.col(key))) \
