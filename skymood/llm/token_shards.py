@@ -67,7 +67,7 @@ def _sequences(ranks: bytes, least_id: int, per_document: int, count: int, shard
         width = -(-count // shards)
         for batch in batches:
             start = 0
-            for texts in slices_by_bytes(batch.column("text")):
+            for texts in slices_by_bytes(batch.column("text"), 1 << 20):
                 doc_ids = batch.column("doc_id").slice(start, len(texts)).fill_null(0).to_numpy()
                 start += len(texts)
                 ids = [encoding.encode_ordinary(t) if t else [] for t in texts.to_pylist()]
