@@ -22,10 +22,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``lang`` by the predicted language, and drop documents without any."""
+    """Drop documents in no language, those without letters, and set ``lang`` to the predicted one."""
     model = language.train(docs)
-    found = docs.withColumn("lang", language.language_of(F.col("text"), model)["lang"])
-    return found.filter(F.col("lang") != language.UNKNOWN).select(*docs.columns)
+    known = docs.filter(language.has_letters(F.col("text")))
+    return known.withColumn("lang", language.language_of(F.col("text"), model)["lang"]).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -202,6 +202,11 @@ def train(labelled: DataFrame, per_language: int = 1000, excerpt: int = 400) ->
     return fit([t.encode() for t in rows["text"]], list(rows["lang"]))
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def language_of(text: Column, model: LanguageModel) -> Column:
     """A struct of ``lang`` and ``score`` (0 to 1) for a text column.
 
@@ -210,7 +215,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
     """
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for part in slices_by_bytes(texts):
+        for part in slices_by_bytes(texts, 1 << 20):
             pooled = model.pool(*text_bytes(part))
             if not model.languages:
                 names += [UNKNOWN] * len(pooled)
@@ -223,6 +228,5 @@ def language_of(text: Column, model: LanguageModel) -> Column:
                                           ["lang", "score"])
 
     found = F.arrow_udf(predict, "lang string, score double")(text)
-    known = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.when(known, found).otherwise(
+    return F.when(has_letters(text), found).otherwise(
         F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from skymood.llm.arrow import slices_by_bytes
 
 MARKER = "▁"
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 200_000
 
 
 @dataclass
@@ -229,7 +229,7 @@ def encode(text: Column, words: Vocabulary) -> Column:
         memory = _Memory(words)
         for texts in columns:
             parts = [_lists(*memory.encode([t or "" for t in part.to_pylist()]))
-                     for part in slices_by_bytes(texts)]
+                     for part in slices_by_bytes(texts, 1 << 19)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return F.arrow_udf(run, "array<int>")(text)
