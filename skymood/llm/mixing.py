@@ -42,7 +42,7 @@ def share_targets(sizes: list[int], weights: list[float], most: float = 3.0) ->
                 targets[i] = left * weights[i] / weight
             break
         for i in full:
-            targets[i] = most * sizes[i]
+            targets[i] = float(most * sizes[i])
             left -= targets[i]
         open_ = [i for i in open_ if targets[i] == 0.0]
     return targets
@@ -51,22 +51,39 @@ def share_targets(sizes: list[int], weights: list[float], most: float = 3.0) ->
 def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0) -> np.ndarray:
     """How many documents of each size to take so that their words sum to ``budget``.
 
-    ``sizes`` are distinct and positive. The sum is exact where a subset
-    reaches it, else the nearest below that the last step can reach.
+    ``sizes`` are distinct and positive. Documents of all sizes are taken in
+    proportion. If that misses the budget, as it may with few or very long
+    documents, the longest are also tried first, and the nearer sum counts.
     """
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
     # Exact integer shares; a float would lose units in sums past 2^53.
-    take = np.array([int(c) * int(budget) // total for c in counts], np.int64)
-    left = int(budget) - int((take * sizes).sum())
-    order = np.random.default_rng(seed).permutation(len(sizes))
-    for i in order:
-        if left <= EXACT_WORDS:
+    share = np.array([int(c) * int(budget) // total for c in counts], np.int64)
+    best = _fill(sizes, counts, budget, share, np.random.default_rng(seed).permutation(len(sizes)))
+    if int((best * sizes).sum()) != budget:
+        longest, left, order = np.zeros_like(share), int(budget), np.argsort(-sizes)
+        for i in order:
+            if left > EXACT_WORDS:
+                longest[i] = min(int(counts[i]), left // int(sizes[i]))
+                left -= int(longest[i] * sizes[i])
+        other = _fill(sizes, counts, budget, longest, order)
+        best = min(best, other, key=lambda take: abs(budget - int((take * sizes).sum())))
+    return best
+
+
+def _fill(sizes: np.ndarray, counts: np.ndarray, budget: int, take: np.ndarray,
+          order: np.ndarray) -> np.ndarray:
+    """Add documents to ``take``, sizes in the given order, until the rest can be solved exactly."""
+    take, left = take.copy(), int(budget) - int((take * sizes).sum())
+    while left > EXACT_WORDS:
+        before = left
+        for i in order:
+            if left > EXACT_WORDS and take[i] < counts[i] and sizes[i] <= left:
+                take[i] += 1
+                left -= int(sizes[i])
+        if left == before:
             break
-        if take[i] < counts[i] and sizes[i] <= left:
-            take[i] += 1
-            left -= int(sizes[i])
     # Reachable sums as bits of one integer; each step adds a power-of-two
     # number of documents of one size.
     mask, reach, steps = (1 << (left + 1)) - 1, 1, []
@@ -84,6 +101,12 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, seed: int = 0
         if not before >> at & 1:
             take[i] += part
             at -= part * int(sizes[i])
+    # One more document may come nearer to the budget from above.
+    left = int(budget) - int((take * sizes).sum())
+    free = np.flatnonzero(take < counts)
+    if len(free):
+        least = free[sizes[free].argmin()]
+        take[least] += abs(left - int(sizes[least])) < left
     return take
 
 

@@ -34,12 +34,14 @@ OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 WORDS = {
     INSULT: "idiot idiots moron morons stupid dumb fool fools loser losers scum trash garbage clown clowns"
             " worthless pathetic disgusting imbecile vermin filth freak freaks creep jerk",
-    THREAT: "kill murder hurt destroy strangle stab shoot beat burn",
-    TARGET: "you your yours yourself he him his she her they them their these those this that",
+    THREAT: "kill murder strangle stab destroy",
+    TARGET: "you your yours yourself he him his she her they them their",
     NEGATION: "not no never nobody isn aren wasn weren don doesn didn won without neither nor",
     REPORT: "said says say wrote writes called calls quoted quotes claimed claims reported reports",
 }
 KNOWN = frozenset(word for text in WORDS.values() for word in text.split())
+# A threat weighs at the target that it names.
+WEIGHTS = {INSULT: 4.0, TARGET: 2.0}
 # Word, or end of a clause.
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
 CLAUSE_ENDS = frozenset(".!?;:\n")
@@ -47,10 +49,10 @@ MOST_REMEMBERED = 500_000
 
 
 def _target(state: int, symbol: int) -> tuple[int, float]:
-    """State 1 once the clause has named a target."""
-    state = int(state or symbol == TARGET)
-    # A threat needs someone whom it threatens.
-    return state, (1.2 if state else 1.0) if symbol != THREAT else (1.0 if state else 0.0)
+    """Odd states once the clause has named a target, 2 and 3 while a threat waits for one."""
+    if symbol == TARGET:
+        return 1, 1.0 if state >= 2 else 0.0
+    return state | 2 * (symbol == THREAT), 1.2 if state & 1 else 1.0
 
 
 def _negation(state: int, symbol: int) -> tuple[int, float]:
@@ -83,7 +85,7 @@ def compose(*parts: tuple[int, Callable]) -> list[list[tuple[int, float]]]:
     return table
 
 
-GRAMMAR = compose((2, _target), (3, _negation), (2, _report))
+GRAMMAR = compose((4, _target), (3, _negation), (2, _report))
 
 
 class Lexicon(dict):
@@ -94,7 +96,7 @@ class Lexicon(dict):
 
     def __init__(self, insults: dict[str, float], stems: dict[str, float]):
         super().__init__()
-        self.words = {w: (kind, 4.0 if kind == INSULT else 2.0) for kind, text in WORDS.items()
+        self.words = {w: (kind, WEIGHTS.get(kind, 0.0)) for kind, text in WORDS.items()
                       for w in text.split()}
         self.words |= {w: (INSULT, weight) for w, weight in insults.items()}
         self.stems = stems
