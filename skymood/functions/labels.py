@@ -22,7 +22,7 @@ ACCEPTED_LABEL_NAMES = tuple(n + tail for n in LABEL_NAMES for tail in ("", "\n"
 
 # A label number in text: optional white space, sign and digits, an optional
 # fraction that is dropped, optional white space.
-LABEL_NUMBER_PATTERN = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(?:\.[0-9]*)?[ \t\n\x0B\f\r]*$"
+LABEL_NUMBER_PATTERN = r"^[ \t\n\x0B\f\r]*([+-]?[0-9]+)(?:\.[0-9]+)?[ \t\n\x0B\f\r]*$"
 
 
 def _as_col(c: Column | str) -> Column:

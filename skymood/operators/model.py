@@ -43,11 +43,6 @@ FEATURE_WIDTH = 1 << 20
 # Laplace smoothing of priors and weights.
 SMOOTHING = 1.0
 
-# Upper bound on distinct class labels. The fitted statistics are
-# classes x FEATURE_WIDTH doubles; a corpus with more distinct label numbers
-# than this is almost surely mislabelled and is refused rather than fitted.
-MAX_CLASSES = 64
-
 # Internal column names, chosen not to collide with user columns.
 TEXT = "_sm_text"
 WORDS = "_sm_words"
@@ -62,9 +57,6 @@ INTERNAL = (TEXT, WORDS, TOKENS, TF, RAW, CLASS_INDEX, LABEL_TEXT, POLARITY)
 # Marker bucket that carries one count per example in the statistics table.
 EXAMPLE_MARKER = -1
 
-_BUCKETS_SCHEMA = "v struct<indices: array<int>, values: array<double>>"
-
-
 def tokenizer_stage() -> SQLTransformer:
     """Pipeline stage: cleaning chain and all-letter split of the text column."""
     return SQLTransformer(
@@ -91,11 +83,10 @@ def featurizer(stop_words: Iterable[str] = BUILTIN_STOP_WORDS,
 def bucket_entries(vector: Column | str) -> Column:
     """A sparse count vector as ``array<struct<bucket int, term_count bigint>>``.
 
-    The vector is rendered through its JSON form, which keeps the work in the
-    JVM; the entries come out in ascending bucket order.
+    The entries come out in ascending bucket order.
     """
     v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _BUCKETS_SCHEMA)["v"]
+    parsed = F.unwrap_udt(v)
     return F.transform(
         F.arrays_zip(parsed["indices"].alias("i"), parsed["values"].alias("n")),
         lambda e: F.struct(e["i"].alias("bucket"), e["n"].cast("long").alias("term_count")),
@@ -200,7 +191,7 @@ def class_totals(counts: DataFrame) -> DataFrame:
 def with_log_priors(totals: DataFrame) -> DataFrame:
     """Add ``log_prior = ln((N_c + 1) / (N + K))`` over the classes present.
 
-    The totals hold one row per class (at most ``MAX_CLASSES``), so the
+    The totals hold one row per class , so the
     unpartitioned window runs on a handful of rows.
     """
     everything = Window.partitionBy()
@@ -215,27 +206,23 @@ def fit_counts(counts: DataFrame, stop_words: Iterable[str] = BUILTIN_STOP_WORDS
     """Fit the classifier from ``class_bucket_counts`` statistics.
 
     The statistics are bounded by ``classes x width`` rows whatever the corpus
-    size; they are brought together once to build one count vector per
-    class, which is what any Naive Bayes fit holds as its model.
+    size. They are fetched one class at a time, as the count vectors that any
+    Naive Bayes fit holds as its model.
     """
     spark = counts.sparkSession
-    labels = sorted(r["label"] for r in
-                    counts.select("label").distinct().limit(MAX_CLASSES + 1).collect())
+    examples = {r["label"]: r["n"] for r in
+                counts.where(F.col("bucket") == EXAMPLE_MARKER).select("label", "n").collect()}
+    labels = sorted(examples)
     if not labels:
         raise ValueError("no training examples: every row lacks a label number or tokens")
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"{len(labels)} distinct labels exceed the limit of {MAX_CLASSES}")
-    index = {label: i for i, label in enumerate(labels)}
-    stats = counts.toPandas()
     rows = []
-    for label, group in stats.groupby("label"):
-        terms = group[group["bucket"] != EXAMPLE_MARKER].sort_values("bucket")
-        examples = int(group.loc[group["bucket"] == EXAMPLE_MARKER, "n"].sum())
-        vector = SparseVector(width, terms["bucket"].astype(int).tolist(),
-                              terms["n"].astype(float).tolist())
-        rows.append((float(index[int(label)]), 1.0, vector))
-        if examples > 1:
-            rows.append((float(index[int(label)]), float(examples - 1), SparseVector(width, [], [])))
+    for i, label in enumerate(labels):
+        terms = counts.where((F.col("label") == label) & (F.col("bucket") != EXAMPLE_MARKER)) \
+            .select("bucket", "n").toPandas().sort_values("bucket")
+        rows.append((float(i), 1.0, SparseVector(width, terms["bucket"].to_numpy(),
+                                                 terms["n"].to_numpy(float))))
+        if examples[label] > 1:
+            rows.append((float(i), float(examples[label] - 1), SparseVector(width, [], [])))
     schema = StructType([StructField("label", DoubleType()), StructField("weight", DoubleType()),
                          StructField("features", VectorUDT())])
     fitted = NaiveBayes(smoothing=SMOOTHING, modelType="multinomial", weightCol="weight",

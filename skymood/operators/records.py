@@ -14,6 +14,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from skymood.functions.labels import score_to_name
 from skymood.functions.text import commas_to_full_stops
@@ -37,6 +38,10 @@ RECORD_ID_BASE = -(1 << 40)
 # numbers, so an append reads only the folders its own submissions fall in.
 SEQ_BLOCK = 1_000_000
 
+# Records as stored: declared, so that a folder without data files reads as empty.
+_STORED = StructType([*SUBMISSION_RECORDS.fields, StructField("batch_id", LongType()),
+                      StructField("seq_block", LongType())])
+
 
 def wall_clock_literal(value: dt.datetime | None):
     """A TIMESTAMP_NTZ literal, built from text so no time zone can shift it."""
@@ -151,7 +156,7 @@ def append_records(spark: SparkSession, records: DataFrame, records_dir: str,
             return []
         fresh = candidates
         if path_exists(spark, records_dir):
-            existing = (spark.read.parquet(records_dir)
+            existing = (spark.read.schema(_STORED).parquet(records_dir)
                         .where(F.col("seq_block").isin(blocks)).select("seq"))
             fresh = candidates.join(existing, "seq", "left_anti")
         # One writer per block: a block holds at most SEQ_BLOCK records, so
@@ -168,7 +173,7 @@ def records_of_batch(spark: SparkSession, records_dir: str, blocks: list[int],
     """The records that batch ``batch_id`` appended (read from its blocks only)."""
     if not blocks or not path_exists(spark, records_dir):
         return spark.createDataFrame([], SUBMISSION_RECORDS)
-    rows = spark.read.parquet(records_dir).where(
+    rows = spark.read.schema(_STORED).parquet(records_dir).where(
         F.col("seq_block").isin(blocks) & (F.col("batch_id") == batch_id))
     return rows.select(*SUBMISSION_RECORDS.fieldNames())
 

@@ -1,11 +1,4 @@
-"""Tokenising with a user-supplied stop-word list of any size.
-
-A list of modest size is folded into the plan as a literal set (an in-row
-filter, no shuffle). A list above ``MAX_LITERAL_STOP_WORDS`` is removed
-with an anti-join on the exploded words instead, then the kept words are
-regrouped per row in their original order; that costs a shuffle but never
-ships an unbounded list to every task.
-"""
+"""Tokenising with a user-supplied stop-word list."""
 
 from __future__ import annotations
 
@@ -13,42 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skymood.functions.text import clean_text, letter_words, remove_stop_words
-from skymood.sources.storage import work_root
-
-# Largest stop-word list that is inlined into the plan as a literal set.
-MAX_LITERAL_STOP_WORDS = 50_000
 
 
-def bounded_stop_words(words: DataFrame, limit: int = MAX_LITERAL_STOP_WORDS) -> list[str] | None:
-    """The distinct words as a list when there are at most ``limit``, else None."""
-    capped = words.select("word").distinct().limit(limit + 1).collect()
-    if len(capped) > limit:
-        return None
-    return sorted(r["word"] for r in capped)
+def effective_stop_words(words: DataFrame) -> list[str]:
+    """The distinct words of a list that can equal a token: those of the letters a to z."""
+    usable = words.select("word").where(F.col("word").rlike(r"^[a-z]+\z")).distinct()
+    return sorted(r["word"] for r in usable.collect())
 
 
 def tokens_with_stop_words(df: DataFrame, text_col: str, words: DataFrame,
                            out_col: str = "tokens") -> DataFrame:
     """Add ``out_col``: the all-letter words of the text minus the given stop words."""
-    listed = bounded_stop_words(words)
     letters = letter_words(clean_text(text_col))
-    if listed is not None:
-        return df.withColumn(out_col, remove_stop_words(letters, listed))
-    return _remove_by_join(df.withColumn("_sm_letters", letters), "_sm_letters", words,
-                           out_col).drop("_sm_letters")
-
-
-def _remove_by_join(df: DataFrame, words_col: str, stop: DataFrame, out_col: str) -> DataFrame:
-    # Row ids must not change between the two uses below, so the numbered
-    # rows are cut from their lineage into the shared checkpoint folder.
-    work_root(df.sparkSession)
-    ided = df.withColumn("_sm_row", F.monotonically_increasing_id()).checkpoint()
-    exploded = ided.select("_sm_row", F.posexplode(words_col).alias("_sm_pos", "_sm_w"))
-    kept = exploded.join(stop.select(F.col("word").alias("_sm_w")).distinct(), "_sm_w",
-                         "left_anti")
-    regrouped = (kept.groupBy("_sm_row")
-                 .agg(F.array_sort(F.collect_list(F.struct("_sm_pos", "_sm_w"))).alias("_sm_l"))
-                 .select("_sm_row", F.transform("_sm_l", lambda e: e["_sm_w"]).alias(out_col)))
-    return (ided.join(regrouped, "_sm_row", "left")
-            .withColumn(out_col, F.coalesce(F.col(out_col), F.array().cast("array<string>")))
-            .drop("_sm_row"))
+    return df.withColumn(out_col, remove_stop_words(letters, effective_stop_words(words)))

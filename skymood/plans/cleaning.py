@@ -55,7 +55,7 @@ WHERE regexp_full_match(airline_sentiment, '(negative|neutral|positive)\n?')
 
 LABEL_NUMBERS_SQL = f"""
 SELECT tweet_id, sentiment,
-       TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]*)?{WS}*$', 1) AS INTEGER)
+       TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]+)?{WS}*$', 1) AS INTEGER)
          AS label
 FROM tweets
 """
@@ -122,7 +122,7 @@ WITH flagged AS (
            AS named,
          tweet_id IS NOT NULL AND airline_sentiment IS NOT NULL AND sentiment IS NOT NULL
            AND airline IS NOT NULL AND text IS NOT NULL AND tweet_created IS NOT NULL AS complete,
-         TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]*)?{WS}*$', 1)
+         TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]+)?{WS}*$', 1)
            AS INTEGER) AS label,
          ts
   FROM ({timed_sql("SELECT * FROM tweets")})

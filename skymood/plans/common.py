@@ -17,7 +17,7 @@ from skymood.operators.model import (
     class_bucket_counts,
     fit_counts,
 )
-from skymood.sources.storage import new_run_dir
+from skymood.sources.storage import new_run_dir, table_state
 from skymood.sources.tables import read_table, spread, table_path
 
 
@@ -56,16 +56,17 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, model_dir: str,
     return TrainedModel(model, model_path, stats_path)
 
 
-_TRAINED: dict[tuple[str, str], TrainedModel] = {}
+_TRAINED: dict[tuple, TrainedModel] = {}
 
 
 def trained(spark: SparkSession, dataset_dir: str, corpus: str = "train_tweets",
             fresh: bool = False) -> TrainedModel:
-    """The model trained on a dataset's corpus, trained at most once per application.
+    """The model trained on a dataset's corpus, trained once per application and state of its files.
 
     ``fresh`` always trains again (into a new folder) and keeps the result.
     """
-    key = (spark.sparkContext.applicationId, table_path(dataset_dir, corpus))
+    path = table_path(dataset_dir, corpus)
+    key = (spark.sparkContext.applicationId, path, table_state(spark, path))
     if fresh or key not in _TRAINED:
         model_dir = new_run_dir(spark, f"model-{corpus}")
         _TRAINED[key] = train_and_save(spark, read_table(spark, dataset_dir, corpus), model_dir)

@@ -203,7 +203,7 @@ def run_validation(model_: SentimentModel, holdout: DataFrame, audit_dir: str) -
     rows = spark.read.parquet(written)
     files.append_audit_tsv(rows, audit_dir)
     percent = R.percent_agreement(rows).first()
-    log.info("holdout accuracy %s%% (%s of %s)", percent["percent"], percent["matches"],
+    log.info("holdout accuracy %.2f%% (%s of %s)", percent["percent"], percent["matches"],
              percent["rows"])
     return rows
 

@@ -58,7 +58,7 @@ TOKENS = (
     f"lambda w: regexp_full_match(w, '[a-z]+') AND NOT list_contains({_STOP_LIST}, w))")
 
 LABEL_NUMBER = (
-    f"TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]*)?{WS}*$', 1) "
+    f"TRY_CAST(regexp_extract(sentiment, '^{WS}*([+-]?[0-9]+)(\\.[0-9]+)?{WS}*$', 1) "
     "AS INTEGER)")
 
 

@@ -13,14 +13,25 @@ from skymood.operators.model import SentimentModel
 from skymood.plans.common import trained, tweets
 from skymood.sources import files
 from skymood.sources.schemas import SCORED_TWEETS
-from skymood.sources.storage import new_run_dir
-from skymood.sources.tables import spread
+from skymood.sources.storage import is_folder, new_run_dir
+from skymood.sources.tables import spread, table_path
 from skymood.streaming import jobs as S
 
 
-def _cores(spark: SparkSession) -> int:
-    # The dataset tables are single large files: spread each batch over the cluster.
-    return spark.sparkContext.defaultParallelism
+# Part files that a stream takes in one batch, so that a long backlog comes in bounded steps.
+FILES_PER_BATCH = 1000
+
+
+def _source(spark: SparkSession, dataset_dir: str, table: str) -> dict:
+    """Where a stream finds a table: a folder of part files, or one file beside others.
+
+    One file may be a single row group, so its rows are dealt over the cores.
+    """
+    path = table_path(dataset_dir, table)
+    if is_folder(spark, path):
+        return {"source": path, "files_per_batch": FILES_PER_BATCH}
+    return {"source": dataset_dir, "pattern": f"{table}.parquet",
+            "parallelism": spark.sparkContext.defaultParallelism}
 
 
 def _loaded_model(spark: SparkSession, dataset_dir: str) -> SentimentModel:
@@ -36,8 +47,8 @@ def streaming_hourly_summary(spark: SparkSession, dataset_dir: str) -> DataFrame
     """Stream the tweet table into the date-and-hour summary and read it back."""
     run = new_run_dir(spark, "stream-summary")
     query = S.hourly_summary(spark, _loaded_model(spark, dataset_dir),
-                             dataset_dir, f"{run}/summary", f"{run}/checkpoint",
-                             pattern="tweets.parquet", parallelism=_cores(spark))
+                             summary_path=f"{run}/summary", checkpoint_dir=f"{run}/checkpoint",
+                             **_source(spark, dataset_dir, "tweets"))
     query.awaitTermination()
     return _summary(spark, f"{run}/summary")
 
@@ -46,8 +57,8 @@ def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Stream the tweet table into the scored table and read it back."""
     run = new_run_dir(spark, "stream-scored")
     query = S.scored_table(spark, _loaded_model(spark, dataset_dir),
-                           dataset_dir, f"{run}/table", f"{run}/checkpoint",
-                           pattern="tweets.parquet", parallelism=_cores(spark))
+                           table_dir=f"{run}/table", checkpoint_dir=f"{run}/checkpoint",
+                           **_source(spark, dataset_dir, "tweets"))
     query.awaitTermination()
     return spark.read.schema(SCORED_TWEETS).parquet(f"{run}/table")
 
@@ -57,6 +68,6 @@ def streaming_submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-submissions")
     query = S.submissions(spark, _loaded_model(spark, dataset_dir),
                           spread(tweets(spark, dataset_dir)),
-                          dataset_dir, run, pattern="submissions.parquet")
+                          work_dir=run, **(_source(spark, dataset_dir, "submissions") | {"parallelism": None}))
     query.awaitTermination()
     return _summary(spark, f"{run}/summary")

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from skymood.operators import records as rec
 from skymood.operators import reports as R
-from skymood.functions.labels import polarity_to_score
 from skymood.functions.text import commas_to_full_stops
-from skymood.operators.model import SentimentModel, predict_tokens, score
-from skymood.operators.tokens import bounded_stop_words, tokens_with_stop_words
+from skymood.operators.model import SentimentModel, score
+from skymood.operators.tokens import effective_stop_words
 from skymood.plans.common import model, tweets
 from skymood.sources import files
 from skymood.sources.files import load_stop_words
 from skymood.sources.schemas import TWEET_COLUMNS
-from skymood.sources.storage import exclusive, new_run_dir, path_exists
+from skymood.sources.storage import exclusive, is_complete, new_run_dir
 from skymood.sources.tables import read_table, spread, table_path
 from skymood.plans import statements as MS
 from skymood.plans.statements import timed_sql
@@ -93,14 +92,8 @@ def score_with_stop_word_file(model_: SentimentModel, submissions: DataFrame,
     """
     distinct = rec.distinct_submissions(submissions)
     replaced = distinct.select("seq", commas_to_full_stops("text").alias("text"))
-    listed = bounded_stop_words(stop_words)
-    if listed is not None:
-        scored = score(model_, replaced, stop_words=listed)
-        return scored.select("seq", "text", "sentimentComputed")
-    tokenised = tokens_with_stop_words(replaced, "text", stop_words, out_col="_sm_custom")
-    predicted = predict_tokens(model_, tokenised, "_sm_custom")
-    return predicted.select("seq", "text",
-                            polarity_to_score("polarity").alias("sentimentComputed"))
+    scored = score(model_, replaced, stop_words=effective_stop_words(stop_words))
+    return scored.select("seq", "text", "sentimentComputed")
 
 
 def score_submissions_custom_stop_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
@@ -141,7 +134,7 @@ def refresh_summary(spark: SparkSession, model_: SentimentModel, tweet_rows: Dat
     if base_sums_path is None:
         base = R.partials(R.with_report_time(R.scored_tweets(model_, tweet_rows)), keys)
     else:
-        if not path_exists(spark, base_sums_path):
+        if not is_complete(spark, base_sums_path):
             R.partials(R.with_report_time(R.scored_tweets(model_, tweet_rows)), keys) \
                 .write.parquet(base_sums_path)
         base = spark.read.parquet(base_sums_path)

@@ -106,7 +106,7 @@ def token_class_weights(spark: SparkSession, dataset_dir: str) -> DataFrame:
     expanded = per_bucket.select("bucket", F.explode(labels).alias("label"), "m").select(
         "label", "bucket", F.coalesce(F.col("m")[F.col("label")], F.lit(0)).cast("long")
         .alias("token_count"))
-    # At most MAX_CLASSES rows: safe to ship to every task.
+    # One row per class: safe to ship to every task.
     weighted = expanded.join(F.broadcast(totals), "label")
     return weighted.select(
         "label", "bucket", "token_count",

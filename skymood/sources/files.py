@@ -67,7 +67,7 @@ def write_summary_csv(summary: DataFrame, path: str,
     bounded by the number of hours covered, not by the tweet count. Rows
     are sorted by ``order`` (nulls first) inside that one partition.
     """
-    single = summary.coalesce(1)
+    single = summary.repartition(1)
     if order:
         single = single.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
     write_csv(single, path, mode="overwrite")

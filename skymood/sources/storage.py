@@ -10,6 +10,7 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
+import zlib
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -56,32 +57,58 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder, such as a table of several part files."""
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder was written to its end."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def table_state(spark: SparkSession, path: str) -> tuple:
+    """The files below a path with their sizes and times; it changes when the table does."""
+    p, fs = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(found))
+
+
 # A writer lock older than this is taken to belong to a job that died.
 STALE_LOCK_SECONDS = 6 * 3600
 
 
 @contextlib.contextmanager
 def exclusive(spark: SparkSession, target: str,
-              stale_after: float = STALE_LOCK_SECONDS) -> Iterator[None]:
+              stale_after: float = STALE_LOCK_SECONDS, owner: str | None = None) -> Iterator[None]:
     """Hold the writer lock of ``target`` (a table or summary folder).
 
     Each writer creates its own marker file ``<target>.lock-<id>`` and then
     lists the live markers: the earliest (by time, then id) holds the lock,
     and any other writer withdraws its marker and fails fast instead of
     interleaving. Markers older than ``stale_after`` seconds were left by a
-    job that died; they are ignored, never deleted. Only this writer's own
-    marker is removed on exit.
+    job that died; they are ignored, never deleted. So are markers of the same
+    ``owner``, a name for a job of which one run is active at a time: after a
+    crash its next run goes on at once. Only this writer's own marker is
+    removed on exit.
     """
     jvm = spark.sparkContext._jvm
     base = target.rstrip("/")
-    mine, fs = _fs(spark, f"{base}.lock-{uuid.uuid4().hex}")
+    name = f"{zlib.crc32(owner.encode()):08x}-" if owner else ""
+    mine, fs = _fs(spark, f"{base}.lock-{name}{uuid.uuid4().hex}")
     fs.create(mine, False).close()
     try:
         now_ms = fs.getFileStatus(mine).getModificationTime()
         statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}.lock-*")) or []
         live = sorted(
             (st.getModificationTime(), st.getPath().getName()) for st in statuses
-            if now_ms - st.getModificationTime() <= stale_after * 1000.0)
+            if now_ms - st.getModificationTime() <= stale_after * 1000.0
+            and (st.getPath().getName() == mine.getName()
+                 or not (name and f".lock-{name}" in st.getPath().getName())))
         if live and live[0][1] != mine.getName():
             raise RuntimeError(f"another writer holds {target}")
         yield

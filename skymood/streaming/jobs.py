@@ -35,7 +35,7 @@ from skymood.operators import reports as R
 from skymood.operators.model import SentimentModel
 from skymood.sources import files
 from skymood.sources.schemas import SUBMISSIONS, TWEETS
-from skymood.sources.storage import exclusive, path_exists
+from skymood.sources.storage import exclusive, is_complete
 
 KEYS = ["date", "hour"]
 
@@ -99,7 +99,7 @@ def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summ
     state = R.partials(R.with_report_time(R.scored_tweets(model, stream)), KEYS)
 
     def rewrite(sums: DataFrame, batch_id: int) -> None:
-        with exclusive(spark, summary_path):
+        with exclusive(spark, summary_path, owner=checkpoint_dir):
             files.write_summary_csv(R.finish_summary(sums, KEYS, sort=False), summary_path)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(rewrite)
@@ -120,12 +120,21 @@ def scored_table(spark: SparkSession, model: SentimentModel, source: str, table_
 def _base_partials(spark: SparkSession, model: SentimentModel, tweets: DataFrame,
                    path: str) -> DataFrame:
     """Per-hour sums of the tweet table, computed once and kept beside the stream."""
-    if not path_exists(spark, path):
+    if not is_complete(spark, path):
         R.partials(R.with_report_time(R.scored_tweets(model, tweets)), KEYS) \
             .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
+def _saved_anchor(spark: SparkSession, tweets: DataFrame, path: str,
+                  anchor: dt.datetime | None) -> dt.datetime | None:
+    """The time from which records are timed, fixed when the stream first starts."""
+    if not is_complete(spark, path):
+        first = anchor or rec.anchor_time(tweets)
+        spark.createDataFrame([(first,)], "anchor timestamp_ntz").write.mode("overwrite").parquet(path)
+    return spark.read.schema("anchor timestamp_ntz").parquet(path).first()["anchor"]
+
+
 def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, source: str,
                 work_dir: str, files_per_batch: int | None = None,
                 until_caught_up: bool = True, pattern: str | None = None,
@@ -147,26 +156,27 @@ def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, s
     records_dir = f"{work_dir}/records"
     totals_dir = f"{work_dir}/totals"
     summary_path = f"{work_dir}/summary"
-    if anchor is None:
-        anchor = rec.anchor_time(tweets)
+    anchor = _saved_anchor(spark, tweets, f"{totals_dir}/anchor", anchor)
     base = f"{totals_dir}/base"
     _base_partials(spark, model, tweets, base)
     stream = _source(spark, source, SUBMISSIONS, files_per_batch, pattern, parallelism)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         records = rec.submission_records(model, batch, anchor)
-        with exclusive(spark, records_dir):
+        with exclusive(spark, records_dir, owner=work_dir):
             blocks = rec.append_records(spark, records, records_dir, batch_id=batch_id)
         written = rec.records_of_batch(spark, records_dir, blocks, batch_id)
         added = R.partials(R.with_report_time(R.scored_tweets(
             model, written.select(*TWEETS.fieldNames()))), KEYS)
-        earlier = f"{totals_dir}/batch={batch_id - 1}"
-        previous = spark.read.parquet(earlier if path_exists(spark, earlier) else base)
+        earlier = f"{totals_dir}/batch={batch_id - 1}" if batch_id else base
+        if not is_complete(spark, earlier):
+            raise RuntimeError(f"the totals before batch {batch_id} are missing: {earlier}")
+        previous = spark.read.parquet(earlier)
         columns = [*KEYS, *R.PARTIAL_SUMS]
         running = f"{totals_dir}/batch={batch_id}"
         R.combine_partials(previous.select(*columns).unionByName(added.select(*columns)), KEYS) \
             .write.mode("overwrite").parquet(running)
-        with exclusive(spark, summary_path):
+        with exclusive(spark, summary_path, owner=work_dir):
             files.write_summary_csv(
                 R.finish_summary(spark.read.parquet(running), KEYS, sort=False), summary_path)
 

@@ -92,7 +92,7 @@ def bucket(word: str, width: int = 1 << 20) -> int:
 def label_number(text):
     if text is None:
         return None
-    m = re.fullmatch(f"{WS}*([+-]?[0-9]+)(?:\\.[0-9]*)?{WS}*", text)
+    m = re.fullmatch(f"{WS}*([+-]?[0-9]+)(?:\\.[0-9]+)?{WS}*", text)
     if not m:
         return None
     v = int(m.group(1))

@@ -123,12 +123,11 @@ def test_stop_word_text_file_keeps_lines_as_read(spark, tmp_path):
         "it\r", "to "}
 
 
-def test_join_path_for_large_stop_word_lists(spark, monkeypatch):
+def test_stop_word_list_with_words_that_match_no_token(spark):
     from skymood.operators import tokens as tok
     df = spark.createDataFrame([(1, "late late flight crew"), (2, "the crew"), (3, "")],
                                "id long, text string")
-    words = spark.createDataFrame([("late",), ("the",), ("zzz",)], "word string")
-    monkeypatch.setattr(tok, "MAX_LITERAL_STOP_WORDS", 1)
+    words = spark.createDataFrame([("late",), ("the",), ("The",), ("it\r",), (None,)], "word string")
     got = {r["id"]: r["tokens"] for r in tok.tokens_with_stop_words(df, "text", words).collect()}
     assert got == {1: ["flight", "crew"], 2: ["crew"], 3: []}
 
