@@ -182,3 +182,24 @@ def model_roundtrip(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return counts.select(
         "rows", "differing", F.lit(len(labels)).alias("classes"),
         F.array(*[F.lit(v) for v in labels]).alias("labels"))
+
+
+def saved_model_statistics(spark: SparkSession, model_dir: str) -> DataFrame:
+    """What a folder written by ``train_and_save`` says of its model, one row per class.
+
+    Nothing is trained and no corpus is read; a missing or incomplete folder
+    is an error.
+    """
+    saved = SentimentModel.load(f"{model_dir}/pipeline")
+    statistics = spark.read.parquet(f"{model_dir}/statistics")
+    counted = F.col("bucket") == M.EXAMPLE_MARKER
+    return statistics.groupBy(F.col("label").cast("int").alias("label")).agg(
+        F.sum(F.when(counted, F.col("n")).otherwise(0)).alias("examples"),
+        F.sum(F.when(~counted, F.col("n")).otherwise(0)).alias("tokens"),
+        F.lit(saved.width).alias("bucket_width"),
+        F.lit(sorted(set(saved.stop_words))).alias("stop_words"))
+
+
+def model_statistics_readback(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Train and save the dataset's model, then audit it from the saved folder alone."""
+    return saved_model_statistics(spark, trained(spark, dataset_dir).model_path.rpartition("/")[0])

@@ -38,6 +38,13 @@ def test_a_grown_corpus_trains_a_new_model(spark, small, tmp_path):
     assert after == {k: 2 * n for k, n in before.items()}
 
 
+def test_statistics_of_a_saved_model(spark, small):
+    rows = training.model_statistics_readback(spark, small).collect()
+    expected = {r["label"]: r["examples"] for r in training.class_priors(spark, small).collect()}
+    assert {r["label"]: r["examples"] for r in rows} == expected
+    assert all(r["bucket_width"] == 1 << 20 and len(r["stop_words"]) == 153 and r["tokens"] > 0 for r in rows)
+
+
 def test_more_than_64_labels(spark):
     rows = [(str(i), f"word{'abcdefghij'[i % 10]} " + "xyz"[i % 3] * (2 + i // 10)) for i in range(70)]
     rows = [(label, text.replace("word", "w")) for label, text in rows]
