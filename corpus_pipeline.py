@@ -29,9 +29,17 @@ def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that of the least id, of each group of near duplicates."""
-    kept = minhash.near_duplicates(docs, 80).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """Keep one document, that of the least id, of each group of near duplicates.
+
+    Rows that repeat an id and its text count as copies too. Documents without
+    an id take part like any other, and give way to those with one.
+    """
+    unnamed = F.lit(2**62) + F.pmod(F.xxhash64("text"), F.lit(2**62))
+    named = docs.withColumn("_near_id", F.coalesce("doc_id", unnamed))
+    groups = minhash.near_duplicates(named.select(F.col("_near_id").alias("doc_id"), "text"), 80)
+    kept = groups.filter("kept").select(F.col("doc_id").alias("_near_id")).distinct()
+    return (named.join(kept, "_near_id", "left_semi").dropDuplicates(["_near_id", "text"])
+            .select(*docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

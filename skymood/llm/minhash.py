@@ -230,7 +230,7 @@ def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     one row per document. Equal sets are always linked; they are compared
     once. Texts that are null or without words have no shingles and link with
     nothing. ``doc_id`` should be unique; rows that repeat one get the same
-    answer. A pair at the threshold of 80 becomes a candidate with a chance
+    answer, and rows without one a null for ``kept``. A pair at the threshold of 80 becomes a candidate with a chance
     above 0.998, at 85 above 0.9999; no group, bucket or partner is capped.
     """
     signed = written(signatures(documents), "signatures")

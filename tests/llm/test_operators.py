@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from skymood.llm import (digest, language, licences, minhash, mixing, neighbours, pieces, shard_tree,
                          token_shards, toxicity, vectors)
 
@@ -63,6 +64,16 @@ def test_near_duplicate_documents(spark, docs):
     assert minhash.near_duplicates(_empty(spark)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(1, _text(1)), (1, _text(1)), (2, _text(1) + " end"), (3, _text(3)), (None, _text(3)),
+            (None, _text(4)), (None, _text(4)), (5, None), (6, "")]
+    table = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], DOCS)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert Counter((r["doc_id"], r["text"]) for r in kept.collect()) == Counter(
+        [(1, _text(1)), (3, _text(3)), (None, _text(4)), (5, None), (6, "")])
+
+
 def test_packed_estimate_is_close_to_the_similarity():
     text = _text(3, 2000).split()
     pair = [" ".join(text), " ".join(text[:1800] + _text(4, 200).split())]
