@@ -253,13 +253,16 @@ def train(corpus: DataFrame, stop_words: Iterable[str] = BUILTIN_STOP_WORDS,
 
 
 def predict(model: SentimentModel, df: DataFrame, text_col: str = "text",
-            scores: bool = False, stop_words: Sequence[str] | None = None) -> DataFrame:
+            scores: bool = False, stop_words: Sequence[str] | None = None,
+            margin: bool = False) -> DataFrame:
     """Add ``polarity`` (the predicted class label) and, if asked, the class scores.
 
     With ``scores`` the columns ``low_score`` and ``high_score`` hold the
     log-scores of the lowest and highest class labels. A null text is scored
     like an empty one; callers filter or reject nulls first. ``stop_words``
-    replaces the model's own list for tokenising the text being scored.
+    replaces the model's own list for tokenising the text being scored. With
+    ``margin`` that column holds by how much the best class beats the next,
+    to six places (null for a model of one class).
     """
     if stop_words is not None:
         model = model.with_stop_words(stop_words)
@@ -269,6 +272,9 @@ def predict(model: SentimentModel, df: DataFrame, text_col: str = "text",
         raw = vector_to_array(F.col(RAW))
         out = out.withColumn("low_score", raw[0]).withColumn(
             "high_score", raw[len(model.labels) - 1])
+    if margin:
+        ranked = F.sort_array(vector_to_array(F.col(RAW)), asc=False)
+        out = out.withColumn("margin", F.round(F.get(ranked, F.lit(0)) - F.get(ranked, F.lit(1)), 6))
     return out.drop(*INTERNAL)
 
 

@@ -8,10 +8,13 @@ jobs that score with it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skymood.functions.stopwords import BUILTIN_STOP_WORDS
 from skymood.operators.model import (
     SentimentModel,
     class_bucket_counts,
@@ -40,7 +43,8 @@ class TrainedModel:
 
 
 def train_and_save(spark: SparkSession, corpus: DataFrame, model_dir: str,
-                   overwrite: bool = False) -> TrainedModel:
+                   overwrite: bool = False,
+                   stop_words: Iterable[str] = BUILTIN_STOP_WORDS) -> TrainedModel:
     """Train on a corpus and save the model and its statistics under ``model_dir``.
 
     The statistics are written once by the cluster and read back, so the
@@ -49,13 +53,31 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, model_dir: str,
     """
     stats_path = f"{model_dir}/statistics"
     model_path = f"{model_dir}/pipeline"
-    counts = class_bucket_counts(spread(corpus))
+    counts = class_bucket_counts(spread(corpus), stop_words)
     counts.write.mode("overwrite" if overwrite else "errorifexists").parquet(stats_path)
-    model = fit_counts(spark.read.parquet(stats_path))
+    model = fit_counts(spark.read.parquet(stats_path), stop_words)
     model.save(model_path, overwrite=overwrite)
     return TrainedModel(model, model_path, stats_path)
 
 
+def extend_and_save(spark: SparkSession, saved_dir: str, examples: DataFrame,
+                    model_dir: str) -> TrainedModel:
+    """Add labelled examples to the model saved in ``saved_dir``, as a new model in ``model_dir``.
+
+    Only the saved statistics and the new examples are read. Counts add up, so
+    the result equals a model trained on both corpora; the saved one is left as
+    it was.
+    """
+    saved = SentimentModel.load(f"{saved_dir}/pipeline")
+    stats_path, model_path = f"{model_dir}/statistics", f"{model_dir}/pipeline"
+    added = class_bucket_counts(spread(examples), saved.stop_words, saved.width)
+    (spark.read.parquet(f"{saved_dir}/statistics").unionByName(added)
+     .groupBy("label", "bucket").agg(F.sum("n").alias("n")).write.parquet(stats_path))
+    model = fit_counts(spark.read.parquet(stats_path), saved.stop_words, saved.width)
+    model.save(model_path)
+    return TrainedModel(model, model_path, stats_path)
+
+
 _TRAINED: dict[tuple, TrainedModel] = {}
 
 

@@ -180,13 +180,17 @@ def hour_of_day_report_json(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return files.json_array(sentiment_by_hour_of_day(spark, dataset_dir), ["hour"])
 
 
-def validation_rows(model_: SentimentModel, holdout: DataFrame) -> DataFrame:
-    """Holdout rows as ``Actual, Predicted, Text`` scores (doubles) and newline-free text."""
+def validation_texts(holdout: DataFrame) -> DataFrame:
+    """Holdout rows as ``Actual`` (their label as a score) and newline-free ``Text``."""
     labelled = holdout.where(complete(holdout)).withColumn("_sm_label", label_number("sentiment"))
     kept = spread(labelled.where(F.col("_sm_label").isNotNull()))
-    texts = kept.select(polarity_to_score("_sm_label").cast("double").alias("Actual"),
-                        F.regexp_replace("text", "\n", "").alias("Text"))
-    scored = score(model_, texts, text_col="Text")
+    return kept.select(polarity_to_score("_sm_label").cast("double").alias("Actual"),
+                       F.regexp_replace("text", "\n", "").alias("Text"))
+
+
+def validation_rows(model_: SentimentModel, holdout: DataFrame) -> DataFrame:
+    """Holdout rows as ``Actual, Predicted, Text`` scores (doubles) and newline-free text."""
+    scored = score(model_, validation_texts(holdout), text_col="Text")
     return scored.select("Actual", F.col("sentimentComputed").cast("double").alias("Predicted"),
                          "Text")
 
@@ -287,6 +291,15 @@ def summary_json_readback(spark: SparkSession, dataset_dir: str) -> DataFrame:
                             ["date", "hour"])
 
 
+def saved_summary_json(spark: SparkSession, summary_path: str) -> DataFrame:
+    """A saved summary folder as one JSON array, as a page view needs it.
+
+    Nothing is computed again and no model is read. A missing folder is an
+    error; a summary without rows gives ``[]``.
+    """
+    return files.json_array(files.read_summary_csv(spark, summary_path), ["date", "hour"])
+
+
 def summary_csv_roundtrip(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Write the summary twice to one folder (the second replaces the first) and read it."""
     path = new_run_dir(spark, "summary")

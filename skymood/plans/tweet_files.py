@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def read_tweet_file_by_line(spark: SparkSession, path: str) -> DataFrame:
     return prepare.report_rows(rows)
 
 
+def import_tweet_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame:
+    """Load tweet CSV exports, given as path to escape character, into one table of complete rows.
+
+    All headers are checked first: if one export lacks a column, nothing is imported.
+    """
+    tables = [files.read_csv_by_name(spark, path, TWEETS, escape) for path, escape in exports.items()]
+    return prepare.drop_incomplete_rows(reduce(DataFrame.unionByName, tables))
+
+
 def score_tweet_file(model: SentimentModel, spark: SparkSession, in_path: str,
                      out_path: str) -> None:
     """Score a tweet CSV file into a new CSV folder.

@@ -59,6 +59,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
             .csv(path))
 
 
+def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
+                     escape: str = '"') -> DataFrame:
+    """Read a CSV made by another tool, taking the columns of ``schema`` by header name.
+
+    Their order in the file does not matter and further columns are left out. A
+    missing column is an error that names it. ``escape`` stands before a quote
+    inside a quoted value. Values that do not fit their type become null.
+    """
+    rows = (spark.read.options(quote='"', escape=escape, header="true", multiLine="true",
+                               nullValue=_NULL_ON_READ).csv(path))
+    missing = [c for c in schema.fieldNames() if c not in rows.columns]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
+
+
 def write_summary_csv(summary: DataFrame, path: str,
                       order: Sequence[str] = ("date", "hour")) -> None:
     """Replace the summary folder with exactly one CSV file with a header.
