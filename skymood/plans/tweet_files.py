@@ -22,11 +22,10 @@ def read_tweet_file(spark: SparkSession, path: str) -> DataFrame:
 def read_tweet_file_by_line(spark: SparkSession, path: str) -> DataFrame:
     """Read a tweet CSV one physical line per record, as the batch report does.
 
-    A tweet with a line break in any value splits into fragments; those fail
-    the label filter or have nulls, so the tweet is lost whole.
+    A tweet with a line break in any value splits into fragments, which are no
+    whole records, so the tweet is lost whole.
     """
-    rows = files.read_csv(spark, path, TWEETS, multiline=False)
-    return prepare.report_rows(rows)
+    return prepare.report_rows(files.read_csv_lines(spark, path, TWEETS))
 
 
 def import_tweet_exports(spark: SparkSession, exports: dict[str, str]) -> DataFrame:

@@ -59,6 +59,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
             .csv(path))
 
 
+def read_csv_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV one physical line per record, leaving out lines that are no whole record.
+
+    Pieces of a record with a line break have an odd number of quotes, or too
+    few or too many fields. Header lines do not fit a schema that begins with a
+    number, and go too.
+    """
+    whole = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    fields = [f"{f.name} {f.dataType.simpleString()}" for f in schema]
+    record = F.from_csv("value", ", ".join([*fields, "_sm_broken string"]), {
+        **_DIALECT, "mode": "PERMISSIVE", "nullValue": _NULL_ON_READ,
+        "columnNameOfCorruptRecord": "_sm_broken"})
+    return (spark.read.text(path).where(whole % 2 == 0).select(record.alias("record"))
+            .where("record._sm_broken is null")
+            .select(*[F.col(f"record.{name}") for name in schema.fieldNames()]))
+
+
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
                      escape: str = '"') -> DataFrame:
     """Read a CSV made by another tool, taking the columns of ``schema`` by header name.

@@ -51,6 +51,17 @@ def test_line_per_record_loses_tweets_with_breaks(spark, awkward, tmp_path):
     assert sorted(got, key=_key) == sorted(expected, key=_key)
 
 
+def test_fragments_of_broken_tweets_are_no_records(spark, tmp_path):
+    # Made-up lines: a tweet with a break in its time, one piece with too many fields, and a whole tweet.
+    (tmp_path / "t.csv").write_text(
+        "tweet_id,airline_sentiment,sentiment,airline,text,tweet_created\n"
+        '1,negative,-1,Air,late,"3/1/26\n0:10"\n'
+        "2,negative,-1,Air,late,3/1/26 0:11,more\n"
+        '3,positive,1,Air,"on, ""time""",3/1/26 0:12\n4,positive,1,Air,"",3/1/26 0:13\n')
+    got = rows_of(tweet_files.read_tweet_file_by_line(spark, str(tmp_path / "t.csv")))
+    assert [(r["tweet_id"], r["text"]) for r in got] == [(3, 'on, "time"'), (4, "")]
+
+
 def test_tweet_table_csv_round_trips(spark, odd, tmp_path):
     tweets = spark.read.parquet(f"{odd}/tweets.parquet")
     path = str(tmp_path / "tweets")
