@@ -14,7 +14,7 @@ from skymood.plans.common import trained, tweets
 from skymood.sources import files
 from skymood.sources.schemas import SCORED_TWEETS
 from skymood.sources.storage import is_folder, new_run_dir
-from skymood.sources.tables import spread, table_path
+from skymood.sources.tables import read_table, spread, table_path
 from skymood.streaming import jobs as S
 
 
@@ -53,6 +53,16 @@ def streaming_hourly_summary(spark: SparkSession, dataset_dir: str) -> DataFrame
     return _summary(spark, f"{run}/summary")
 
 
+def streaming_hourly_summary_progress(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """Every summary published while deliveries of tweets arrive: step 0 for the tweet table, then one each."""
+    run = new_run_dir(spark, "stream-progress")
+    source = _source(spark, dataset_dir, "tweets")
+    source.pop("files_per_batch", None)
+    S.log_deliveries(spark, _loaded_model(spark, dataset_dir), work_dir=run,
+                     arrivals=read_table(spark, dataset_dir, "tweet_arrivals"), **source)
+    return S.logged_summaries(spark, run)
+
+
 def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
     """Stream the tweet table into the scored table and read it back."""
     run = new_run_dir(spark, "stream-scored")

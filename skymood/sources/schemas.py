@@ -27,6 +27,10 @@ TWEETS = _schema(
 
 TWEET_COLUMNS = TWEETS.fieldNames()
 
+# Further tweets in order of arrival, with the delivery that brought each.
+TWEET_ARRIVALS = StructType([
+    StructField("ingest_seq", LongType()), StructField("batch_no", LongType()), *TWEETS.fields])
+
 # Training corpus: polarity 0 or 4 in text.
 TRAIN_TWEETS = _schema(
     ("example_id", LongType()),
@@ -110,6 +114,7 @@ SUBMISSION_RECORDS = _schema(
 
 TABLE_SCHEMAS = {
     "tweets": TWEETS,
+    "tweet_arrivals": TWEET_ARRIVALS,
     "train_tweets": TRAIN_TWEETS,
     "holdout_tweets": HOLDOUT_TWEETS,
     "submissions": SUBMISSIONS,

@@ -57,6 +57,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, where they are missing."""
+    p, fs = _fs(spark, path)
+    fs.mkdirs(p)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether a path is a folder, such as a table of several part files."""
     p, fs = _fs(spark, path)

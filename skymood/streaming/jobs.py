@@ -1,6 +1,6 @@
 """Structured Streaming jobs: the summary, the scored table and submissions kept current.
 
-All three read files as they arrive in a folder, checkpoint their progress
+All read files as they arrive in a folder, checkpoint their progress
 and state, and can be stopped and restarted at any point without losing or
 double counting a row. The model is loaded once, before the query starts,
 and its scoring stages become part of the streaming plan.
@@ -8,6 +8,8 @@ and its scoring stages become part of the streaming plan.
 * The hourly summary keeps integer sums per (date, hour) as streaming state
   (complete mode: one row per hour, no watermark, so a row is never dropped
   however late it is) and rewrites the summary file after every batch.
+* The summary log takes one delivery of tweets per batch and keeps the
+  per-hour totals after each, so every summary once published can be checked.
 * The scored table is a file sink, whose commit log makes every batch
   appear exactly once.
 * Submissions keep no streaming state: each batch deduplicates its own rows
@@ -28,6 +30,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skymood.operators import records as rec
@@ -35,7 +38,7 @@ from skymood.operators import reports as R
 from skymood.operators.model import SentimentModel
 from skymood.sources import files
 from skymood.sources.schemas import SUBMISSIONS, TWEETS
-from skymood.sources.storage import exclusive, is_complete
+from skymood.sources.storage import exclusive, is_complete, make_folder
 
 KEYS = ["date", "hour"]
 
@@ -107,6 +110,55 @@ def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summ
         return _start(writer, checkpoint_dir, until_caught_up).start()
 
 
+def log_deliveries(spark: SparkSession, model: SentimentModel, source: str, arrivals: DataFrame,
+                   work_dir: str, pattern: str | None = None, parallelism: int | None = None) -> None:
+    """Stream the tweets in ``source``, then ``arrivals`` by ``batch_no``, logging the totals after each.
+
+    One streaming query reads ``source`` and the folder ``delivered``. Its first
+    batch takes all of ``source``, which is step 0; then each delivery is
+    written to ``delivered`` as a whole and taken as the next batch. The log,
+    ``steps/step=N``, holds running sums with one row per hour. Call this again
+    with the same ``work_dir`` after a stop: logged steps are left alone, a half
+    written delivery is written anew, and one that the query may have seen is not.
+    """
+    delivered, steps = f"{work_dir}/delivered", f"{work_dir}/steps"
+    make_folder(spark, delivered)
+
+    def log(batch: DataFrame, step: int) -> None:
+        sums = R.partials(R.with_report_time(R.scored_tweets(model, batch)), KEYS)
+        if step:
+            earlier = f"{steps}/step={step - 1}"
+            if not is_complete(spark, earlier):
+                raise RuntimeError(f"the totals before step {step} are missing: {earlier}")
+            sums = R.combine_partials(spark.read.parquet(earlier).unionByName(sums), KEYS)
+        sums.repartition(1).write.mode("overwrite").parquet(f"{steps}/step={step}")
+
+    def catch_up() -> None:
+        tweets = _source(spark, source, TWEETS, None, pattern, parallelism)
+        later = spark.readStream.schema(TWEETS).option("recursiveFileLookup", "true").parquet(delivered)
+        writer = tweets.unionByName(later).writeStream.foreachBatch(log)
+        with _shuffle_partitions(spark, spark.sparkContext.defaultParallelism):
+            _start(writer, f"{work_dir}/checkpoint", True).start().awaitTermination()
+
+    if not is_complete(spark, f"{steps}/step=0"):
+        catch_up()
+    numbers = sorted(r[0] for r in arrivals.select("batch_no").distinct().collect())
+    for step, number in enumerate(numbers, 1):
+        if is_complete(spark, f"{steps}/step={step}"):
+            continue
+        delivery = f"{delivered}/delivery-{number}"
+        if not is_complete(spark, delivery):
+            (arrivals.where(F.col("batch_no") == number).select(*TWEETS.fieldNames())
+             .write.mode("overwrite").parquet(delivery))
+        catch_up()
+
+
+def logged_summaries(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The date-and-hour summary after every logged step."""
+    sums = spark.read.parquet(f"{work_dir}/steps")
+    return R.finish_summary(sums, ["step", *KEYS])
+
+
 def scored_table(spark: SparkSession, model: SentimentModel, source: str, table_dir: str,
                  checkpoint_dir: str, files_per_batch: int | None = None,
                  until_caught_up: bool = True, pattern: str | None = None,

@@ -5,6 +5,7 @@ import pytest
 from tests.support import rows_of
 from pyspark.sql import functions as F
 
+from skymood.operators import reports as R
 from skymood.operators.model import SentimentModel
 from skymood.plans import reporting, submissions
 from skymood.plans.common import trained
@@ -85,3 +86,31 @@ def test_submissions_stream_equals_batch(spark, request, table, tmp_path):
     expected = submissions.submission_records(spark, small)
     assert records.count() == expected.count() == subs.select("seq").distinct().count()
     assert records.exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize("table", ["small", "odd"])
+def test_every_delivery_logs_one_summary(spark, request, table, tmp_path):
+    folder = request.getfixturevalue(table)
+    model = SentimentModel.load(trained(spark, folder).model_path)
+    tweets = spark.read.parquet(f"{folder}/tweets.parquet")
+    arrivals = spark.read.parquet(f"{folder}/tweet_arrivals.parquet")
+    numbers = sorted(r[0] for r in arrivals.select("batch_no").distinct().collect())[:4]
+    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    _stage(_split(tweets, str(tmp_path / "split"), 2, "tweet_id"), source, [0, 1])
+
+    def run(upto):
+        S.log_deliveries(spark, model, source, arrivals.where(F.col("batch_no") <= upto), work)
+
+    run(numbers[1])
+    # A stop while the next delivery is written leaves some of its rows without the mark of a whole table.
+    half = f"{work}/delivered/delivery-{numbers[2]}"
+    arrivals.where(F.col("batch_no") == numbers[2]).limit(3).select(*tweets.columns).write.parquet(half)
+    os.remove(f"{half}/_SUCCESS")
+    run(numbers[-1])
+    run(numbers[-1])
+    got = S.logged_summaries(spark, work)
+    assert got.select("step").distinct().count() == len(numbers) + 1
+    for step, number in enumerate([-1, *numbers]):
+        so_far = tweets.unionByName(arrivals.where(F.col("batch_no") <= number).select(*tweets.columns))
+        expected = R.date_hour_summary(R.scored_tweets(model, so_far))
+        assert rows_of(got.where(F.col("step") == step).drop("step")) == rows_of(expected)
