@@ -9,10 +9,12 @@ from __future__ import annotations
 
 import contextlib
 import tempfile
+import threading
 import uuid
 import zlib
 from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -84,10 +86,32 @@ def table_state(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(found))
 
 
-# A writer lock older than this is taken to belong to a job that died.
+# A writer lock not renewed for this long is taken to belong to a job that died.
 STALE_LOCK_SECONDS = 6 * 3600
 
 
+@contextlib.contextmanager
+def _renewed(spark: SparkSession, path: str, every: float) -> Iterator[None]:
+    """Write the empty file ``path`` anew every so many seconds, and remove it at the end."""
+    renewal, fs = _fs(spark, path)
+    done = threading.Event()
+
+    def renew() -> None:
+        while not done.wait(every):
+            # One failed write is made good by the next.
+            with contextlib.suppress(Py4JJavaError):
+                fs.create(renewal, True).close()
+
+    thread = threading.Thread(target=renew, daemon=True)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+        fs.delete(renewal, False)
+
+
 @contextlib.contextmanager
 def exclusive(spark: SparkSession, target: str,
               stale_after: float = STALE_LOCK_SECONDS, owner: str | None = None) -> Iterator[None]:
@@ -96,27 +120,32 @@ def exclusive(spark: SparkSession, target: str,
     Each writer creates its own marker file ``<target>.lock-<id>`` and then
     lists the live markers: the earliest (by time, then id) holds the lock,
     and any other writer withdraws its marker and fails fast instead of
-    interleaving. Markers older than ``stale_after`` seconds were left by a
-    job that died; they are ignored, never deleted. So are markers of the same
-    ``owner``, a name for a job of which one run is active at a time: after a
-    crash its next run goes on at once. Only this writer's own marker is
-    removed on exit.
+    interleaving. While a writer works it renews its claim in a second file,
+    ``<target>.renewed-<id>``. Markers not renewed for ``stale_after`` seconds
+    were left by a job that died; they are ignored, never deleted. So are
+    markers of the same ``owner``, a name for a job of which one run is active
+    at a time: after a crash its next run goes on at once. Only this writer's
+    own two files are removed on exit.
     """
     jvm = spark.sparkContext._jvm
     base = target.rstrip("/")
     name = f"{zlib.crc32(owner.encode()):08x}-" if owner else ""
-    mine, fs = _fs(spark, f"{base}.lock-{name}{uuid.uuid4().hex}")
+    token = f"{name}{uuid.uuid4().hex}"
+    mine, fs = _fs(spark, f"{base}.lock-{token}")
     fs.create(mine, False).close()
     try:
         now_ms = fs.getFileStatus(mine).getModificationTime()
         statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}.lock-*")) or []
+        renewed = {st.getPath().getName().replace(".renewed-", ".lock-"): st.getModificationTime()
+                   for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}.renewed-*")) or []}
         live = sorted(
             (st.getModificationTime(), st.getPath().getName()) for st in statuses
-            if now_ms - st.getModificationTime() <= stale_after * 1000.0
+            if now_ms - renewed.get(st.getPath().getName(), st.getModificationTime()) <= stale_after * 1000.0
             and (st.getPath().getName() == mine.getName()
                  or not (name and f".lock-{name}" in st.getPath().getName())))
         if live and live[0][1] != mine.getName():
             raise RuntimeError(f"another writer holds {target}")
-        yield
+        with _renewed(spark, f"{base}.renewed-{token}", stale_after / 4):
+            yield
     finally:
         fs.delete(mine, False)

@@ -1,6 +1,7 @@
 """Tables stored as folders, changed corpora, and restarts after a crash."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,3 +77,14 @@ def test_a_job_takes_back_its_own_lock(spark, tmp_path):
 def test_a_point_needs_digits(spark):
     df = spark.createDataFrame([("1.",), ("1.0",), ("1",)], "s string")
     assert [r[0] for r in df.select(label_number(F.col("s"))).collect()] == [None, 1, 1]
+
+
+def test_a_working_writer_keeps_an_old_lock(spark, tmp_path):
+    target = str(tmp_path / "table")
+    with exclusive(spark, target, stale_after=2):
+        time.sleep(3.5)
+        with pytest.raises(RuntimeError), exclusive(spark, target, stale_after=2):
+            pass
+    with exclusive(spark, target, stale_after=2):
+        pass
+    assert [f for f in os.listdir(tmp_path) if not f.endswith(".crc")] == []
