@@ -51,10 +51,16 @@ class BinaryCode:
     mean: np.ndarray
     rotation: np.ndarray  # dimensions by bits
     key_bits: int
+    flip: float  # most chance that a bit tells two linked vectors apart
+    reach: float  # distance from the mean from which on this chance holds
 
     def bits(self, rows: np.ndarray) -> np.ndarray:
         return (rows - self.mean) @ self.rotation > 0
 
+    def central(self, rows: np.ndarray) -> np.ndarray:
+        """Which rows lie so near to the mean that their bits say too little."""
+        return np.linalg.norm(rows - self.mean, axis=1) < self.reach
+
     def keys(self, bits: np.ndarray) -> np.ndarray:
         """One 64-bit key per row and table, which also tells the table."""
         tables = bits.shape[1] // self.key_bits
@@ -64,19 +70,35 @@ class BinaryCode:
 
 
 def learn_code(sample: np.ndarray, rows: int, least_cosine: float, missed: float = 0.005,
-               rounds: int = 30, seed: int = 3) -> BinaryCode:
+               rounds: int = 30, seed: int = 3, most_tables: int = 100) -> BinaryCode:
     """Learn enough bits that a pair at ``least_cosine`` shares a table key but for a chance of ``missed``.
 
+    Bits depend on the angle between two vectors as seen from the mean, which
+    is wider than their own where all vectors share a direction. It is widest
+    for vectors near the mean; the few that are nearer than nearly all of the
+    sample are ``central`` and need a comparison without keys.
+
     Keys have about log2 of the number of ``rows`` bits, so buckets stay
-    small at any size; more rows need more tables.
+    small at any size; more rows need more tables. Where that would take more
+    than ``most_tables``, keys are shorter and buckets larger.
     """
     rng = np.random.default_rng(seed)
     width = sample.shape[1]
-    key_bits = min(40, max(6, round(math.log2(max(rows, 2) / 8))))
-    same = (1 - math.acos(least_cosine) / math.pi) ** key_bits
-    tables = max(1, math.ceil(math.log(missed) / math.log1p(-same)))
     mean = sample.mean(0)
     centred = sample - mean
+    apart = math.sqrt(max(0.0, 2 - 2 * least_cosine))
+    reach = max(float(np.quantile(np.linalg.norm(centred, axis=1), 0.001)), 1.25 * apart)
+    # What lies within ``apart`` of a point at distance ``reach`` is seen at this angle from it, at most.
+    flip = math.asin(apart / reach) / math.pi if apart else 0.0
+
+    def tables_for(bits: int) -> int:
+        same = (1 - flip) ** bits
+        return max(1, math.ceil(math.log(missed) / math.log1p(-same))) if same < 1 else 1
+
+    key_bits = min(40, max(6, round(math.log2(max(rows, 2) / 8))))
+    while key_bits > 1 and tables_for(key_bits) > most_tables:
+        key_bits -= 1
+    tables = tables_for(key_bits)
     rotations = []
     for _ in range(-(-tables * key_bits // width)):
         turn, _ = np.linalg.qr(rng.normal(size=(width, width)))
@@ -85,11 +107,11 @@ def learn_code(sample: np.ndarray, rows: int, least_cosine: float, missed: float
             left, _, right = np.linalg.svd(centred.T @ np.sign(centred @ turn))
             turn = left @ right
         rotations.append(turn)
-    return BinaryCode(mean, np.hstack(rotations)[:, :tables * key_bits], key_bits)
+    return BinaryCode(mean, np.hstack(rotations)[:, :tables * key_bits], key_bits, flip, reach)
 
 
 def _encode(code: BinaryCode, width: int):
-    """Per usable vector: its id, a digest of its direction, its packed bits and table keys."""
+    """Per usable vector: its id, a digest of its direction, its packed bits, table keys and whether it is central."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good, rows = unit_rows(batch.column("embedding"), width)
@@ -101,7 +123,8 @@ def _encode(code: BinaryCode, width: int):
                 pa.array([blake2b((r + 0.0).tobytes(), digest_size=16).digest() for r in rows], pa.binary()),
                 pa.array([p.tobytes() for p in packed], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32()),
-                                         pa.array(keys.reshape(-1)))], ["vec_id", "digest", "code", "keys"])
+                                         pa.array(keys.reshape(-1))),
+                pa.array(code.central(rows))], ["vec_id", "digest", "code", "keys", "central"])
     return encode
 
 
@@ -174,14 +197,17 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, sample: int = 2
         return plain
     code = learn_code(learned, count, least_cosine)
     total = code.rotation.shape[1]
-    flip = math.acos(least_cosine) / math.pi
-    most_apart = math.ceil(total * flip + 5 * math.sqrt(total * flip * (1 - flip)))
+    most_apart = math.ceil(total * code.flip + 5 * math.sqrt(total * code.flip * (1 - code.flip)))
     coded = written(rows.mapInArrow(
-        _encode(code, width), "vec_id long, digest binary, code binary, keys array<long>"), "codes")
+        _encode(code, width), "vec_id long, digest binary, code binary, keys array<long>, central boolean"), "codes")
     distinct = written(coded.groupBy("digest").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
-        F.first("code").alias("code"), F.first("keys").alias("keys")), "distinct-codes")
-    tables = distinct.select("vec_id", "code", F.explode("keys").alias("key"))
+        F.first("code").alias("code"), F.first("keys").alias("keys"),
+        F.first("central").alias("central")), "distinct-codes")
+    # Central vectors also share one key, under which their codes are equal, so that all are compared.
+    same_code = F.lit(bytearray(-(-total // 8)))
+    tables = distinct.select("vec_id", "code", F.explode("keys").alias("key")).union(
+        distinct.filter("central").select("vec_id", same_code, F.lit(-1).cast("long")))
     clustered = components(block_pairs(tables, "key", "vec_id").mapInArrow(
         _code_links(most_apart), "a long, b long"))
     clusters = clustered.union(clustered.select("component", "component").distinct()).toDF("vec_id", "cluster")

@@ -101,6 +101,39 @@ def test_near_vectors(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def _around(rng, pairs, common, width=64):
+    """Unit vectors with a mean pairwise cosine of ``common``, followed by one at cosine 0.951 to each."""
+    own = rng.normal(size=(pairs, width))
+    own[:, 0] = 0
+    rows = own / np.linalg.norm(own, axis=1, keepdims=True) * np.sqrt(1 - common)
+    rows[:, 0] = np.sqrt(common)
+    aside = rng.normal(size=(pairs, width))
+    aside -= (aside * rows).sum(1, keepdims=True) * rows
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    return np.concatenate([rows, 0.951 * rows + np.sqrt(1 - 0.951**2) * aside])
+
+
+@pytest.mark.parametrize("common", [0.0, 0.6, 0.7])
+def test_keys_find_near_vectors_around_a_common_direction(common):
+    rng = np.random.default_rng(4)
+    rows = _around(rng, 2000, common)
+    code = vectors.learn_code(_around(rng, 5000, common), 1_000_000, 0.95)
+    bits = code.bits(rows)
+    keys, central = code.keys(bits), code.central(rows)
+    shared = (keys[:2000] == keys[2000:]).any(1)
+    close = (bits[:2000] != bits[2000:]).mean(1) <= code.flip + 5 * np.sqrt(
+        code.flip * (1 - code.flip) / bits.shape[1])
+    assert ((shared & close) | (central[:2000] & central[2000:])).mean() > 0.985
+
+
+def test_near_vectors_around_a_common_direction(spark):
+    rows = _around(np.random.default_rng(5), 1000, 0.7)
+    near = rows @ rows.T >= 0.95
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    links = {r["vec_id"]: r["n_links"] for r in vectors.near_vectors(table).collect()}
+    assert sum(links.values()) >= 0.99 * (near.sum() - len(rows))
+
+
 def test_shards_grow_only_into_the_new_one(spark):
     rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("ä").alias("text"))
     placed = shard_tree.place_documents(rows, 40).collect()
