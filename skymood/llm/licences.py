@@ -4,11 +4,15 @@ A text and a known licence match if their canonical forms are equal: lower
 case, without copyright lines and punctuation, equivalent spellings made one,
 white space squeezed. Only the digests are compared, in a hash join. Whole
 documents are looked up, and so are their paragraphs and lines, since pages
-often quote a licence among other text.
+often quote a licence among other text. A text of several paragraphs is quoted
+where all of them are found.
 """
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,20 +22,30 @@ EQUIVALENT = {
     "organisation": "organization", "favour": "favor", "copyright owner": "copyright holder",
     "per cent": "percent", "wilful": "willful", "fulfil ": "fulfill ", "http:": "https:",
 }
-COPYRIGHT_LINE = r"(?m)^[ \t]*(copyright\b|\(c\)|©|all rights reserved).*$"
+# A line of running text may begin with the word "copyright", too.
+COPYRIGHT_LINE = (r"(?m)^[ \t]*(copyright\b(?! (?:notice|holder|owner|licen[cs]e|law|and|or|on|in|to|interest|"
+                  r"statement|treaty|permission|disclaimer)s?\b)|\(c\)|©|all rights reserved).*$")
+# A title line such as "The MIT License (MIT)" above a text, in canonical form.
+TITLE_LINE = r"^\s*(?:[a-z0-9]+ +){0,6}license(?: +[a-z0-9]+){0,4} *\n(?=(?s:.{200}))"
+TEXTS = Path(__file__).with_name("licence_texts")
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including
 without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies
 of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
-conditions: The above copyright notice and this permission notice shall be included in all copies or
-substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS
+conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS
 OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE
 AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR
 OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION
 WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
 ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
@@ -39,6 +53,29 @@ PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION,
 WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """SPDX identifiers with entire licence texts, also without the advice on use that follows some."""
+    texts = [("MIT", MIT), ("ISC", ISC)]
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        texts += [(path.stem, t) for t in dict.fromkeys((text, terms + end, terms))]
+    regents = (TEXTS / "BSD-3-Clause.txt").read_text(encoding="utf-8")
+    for owner, liable, name in (
+            ("COPYRIGHT HOLDERS AND CONTRIBUTORS", "COPYRIGHT HOLDER OR CONTRIBUTORS", "copyright holder"),
+            ("COPYRIGHT HOLDERS AND CONTRIBUTORS", "COPYRIGHT OWNER OR CONTRIBUTORS", "copyright holder"),
+            ("COPYRIGHT HOLDERS AND CONTRIBUTORS", "COPYRIGHT HOLDERS OR CONTRIBUTORS", "copyright holder"),
+            ("REGENTS AND CONTRIBUTORS", "REGENTS OR CONTRIBUTORS", "University")):
+        three = (regents.replace("REGENTS AND CONTRIBUTORS", owner).replace("REGENTS OR CONTRIBUTORS", liable)
+                 .replace("name of the University", f"name of the {name}"))
+        if name != "University":
+            three = three.replace("names of its contributors\n", "names of its\ncontributors ")
+        two = re.sub(r"3\. Neither.*?permission\.\n", "", three, flags=re.S)
+        for licence, text in (("BSD-3-Clause", three), ("BSD-2-Clause", two)):
+            texts += [(licence, text), (licence, re.sub(r"\n(?=[123]\. )", "\n\n", text))]
+    return texts
+
+
 def known_texts() -> list[tuple[str, str]]:
     """SPDX identifiers with texts or notices by which works name their licence."""
     names = {
@@ -53,7 +90,7 @@ def known_texts() -> list[tuple[str, str]]:
     for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
         for version in ("2.0", "2.5", "3.0", "4.0"):
             names[f"CC-{terms}-{version}"] = f"CC {terms} {version}"
-    texts = [("MIT", MIT), ("ISC", ISC)]
+    texts = full_texts()
     for licence, name in names.items():
         for article in ("", "the "):
             texts.append((licence, article + name))
@@ -77,11 +114,28 @@ def _digest(plain: Column) -> Column:
     return F.md5(F.trim(F.regexp_replace(plain, r"\s+", " ")))
 
 
+def _untitled(plain: Column) -> Column:
+    return F.regexp_replace(plain, TITLE_LINE, "")
+
+
 def licence_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
-    """Digest and ``licence`` of each known text, by default of those in ``known_texts``."""
+    """Digests by which a text is known, by default those of ``known_texts``.
+
+    Each row has a ``digest``, its ``licence``, and the ``text`` that is found
+    once ``parts`` different digests of it are: one for a text as a whole, or
+    those of its paragraphs. Headings and other short paragraphs don't count.
+    """
     rows = spark.createDataFrame(known_texts() if texts is None else texts, "licence string, text string")
-    return (rows.select("licence", _digest(_plain(F.col("text"))).alias("digest"))
-            .groupBy("digest").agg(F.min("licence").alias("licence")))
+    plain = rows.select("licence", _plain(F.col("text")).alias("plain"))
+    whole = (plain.select("licence", _digest(_untitled(F.col("plain"))).alias("digest"))
+             .groupBy("digest").agg(F.min("licence").alias("licence"))
+             .select("digest", "licence", F.col("digest").alias("text"), F.lit(1).alias("parts")))
+    long = F.filter(F.split("plain", r"\n\s*\n"), lambda p: F.length(F.trim(p)) >= 60)
+    sets = plain.select("licence", F.array_distinct(F.transform(long, _digest)).alias("digests")).filter(
+        F.size("digests") > 1)
+    quoted = sets.select(F.explode("digests").alias("digest"), "licence",
+                         F.md5(F.concat_ws(" ", "digests")).alias("text"), F.size("digests").alias("parts"))
+    return whole.union(quoted.distinct())
 
 
 def scan_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:
@@ -96,14 +150,22 @@ def scan_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:
     lines = F.transform(F.split("plain", "\n"), lambda p: F.struct(F.lit(0).alias("whole"), p.alias("part")))
     paragraphs = F.transform(F.split("plain", r"\n\s*\n"),
                              lambda p: F.struct(F.lit(0).alias("whole"), p.alias("part")))
-    whole = F.array(F.struct(F.lit(1).alias("whole"), F.col("plain").alias("part")))
+    whole = F.array(F.struct(F.lit(1).alias("whole"), _untitled(F.col("plain")).alias("part")))
     # A paragraph of one line, or a text of one paragraph, is looked up once.
     many = F.filter(paragraphs, lambda p: F.contains(p["part"], F.lit("\n")) & (p["part"] != F.col("plain")))
     parts = plain.filter("plain is not null").select(
         "doc_id", F.explode(F.concat(whole, many, lines)).alias("p")).select(
         "doc_id", "p.whole", _digest(F.col("p.part")).alias("digest"))
-    found = (parts.join(F.broadcast(digests), "digest").groupBy("doc_id")
-             .agg(F.max(F.when(F.col("whole") == 1, F.col("licence"))).alias("whole_text"),
-                  F.sort_array(F.collect_set("licence")).alias("licences")))
+    texts = (parts.join(F.broadcast(digests), "digest").groupBy("doc_id", "licence", "text", "parts")
+             .agg(F.max("whole").alias("whole"), F.size(F.collect_set("digest")).alias("seen"))
+             .filter("seen = parts"))
+    found = texts.groupBy("doc_id").agg(
+        F.max(F.when((F.col("whole") == 1) & (F.col("parts") == 1), F.col("licence"))).alias("whole_text"),
+        F.collect_set(F.when(F.col("parts") == 1, F.col("licence"))).alias("named"),
+        F.collect_set(F.when(F.col("parts") > 1, F.col("licence"))).alias("quoted"))
+    # The paragraphs of the three-clause BSD licence include all of the two-clause one.
+    quoted = F.when(F.array_contains("quoted", "BSD-3-Clause"), F.array_remove("quoted", "BSD-2-Clause")).otherwise(
+        F.col("quoted"))
+    found = found.select("doc_id", "whole_text", F.sort_array(F.array_union("named", quoted)).alias("licences"))
     return (documents.select("doc_id").distinct().join(found, "doc_id", "left")
             .withColumn("licences", F.coalesce("licences", F.array().cast("array<string>"))))

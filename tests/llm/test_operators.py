@@ -244,6 +244,21 @@ def test_licences(spark):
     assert len(found) == 5
 
 
+def test_full_licence_texts(spark):
+    full = {name: text for name, text in reversed(licences.full_texts())}
+    rows = [(name, text) for name, text in full.items()]
+    rows += [("titled", "MIT License\n\nCopyright (c) 2020 A. Person\n\n" + licences.MIT),
+             ("quoted", "Our terms:\n\n" + licences.MIT + "\n\nThat is all."),
+             ("part", "Our terms:\n\n" + licences.MIT.split("\n\n")[1] + "\n\nThat is all."),
+             ("clauses", "Our terms:\n\n" + full["BSD-3-Clause"] + "\n\nThat is all.")]
+    found = {r["doc_id"]: (r["whole_text"], r["licences"]) for r in licences.scan_licences(
+        spark.createDataFrame(rows, "doc_id string, text string"), licences.licence_digests(spark)).collect()}
+    assert {"Apache-2.0", "BSD-2-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "MPL-2.0"} < set(full)
+    assert all(found[name] == (name, [name]) for name in full)
+    assert found["titled"] == ("MIT", ["MIT"]) and found["quoted"] == (None, ["MIT"])
+    assert found["part"] == (None, []) and found["clauses"] == (None, ["BSD-3-Clause"])
+
+
 def test_toxicity_grammar():
     lexicon = toxicity.Lexicon({}, {"zork": 4.0})
 
