@@ -110,18 +110,19 @@ def _fill(sizes: np.ndarray, counts: np.ndarray, budget: int, take: np.ndarray,
     return take
 
 
-def mix_plan(documents: DataFrame, seed: int = 17, most: int = 3) -> DataFrame:
+def mix_plan(documents: DataFrame, seed: int = 17, most: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
     """How often the mix takes each document: ``copies`` from 0 to ``most``.
 
     Returns ``doc_id``, ``source``, ``size`` (words), ``source_size``,
     ``target`` (words meant for its source) and ``copies``. Sources in order
     of their names, null last, weigh 5, 2, 1 and so on again. A document
     without words has size 0; it is taken as often as its whole source is.
-    An empty table gives an empty plan. The driver holds one row per source.
+    Columns named in ``keep`` are returned too. An empty table gives an empty plan. The driver holds one row per source.
     """
-    rank = F.xxhash64(F.lit(seed), "doc_id")
+    # With the text, documents without an id or with the same one are ranked like all others.
+    rank = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = written(documents.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
+        *keep, "doc_id", "source", word_count(F.col("text")).alias("size"),
         F.when(F.col("source").isNull(), "-").otherwise(F.concat(F.lit("+"), "source")).alias("_key"),
         rank.alias("_rank"), F.shiftrightunsigned(rank, 56).alias("_part")), "mix-sizes")
     totals = sized.groupBy("_key").agg(F.sum("size").alias("size")).toPandas()
@@ -157,14 +158,19 @@ def mix_plan(documents: DataFrame, seed: int = 17, most: int = 3) -> DataFrame:
     place = F.expr("row_number() over (partition by _key, size, _part order by _rank, doc_id)")
     return (sized.withColumn("_place", place).join(quotas, ["_key", "size", "_part"], "left")
             .join(F.broadcast(sources), "_key")
-            .select("doc_id", "source", "size", "source_size", "target",
+            .select(*keep, "doc_id", "source", "size", "source_size", "target",
                     (F.col("_whole") + F.coalesce(
                         (F.col("_place") <= F.col("_quota")).cast("int"), F.lit(0))).alias("copies")))
 
 
 def mixed(documents: DataFrame, seed: int = 17, most: int = 3) -> DataFrame:
-    """The documents of the mix with all their columns, each as often as the mix takes it."""
-    plan = mix_plan(documents, seed, most).groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return (documents.join(plan.filter("_copies > 0"), documents["doc_id"].eqNullSafe(plan["doc_id"]))
-            .drop(plan["doc_id"])
-            .withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies"))).drop("_copies"))
+    """The documents of the mix with all their columns, each as often as the mix takes it.
+
+    Rows are numbered and written first, so that each gets its own number of
+    copies, whether or not it has an id that no other row has.
+    """
+    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
+    plan = mix_plan(rows, seed, most, keep=("_row",)).filter("copies > 0").select(
+        "_row", F.col("copies").alias("_copies"))
+    return (rows.join(plan, "_row").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+            .select(*documents.columns))

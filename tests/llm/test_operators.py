@@ -178,6 +178,16 @@ def test_mix_meets_the_targets(spark, docs):
     assert mixing.mix_plan(_empty(spark)).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_mix_meets_the_targets_without_own_ids(spark, doc_id):
+    rows = [(doc_id, f"{source} {i} word", source) for source, n in (("a", 50), ("b", 200), ("c", 400))
+            for i in range(n)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken = Counter(r["source"] for r in mixing.mixed(docs).collect())
+    targets = mixing.share_targets([150, 600, 1200], [5, 2, 1])
+    assert [taken[k] * 3 for k in "abc"] == pytest.approx(targets, abs=3)
+
+
 @pytest.fixture(scope="module")
 def words():
     return pieces.vocabulary(pieces.default_model())
