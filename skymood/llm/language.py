@@ -195,10 +195,12 @@ def train(labelled: DataFrame, per_language: int = 1000, excerpt: int = 400) ->
         return fit([], [])
     share = F.create_map(*(F.lit(x) for k, n in counts.items()
                            for x in (k, min(1.0, per_language / n))))[F.col("lang")]
-    picked = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003
-    start = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - excerpt + 1))
+    # With the text, rows without an id are sampled like all others; equal rows count once.
+    picked = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) < share * 1_000_003
+    start = F.pmod(F.xxhash64("doc_id", "text", F.lit(1)), F.greatest(F.lit(1), F.length("text") - excerpt + 1))
     rows = (usable.filter(picked).select("doc_id", "lang", F.substring(
-        "text", start.cast("int") + 1, F.lit(excerpt)).alias("text")).toPandas().sort_values("doc_id"))
+        "text", start.cast("int") + 1, F.lit(excerpt)).alias("text")).distinct().toPandas()
+            .sort_values(["doc_id", "lang", "text"]))
     return fit([t.encode() for t in rows["text"]], list(rows["lang"]))
 
 

@@ -191,8 +191,10 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, sample: int = 2
     if common is None:
         return plain
     width, count = common
-    picked = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / count)
-    _, learned = unit_rows(rows.filter(picked).select("embedding").toArrow().column(0).combine_chunks(), width)
+    # With the vector, rows without an id are sampled like all others; equal vectors count once.
+    picked = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / count)
+    chosen = rows.filter(picked).select("embedding").distinct().toArrow()
+    _, learned = unit_rows(chosen.column(0).combine_chunks(), width)
     if not len(learned):
         return plain
     code = learn_code(learned, count, least_cosine)

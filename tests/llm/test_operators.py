@@ -134,6 +134,27 @@ def test_near_vectors_around_a_common_direction(spark):
     assert sum(links.values()) >= 0.99 * (near.sum() - len(rows))
 
 
+def test_samples_stay_bounded_without_ids(spark, monkeypatch):
+    class Learned(Exception):
+        pass
+
+    def learn(sample, *_):
+        raise Learned(len(sample))
+
+    rows = spark.range(4000).select(F.lit(None).cast("long").alias("doc_id"), F.lit("en").alias("lang"),
+                                    F.concat(F.lit("text "), "id").alias("text"))
+    monkeypatch.setattr(language, "fit", learn)
+    with pytest.raises(Learned) as seen:
+        language.train(rows, per_language=400)
+    assert 300 < seen.value.args[0] < 500
+    table = spark.range(4000).select(F.lit(None).cast("long").alias("vec_id"),
+                                     F.array(F.lit(1.0), F.col("id").cast("double")).alias("embedding"))
+    monkeypatch.setattr(vectors, "learn_code", learn)
+    with pytest.raises(Learned) as seen:
+        vectors.near_vectors(table, sample=400)
+    assert 300 < seen.value.args[0] < 500
+
+
 def test_shards_grow_only_into_the_new_one(spark):
     rows = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("ä").alias("text"))
     placed = shard_tree.place_documents(rows, 40).collect()
