@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymood.llm import (digest, language, licences, minhash, mixing, neighbours, pieces, shard_tree,
-                         token_shards, toxicity, vectors)
-from skymood.llm.tables import read_wide
+from skymood.llm import (digest, filter_audit, language, licences, minhash, mixing, neighbours, pieces, repeats,
+                         shard_tree, token_shards, toxicity, vectors, whitening)
+from skymood.llm.tables import read_wide, written
 from skymood.sources.storage import new_run_dir
 
 
@@ -99,3 +99,26 @@ def source_mix(spark: SparkSession, dataset_dir: str) -> DataFrame:
     plan = mixing.mix_plan(read_wide(spark, dataset_dir, "documents"))
     return plan.select("doc_id", "size", "source_size", "target",
                        (F.col("size") * F.col("copies")).alias("taken"), "copies")
+
+
+def filter_interactions(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order in which they can run."""
+    text = F.coalesce("text", F.lit(""))
+    labels = read_wide(spark, dataset_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = written(read_wide(spark, dataset_dir, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), F.sha2(text, 256).alias("digest"),
+        *(failed.alias(name) for name, failed in filter_audit.text_failures(text).items())), "filter-failures")
+    rows = filter_audit.with_copy_flag(judged, "digest", "E").join(labels, "doc_id", "left")
+    return filter_audit.filter_interactions(rows, "ABCDE", ("good", "toxic"))
+
+
+def passages_removed(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """How many words of each document are left once passages of earlier documents are removed."""
+    kept = repeats.without_repeats(read_wide(spark, dataset_dir, "documents"), 50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """The embeddings along their first eight principal components, scaled to variance 1."""
+    return whitening.whitened(read_wide(spark, dataset_dir, "embeddings"), 8)
