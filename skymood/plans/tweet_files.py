@@ -16,14 +16,13 @@ from skymood.sources.tables import spread
 
 def read_tweet_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a tweet CSV whose quoted values may span lines; drop incomplete rows."""
-    return prepare.drop_incomplete_rows(files.read_csv(spark, path, TWEETS, multiline=True))
+    return prepare.drop_incomplete_rows(files.read_csv_records(spark, path, TWEETS))
 
 
 def read_tweet_file_by_line(spark: SparkSession, path: str) -> DataFrame:
     """Read a tweet CSV one physical line per record, as the batch report does.
 
-    A tweet with a line break in any value splits into fragments, which are no
-    whole records, so the tweet is lost whole.
+    A tweet with a line break in any value is no such record and is lost whole.
     """
     return prepare.report_rows(files.read_csv_lines(spark, path, TWEETS))
 
@@ -54,4 +53,4 @@ def score_tweet_file(model: SentimentModel, spark: SparkSession, in_path: str,
 
 def read_scored_tweet_file(spark: SparkSession, path: str) -> DataFrame:
     """Read a scored tweet CSV folder with its declared schema."""
-    return files.read_csv(spark, path, SCORED_TWEET_FILE, multiline=True)
+    return files.read_csv_records(spark, path, SCORED_TWEET_FILE)

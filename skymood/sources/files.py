@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skymood.sources.csv_records import NULL_ON_READ, csv_records, parse_records
 from skymood.sources.schemas import AUDIT, SUMMARY
 
 _DIALECT = {
@@ -21,11 +22,6 @@ _DIALECT = {
     "escape": '"',
 }
 
-# Writers put null as an empty field and the empty string as "". Readers
-# must not map "" to null too, so their null marker is a character that never
-# appears in text; an unquoted empty field still reads as null.
-_NULL_ON_READ = "\u0000"
-
 _WRITE = {
     **_DIALECT,
     "header": "true",
@@ -54,26 +50,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, multiline: bool
     """
     return (spark.read.schema(schema)
             .options(**_DIALECT, header="true", sep=sep, mode="PERMISSIVE",
-                     nullValue=_NULL_ON_READ,
+                     nullValue=NULL_ON_READ,
                      multiLine="true" if multiline else "false")
             .csv(path))
 
 
+def read_csv_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read CSV with a header whose quoted values may span lines, each file by as many tasks as it has splits."""
+    return parse_records(csv_records(spark, path), schema)
+
+
 def read_csv_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV one physical line per record, leaving out lines that are no whole record.
+    """Read only the records that stand whole on one physical line.
 
-    Pieces of a record with a line break have an odd number of quotes, or too
-    few or too many fields. Header lines do not fit a schema that begins with a
-    number, and go too.
+    A line ends at \\n, \\r or \\r\\n. A record with a line break in a value is left
+    out as a whole, whatever its lines look like, and so are records with too few
+    or too many fields.
     """
-    whole = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    fields = [f"{f.name} {f.dataType.simpleString()}" for f in schema]
-    record = F.from_csv("value", ", ".join([*fields, "_sm_broken string"]), {
-        **_DIALECT, "mode": "PERMISSIVE", "nullValue": _NULL_ON_READ,
-        "columnNameOfCorruptRecord": "_sm_broken"})
-    return (spark.read.text(path).where(whole % 2 == 0).select(record.alias("record"))
-            .where("record._sm_broken is null")
-            .select(*[F.col(f"record.{name}") for name in schema.fieldNames()]))
+    return parse_records(csv_records(spark, path).where(~F.col("record").rlike("[\r\n]")), schema, whole=True)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
@@ -84,11 +78,11 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
     missing column is an error that names it. ``escape`` stands before a quote
     inside a quoted value. Values that do not fit their type become null.
     """
-    rows = (spark.read.options(quote='"', escape=escape, header="true", multiLine="true",
-                               nullValue=_NULL_ON_READ).csv(path))
-    missing = [c for c in schema.fieldNames() if c not in rows.columns]
+    header = spark.read.options(quote='"', escape=escape, header="true", multiLine="true").csv(path).schema
+    missing = [c for c in schema.fieldNames() if c not in header.fieldNames()]
     if missing:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
+    rows = parse_records(csv_records(spark, path, escape), header, escape=escape)
     return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
 
 
