@@ -14,15 +14,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from skymood.functions.labels import score_to_name
 from skymood.functions.text import commas_to_full_stops
 from skymood.functions.timeparse import minutes_after, parse_tweet_time, short_time_text
 from skymood.functions.timeparse import utc_timestamp
 from skymood.operators.model import SentimentModel, score
-from skymood.sources.schemas import SUBMISSION_RECORDS, TWEET_COLUMNS, TWEETS
-from skymood.sources.storage import path_exists
+from skymood.sources.schemas import TWEET_COLUMNS, TWEETS
 
 # Airline written on every submission record.
 SUBMISSION_AIRLINE = "American"
@@ -34,13 +32,8 @@ MINUTES_PER_SUBMISSION = 2
 # both the time-ordered id range and the 32-bit range of form-assigned ids.
 RECORD_ID_BASE = -(1 << 40)
 
-# Appended records are stored in folders of this many consecutive submission
-# numbers, so an append reads only the folders its own submissions fall in.
-SEQ_BLOCK = 1_000_000
-
-# Records as stored: declared, so that a folder without data files reads as empty.
-_STORED = StructType([*SUBMISSION_RECORDS.fields, StructField("batch_id", LongType()),
-                      StructField("seq_block", LongType())])
+# An append writes one file for so many records.
+RECORDS_PER_FILE = 1_000_000
 
 
 def wall_clock_literal(value: dt.datetime | None):
@@ -64,8 +57,12 @@ def latest_tweet(tweets: DataFrame) -> DataFrame:
 
 
 def anchor_time(tweets: DataFrame) -> dt.datetime | None:
-    """The latest tweet's wall-clock time, as a Python value (one aggregate row)."""
-    row = latest_tweet(tweets).select("local").first()
+    """The latest tweet's wall-clock time, as a Python value (one aggregate row).
+
+    Records appended before do not count, so that a repeated append gives the
+    same times.
+    """
+    row = latest_tweet(tweets.where(~is_record())).select("local").first()
     return None if row is None else row["local"]
 
 
@@ -117,68 +114,40 @@ def submission_records(model: SentimentModel, submissions: DataFrame,
     )
 
 
-def read_records(spark: SparkSession, records_dir: str) -> DataFrame:
-    """The records appended so far (empty when the folder does not exist yet)."""
-    if path_exists(spark, records_dir):
-        return spark.read.schema(SUBMISSION_RECORDS).parquet(records_dir).select(
-            *SUBMISSION_RECORDS.fieldNames())
-    return spark.createDataFrame([], SUBMISSION_RECORDS)
-
+def is_record():
+    """Whether a row of the tweet table is a submission's record, by its reserved id."""
+    return F.coalesce(F.col("tweet_id") <= RECORD_ID_BASE, F.lit(False))
 
-def with_seq_block(records: DataFrame) -> DataFrame:
-    """Add the block of submission numbers each record is stored under."""
-    return records.withColumn("seq_block",
-                              F.floor(F.col("seq") / F.lit(SEQ_BLOCK)).cast("long"))
 
+def appended_records(tweets: DataFrame) -> DataFrame:
+    """The submission records in a tweet table, with their submission numbers."""
+    records = tweets.where(F.col("tweet_id") <= RECORD_ID_BASE)
+    return records.select((F.lit(RECORD_ID_BASE) - F.col("tweet_id")).alias("seq"), *TWEET_COLUMNS)
 
-def append_records(spark: SparkSession, records: DataFrame, records_dir: str,
-                   batch_id: int | None = None) -> list[int]:
-    """Append records whose submission number is not in the folder yet.
 
-    Existing files are never rewritten; running again with the same
-    submissions appends nothing. Appended rows carry ``batch_id`` (null for
-    one-off appends) so that a stream can find what one of its batches
-    wrote, even when a retried batch finds its rows already there. Returns
-    the submission blocks the records fall in.
+def append_records(spark: SparkSession, records: DataFrame, table_dir: str) -> int:
+    """Append to the tweet table those records that it does not hold yet; returns how many.
 
-    Records are partitioned by ``seq_block`` (``SEQ_BLOCK`` submission
-    numbers each). The candidate blocks (a short list: one per million
-    submission numbers covered) prune the existing records to those blocks
-    before the anti-join, so the cost follows the size of the append, not
-    of the history. The anti-join shuffles both sides on ``seq``, or
-    broadcasts the smaller at run time under adaptive execution.
+    The table itself tells which are there, by their reserved ids. So the same
+    records can be appended again, also after an append that stopped halfway,
+    and every reader of the table gets each once. Existing files are never
+    rewritten. Only row groups with reserved ids are read to find out, since
+    other tweets have none; Parquet's statistics rule out the rest.
     """
-    candidates = with_seq_block(records).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")).persist()
+    candidates = records.select(*TWEET_COLUMNS).persist()
     try:
-        blocks = sorted(r[0] for r in candidates.select("seq_block").distinct().collect())
-        if not blocks:
-            return []
-        fresh = candidates
-        if path_exists(spark, records_dir):
-            existing = (spark.read.schema(_STORED).parquet(records_dir)
-                        .where(F.col("seq_block").isin(blocks)).select("seq"))
-            fresh = candidates.join(existing, "seq", "left_anti")
-        # One writer per block: a block holds at most SEQ_BLOCK records, so
-        # this bounds each task and keeps the folder to one file per block.
-        fresh.repartition("seq_block").write.mode("append").partitionBy("seq_block") \
-            .parquet(records_dir)
-        return blocks
+        low, high = candidates.agg(F.min("tweet_id"), F.max("tweet_id")).first()
+        if low is None:
+            return 0
+        present = (spark.read.schema(TWEETS).parquet(table_dir)
+                   .where(F.col("tweet_id").between(low, high)).select("tweet_id"))
+        fresh = candidates.join(present, "tweet_id", "left_anti").persist()
+        try:
+            count = fresh.count()
+            if count:
+                fresh.repartition(-(-count // RECORDS_PER_FILE)).write.mode("append").parquet(table_dir)
+            return count
+        finally:
+            fresh.unpersist()
     finally:
         candidates.unpersist()
-
-
-def records_of_batch(spark: SparkSession, records_dir: str, blocks: list[int],
-                     batch_id: int) -> DataFrame:
-    """The records that batch ``batch_id`` appended (read from its blocks only)."""
-    if not blocks or not path_exists(spark, records_dir):
-        return spark.createDataFrame([], SUBMISSION_RECORDS)
-    rows = spark.read.schema(_STORED).parquet(records_dir).where(
-        F.col("seq_block").isin(blocks) & (F.col("batch_id") == batch_id))
-    return rows.select(*SUBMISSION_RECORDS.fieldNames())
-
-
-def tweet_table(spark: SparkSession, tweets: DataFrame, records_dir: str) -> DataFrame:
-    """The tweet table as it stands: the original rows plus every appended record."""
-    records = read_records(spark, records_dir).select(*TWEET_COLUMNS)
-    return tweets.select(*TWEET_COLUMNS).unionByName(records).to(TWEETS)

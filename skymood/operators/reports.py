@@ -24,15 +24,16 @@ from skymood.operators.prepare import report_rows
 PARTIAL_SUMS = ("count", "label_sum", "label_n", "computed_sum", "matches")
 
 
-def scored_tweets(model: SentimentModel, tweets: DataFrame) -> DataFrame:
+def scored_tweets(model: SentimentModel, tweets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Valid, complete tweets with the label number, the model's score and agreement.
 
     Columns: the six tweet columns with ``sentiment`` as an int label number
-    (null when not a number), ``sentimentComputed`` and ``is_equal``.
+    (null when not a number), ``sentimentComputed`` and ``is_equal``, after any
+    further columns to ``keep``, which must not be null.
     """
     scored = score(model, report_rows(tweets))
     return scored.select(
-        "tweet_id", "airline_sentiment", label_number("sentiment").alias("sentiment"),
+        *keep, "tweet_id", "airline_sentiment", label_number("sentiment").alias("sentiment"),
         "airline", "text", "tweet_created", "sentimentComputed",
         agreement(label_number("sentiment"), F.col("sentimentComputed")).alias("is_equal"),
     )

@@ -21,9 +21,8 @@ from skymood.operators import reports as R
 from skymood.operators.tokens import effective_stop_words
 from skymood.plans.common import extend_and_save, model, train_and_save, trained, tweets
 from skymood.plans.reporting import validation_rows, validation_texts
-from skymood.plans.submissions import append_submissions
+from skymood.plans.submissions import append_submission_records
 from skymood.sources.files import load_stop_words
-from skymood.sources.schemas import TWEET_COLUMNS
 from skymood.sources.storage import new_run_dir
 from skymood.sources.tables import read_table, spread, table_path
 
@@ -66,20 +65,18 @@ def compare_stop_word_lists(spark: SparkSession, dataset_dir: str) -> DataFrame:
                                        " matches long, percent double")
 
 
-def self_labelled_accuracy(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Accuracy over the tweets, the submissions appended with their own score as label, and both."""
-    scorer, table = model(spark, dataset_dir), tweets(spark, dataset_dir)
-    records_dir = new_run_dir(spark, "tweet-records")
-    append_submissions(spark, scorer, table, read_table(spark, dataset_dir, "submissions"), records_dir)
+def self_labelled_accuracy(spark: SparkSession, dataset_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Accuracy over the tweets, the submissions appended with their own score as label, and both.
 
-    def counts(rows: DataFrame, origin: str) -> DataFrame:
-        return R.scored_tweets(scorer, rows).agg(
-            F.lit(origin).alias("origin"), F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum("is_equal"), F.lit(0)).cast("long").alias("matches"))
-
-    parts = counts(spread(table), "tweets").unionByName(
-        counts(rec.read_records(spark, records_dir).select(*TWEET_COLUMNS), "submissions"))
-    # Each part is one row, and so is their sum.
+    The submissions are first appended to the tweet table (the dataset's own
+    unless ``table_dir`` names another), which is then read like any other.
+    """
+    table = append_submission_records(spark, dataset_dir, table_dir)
+    scored = R.scored_tweets(model(spark, dataset_dir), spread(table))
+    counted = scored.groupBy(F.when(rec.is_record(), "submissions").otherwise("tweets").alias("origin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("is_equal").cast("long").alias("matches"))
+    # Both parts are reported even where one has no rows.
+    parts = counted.union(spark.createDataFrame([("tweets", 0, 0), ("submissions", 0, 0)], counted.schema))
     both = F.explode(F.array("origin", F.lit("all"))).alias("origin")
     return (parts.select(both, "rows", "matches").groupBy("origin")
             .agg(F.sum("rows").alias("rows"), F.sum("matches").alias("matches"))

@@ -20,7 +20,7 @@ from skymood.operators.prepare import complete, report_rows
 from skymood.plans.common import model, trained, tweets
 from skymood.sources import files
 from skymood.sources.schemas import SCORED_TWEETS
-from skymood.sources.storage import exclusive, new_run_dir
+from skymood.sources.storage import new_run_dir
 from skymood.sources.tables import read_table, spread
 from skymood.plans import statements as MS
 from skymood.plans.cleaning import COMPLETE_TWEETS_SQL
@@ -254,7 +254,7 @@ def run_batch_report(spark: SparkSession, tweet_rows: DataFrame, model_path: str
 
     One pass over the tweets: the per-(date, hour) sums are kept (one row
     per hour), the overall accuracy is computed from them, and the rounded
-    summary replaces the previous single CSV file under a writer lock.
+    summary replaces the one before under a writer lock.
     """
     loaded = SentimentModel.load(model_path)
     parts = R.partials(R.with_report_time(R.scored_tweets(loaded, tweet_rows)),
@@ -263,9 +263,7 @@ def run_batch_report(spark: SparkSession, tweet_rows: DataFrame, model_path: str
         totals = parts.agg(F.sum("matches").alias("m"), F.sum("count").alias("n")).first()
         acc = None if not totals["n"] else totals["m"] / totals["n"]
         log.info("prediction accuracy %s", acc)
-        with exclusive(spark, summary_path):
-            files.write_summary_csv(R.finish_summary(parts, ["date", "hour"], sort=False),
-                                    summary_path)
+        files.write_summary_csv(R.finish_summary(parts, ["date", "hour"], sort=False), summary_path)
     finally:
         parts.unpersist()
     return ReportResult(acc, summary_path)

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.operators.model import SentimentModel
-from skymood.plans.common import trained, tweets
+from skymood.plans.common import trained
 from skymood.sources import files
 from skymood.sources.schemas import SCORED_TWEETS
 from skymood.sources.storage import is_folder, new_run_dir
-from skymood.sources.tables import read_table, spread, table_path
+from skymood.sources.tables import read_table, table_path
 from skymood.streaming import jobs as S
 
 
@@ -73,11 +73,15 @@ def streaming_scored_tweets(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return spark.read.schema(SCORED_TWEETS).parquet(f"{run}/table")
 
 
-def streaming_submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Stream the submissions into tweet records and read the refreshed summary."""
+def streaming_submissions(spark: SparkSession, dataset_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Stream the submissions into the tweet table and read the refreshed summary.
+
+    The table is the dataset's own unless ``table_dir`` names another; it must be a folder of files.
+    """
     run = new_run_dir(spark, "stream-submissions")
-    query = S.submissions(spark, _loaded_model(spark, dataset_dir),
-                          spread(tweets(spark, dataset_dir)),
-                          work_dir=run, **(_source(spark, dataset_dir, "submissions") | {"parallelism": None}))
+    fitted = trained(spark, dataset_dir)
+    query = S.submissions(spark, SentimentModel.load(fitted.model_path), table_dir or table_path(dataset_dir, "tweets"),
+                          work_dir=run, model_name=fitted.model_path,
+                          **(_source(spark, dataset_dir, "submissions") | {"parallelism": None}))
     query.awaitTermination()
     return _summary(spark, f"{run}/summary")

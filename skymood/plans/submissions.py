@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.operators import records as rec
-from skymood.operators import reports as R
 from skymood.functions.text import commas_to_full_stops
 from skymood.operators.model import SentimentModel, score
+from skymood.operators.refresh import refresh_summary
 from skymood.operators.tokens import effective_stop_words
-from skymood.plans.common import model, tweets
+from skymood.plans.common import model, trained, tweets
 from skymood.sources import files
 from skymood.sources.files import load_stop_words
-from skymood.sources.schemas import TWEET_COLUMNS
-from skymood.sources.storage import exclusive, is_complete, new_run_dir
-from skymood.sources.tables import read_table, spread, table_path
+from skymood.sources.schemas import TWEETS
+from skymood.sources.storage import exclusive
+from skymood.sources.tables import read_table, table_path
 from skymood.plans import statements as MS
 from skymood.plans.statements import timed_sql
 
@@ -51,18 +51,6 @@ SELECT seq, -(1::BIGINT << 40) - seq AS tweet_id,
        strftime({_ANCHOR} + to_minutes(2 * seq), '%-m/%-d/%y %H:%M') AS tweet_created
 FROM scored""")
 
-TABLE_AFTER_APPEND_SQL = f"""
-SELECT tweet_id, airline_sentiment, sentiment, airline, text, tweet_created FROM tweets
-UNION ALL
-SELECT tweet_id, airline_sentiment, sentiment, airline, text, tweet_created FROM ({RECORDS_SQL})
-"""
-
-_UNION_REPORT_ROWS = MS.REPORT_ROWS.replace("FROM tweets", f"FROM ({TABLE_AFTER_APPEND_SQL})")
-
-REFRESHED_SUMMARY_SQL = MS.scored_sql(MS.TRAIN_TWEETS_EXAMPLES, _UNION_REPORT_ROWS,
-                                      MS.summary_select(["date", "hour"]))
-
-
 def _submissions(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return read_table(spark, dataset_dir, "submissions")
 
@@ -110,59 +98,38 @@ def submission_records(spark: SparkSession, dataset_dir: str) -> DataFrame:
                                   _submissions(spark, dataset_dir), anchor)
 
 
-def append_submissions(spark: SparkSession, model_: SentimentModel, tweet_rows: DataFrame,
-                       submissions: DataFrame, records_dir: str) -> None:
-    """Add each submission to the tweet table once, under the table's writer lock."""
-    anchor = rec.anchor_time(tweet_rows)
-    records = rec.submission_records(model_, submissions, anchor)
-    with exclusive(spark, records_dir):
-        rec.append_records(spark, records, records_dir)
+def append_submissions(spark: SparkSession, model_: SentimentModel, submissions: DataFrame,
+                       table_dir: str) -> int:
+    """Append each submission to the tweet table once, under the table's writer lock; returns how many are new."""
+    with exclusive(spark, table_dir) as lock:
+        anchor = rec.anchor_time(spark.read.schema(TWEETS).parquet(table_dir))
+        records = rec.submission_records(model_, submissions, anchor)
+        lock.check()
+        return rec.append_records(spark, records, table_dir)
+
+
+def append_submission_records(spark: SparkSession, dataset_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Append the dataset's submissions to its tweet table, and return the table as it then is.
+
+    This changes the table, which must be a folder of files; ``table_dir`` names another one to append to.
+    """
+    table_dir = table_dir or table_path(dataset_dir, "tweets")
+    append_submissions(spark, model(spark, dataset_dir), _submissions(spark, dataset_dir), table_dir)
+    return spark.read.schema(TWEETS).parquet(table_dir)
 
 
-def refresh_summary(spark: SparkSession, model_: SentimentModel, tweet_rows: DataFrame,
-                    records_dir: str, summary_path: str,
-                    base_sums_path: str | None = None) -> None:
-    """Recompute the date-and-hour summary over tweets and records and replace the file.
+def submit_and_refresh(spark: SparkSession, dataset_dir: str, table_dir: str | None = None,
+                       summary_path: str | None = None) -> DataFrame:
+    """Append the submissions to the tweet table, then bring the summary up to date with all of it.
 
-    ``tweet_rows`` should already be spread over the cluster (see ``spread``).
-    With ``base_sums_path`` the per-hour sums of ``tweet_rows`` are kept in
-    that folder the first time and reused afterwards, so a refresh scores
-    only the records; the folder belongs to one model and one unchanging
-    tweet table (new rows arrive as records).
+    The table is the dataset's own unless ``table_dir`` names another. The
+    summary is published in ``summary_path``, by default beside the tables. Only
+    files of the table that no earlier refresh covered are scored.
     """
-    keys = ["date", "hour"]
-    if base_sums_path is None:
-        base = R.partials(R.with_report_time(R.scored_tweets(model_, tweet_rows)), keys)
-    else:
-        if not is_complete(spark, base_sums_path):
-            R.partials(R.with_report_time(R.scored_tweets(model_, tweet_rows)), keys) \
-                .write.parquet(base_sums_path)
-        base = spark.read.parquet(base_sums_path)
-    records = rec.read_records(spark, records_dir).select(*TWEET_COLUMNS)
-    added = R.partials(R.with_report_time(R.scored_tweets(model_, records)), keys)
-    columns = [*keys, *R.PARTIAL_SUMS]
-    sums = R.combine_partials(base.select(*columns).unionByName(added.select(*columns)), keys)
-    summary = R.finish_summary(sums, keys, sort=False)
-    with exclusive(spark, summary_path):
-        files.write_summary_csv(summary, summary_path)
-
-
-def append_submission_records(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """The tweet table after appending the submission records."""
-    records_dir = new_run_dir(spark, "tweet-records")
-    t = tweets(spark, dataset_dir)
-    append_submissions(spark, model(spark, dataset_dir), t,
-                       _submissions(spark, dataset_dir), records_dir)
-    return rec.tweet_table(spark, t, records_dir).select(*TWEET_COLUMNS)
-
-
-def submit_and_refresh(spark: SparkSession, dataset_dir: str) -> DataFrame:
-    """Append the submissions as tweet records, then rewrite the summary over everything."""
-    run = new_run_dir(spark, "submit")
-    records_dir, summary_path = f"{run}/records", f"{run}/summary"
-    m = model(spark, dataset_dir)
-    t = tweets(spark, dataset_dir)
-    append_submissions(spark, m, t, _submissions(spark, dataset_dir), records_dir)
-    refresh_summary(spark, m, spread(t), records_dir, summary_path, f"{run}/base_sums")
+    table_dir = table_dir or table_path(dataset_dir, "tweets")
+    summary_path = summary_path or f"{dataset_dir.rstrip('/')}/summary"
+    fitted = trained(spark, dataset_dir)
+    append_submissions(spark, fitted.model, _submissions(spark, dataset_dir), table_dir)
+    refresh_summary(spark, fitted.model, table_dir, summary_path, fitted.model_path)
     return files.read_summary_csv(spark, summary_path).orderBy(
         F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first())

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from skymood.sources.csv_records import NULL_ON_READ, csv_records, parse_records
 from skymood.sources.schemas import AUDIT, SUMMARY
+from skymood.sources.storage import current_version, exclusive, version_path
 
 _DIALECT = {
     "quote": '"',
@@ -86,9 +87,8 @@ def read_csv_by_name(spark: SparkSession, path: str, schema: StructType,
     return rows.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema])
 
 
-def write_summary_csv(summary: DataFrame, path: str,
-                      order: Sequence[str] = ("date", "hour")) -> None:
-    """Replace the summary folder with exactly one CSV file with a header.
+def write_summary_version(summary: DataFrame, folder: str, order: Sequence[str] = ("date", "hour")) -> None:
+    """Write one version of a summary: exactly one CSV file with a header.
 
     The summary is one row per (date, hour), so a single writer task is
     bounded by the number of hours covered, not by the tweet count. Rows
@@ -97,12 +97,25 @@ def write_summary_csv(summary: DataFrame, path: str,
     single = summary.repartition(1)
     if order:
         single = single.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
-    write_csv(single, path, mode="overwrite")
+    # The folder may hold what belongs to the version, in hidden subfolders.
+    write_csv(single, folder, mode="append")
+
+
+def write_summary_csv(summary: DataFrame, path: str, order: Sequence[str] = ("date", "hour"),
+                      owner: str | None = None) -> None:
+    """Replace the summary published at ``path``, under its writer lock.
+
+    Each summary gets a folder of its own. Readers go on with the one before
+    until the new one is complete (see ``current_version``).
+    """
+    with exclusive(summary.sparkSession, path, owner=owner) as lock:
+        write_summary_version(summary, version_path(path, lock.number), order)
+        lock.check()
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a summary folder with the summary schema."""
-    return read_csv(spark, path, SUMMARY, multiline=False)
+    """Read the summary published at ``path``, or a plain folder of CSV files, with the summary schema."""
+    return read_csv(spark, current_version(spark, path) or path, SUMMARY, multiline=False)
 
 
 def append_audit_tsv(audit: DataFrame, path: str) -> None:

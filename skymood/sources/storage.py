@@ -1,4 +1,4 @@
-"""Where jobs keep their own files, and a one-writer lock.
+"""Where jobs keep their own files, a one-writer lock, and versions that readers never miss.
 
 Jobs write models, scored tables, summaries and stream checkpoints under the
 shared folder the cluster names in ``spark.checkpoint.dir``. Only a local
@@ -13,6 +13,7 @@ import threading
 import uuid
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -86,6 +87,27 @@ def table_state(spark: SparkSession, path: str) -> tuple:
     return tuple(sorted(found))
 
 
+def _new_file(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, unless it exists. Of several writers at once, one succeeds."""
+    p, fs = _fs(spark, path)
+    if fs.getUri().getScheme() == "file":
+        # Hadoop's local file system looks and creates in two steps; the operating system does both in one.
+        return bool(spark.sparkContext._jvm.java.io.File(p.toUri().getPath()).createNewFile())
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True
+
+
+def _names(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names in a folder with their times in milliseconds."""
+    p, fs = _fs(spark, folder)
+    return {st.getPath().getName(): st.getModificationTime() for st in fs.listStatus(p)}
+
+
 # A writer lock not renewed for this long is taken to belong to a job that died.
 STALE_LOCK_SECONDS = 6 * 3600
 
@@ -112,40 +134,71 @@ def _renewed(spark: SparkSession, path: str, every: float) -> Iterator[None]:
         fs.delete(renewal, False)
 
 
+@dataclass(frozen=True)
+class WriterLock:
+    """A writer's claim. Every later claim on the same target has a higher ``number``."""
+
+    spark: SparkSession
+    folder: str
+    number: int
+
+    def check(self) -> None:
+        """Raise an error if another writer has taken over, as after a long pause."""
+        if path_exists(self.spark, f"{self.folder}/{self.number + 1:010d}"):
+            raise RuntimeError(f"another writer has taken over {self.folder}")
+
+
 @contextlib.contextmanager
-def exclusive(spark: SparkSession, target: str,
-              stale_after: float = STALE_LOCK_SECONDS, owner: str | None = None) -> Iterator[None]:
-    """Hold the writer lock of ``target`` (a table or summary folder).
-
-    Each writer creates its own marker file ``<target>.lock-<id>`` and then
-    lists the live markers: the earliest (by time, then id) holds the lock,
-    and any other writer withdraws its marker and fails fast instead of
-    interleaving. While a writer works it renews its claim in a second file,
-    ``<target>.renewed-<id>``. Markers not renewed for ``stale_after`` seconds
-    were left by a job that died; they are ignored, never deleted. So are
-    markers of the same ``owner``, a name for a job of which one run is active
-    at a time: after a crash its next run goes on at once. Only this writer's
-    own two files are removed on exit.
+def exclusive(spark: SparkSession, target: str, stale_after: float = STALE_LOCK_SECONDS,
+              owner: str | None = None) -> Iterator[WriterLock]:
+    """Hold the writer lock of ``target`` (a table or summary folder), or fail at once.
+
+    Claims are numbered files in ``<target>.locks``. A claim is made by creating
+    the file after the last one, which only one writer can do; times and names
+    play no part. The last claim holds until its writer marks it as done. Of a
+    writer that died, it holds until it was not renewed for ``stale_after``
+    seconds. A job may name itself as ``owner`` if one run of it is active at a
+    time; after a crash its next run then goes on at once. Claims stay, so
+    numbers only grow, and a late writer can ``check`` whether it was replaced.
     """
-    jvm = spark.sparkContext._jvm
-    base = target.rstrip("/")
-    name = f"{zlib.crc32(owner.encode()):08x}-" if owner else ""
-    token = f"{name}{uuid.uuid4().hex}"
-    mine, fs = _fs(spark, f"{base}.lock-{token}")
-    fs.create(mine, False).close()
-    try:
-        now_ms = fs.getFileStatus(mine).getModificationTime()
-        statuses = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}.lock-*")) or []
-        renewed = {st.getPath().getName().replace(".renewed-", ".lock-"): st.getModificationTime()
-                   for st in fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{base}.renewed-*")) or []}
-        live = sorted(
-            (st.getModificationTime(), st.getPath().getName()) for st in statuses
-            if now_ms - renewed.get(st.getPath().getName(), st.getModificationTime()) <= stale_after * 1000.0
-            and (st.getPath().getName() == mine.getName()
-                 or not (name and f".lock-{name}" in st.getPath().getName())))
-        if live and live[0][1] != mine.getName():
+    folder = f"{target.rstrip('/')}.locks"
+    make_folder(spark, folder)
+    mark = f".by-{zlib.crc32(owner.encode()):08x}" if owner else None
+    names = _names(spark, folder)
+    last = max((int(name[:10]) for name in names if name[:10].isdigit()), default=0)
+    claim = f"{last:010d}"
+    if last and f"{claim}.done" not in names and (mark is None or claim + mark not in names):
+        probe, fs = _fs(spark, f"{folder}/now-{uuid.uuid4().hex}")
+        fs.create(probe, False).close()
+        now = fs.getFileStatus(probe).getModificationTime()
+        fs.delete(probe, False)
+        if now - max(names.get(claim, 0), names.get(f"{claim}.renewed", 0)) <= stale_after * 1000:
             raise RuntimeError(f"another writer holds {target}")
-        with _renewed(spark, f"{base}.renewed-{token}", stale_after / 4):
-            yield
+    lock = WriterLock(spark, folder, last + 1)
+    mine = f"{folder}/{lock.number:010d}"
+    if not _new_file(spark, mine):
+        raise RuntimeError(f"another writer holds {target}")
+    try:
+        if mark:
+            _new_file(spark, mine + mark)
+        with _renewed(spark, f"{mine}.renewed", stale_after / 4):
+            yield lock
     finally:
-        fs.delete(mine, False)
+        _new_file(spark, f"{mine}.done")
+
+
+def version_path(path: str, number: int) -> str:
+    """The folder of version ``number`` of what is published at ``path``."""
+    return f"{path.rstrip('/')}/v{number:010d}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the last complete version below ``path``, or None.
+
+    A version counts from the moment that Spark marks its folder as complete,
+    and no version is changed or removed later. So a reader gets the version
+    before or the new one, never none, even after a crash.
+    """
+    p, fs = _fs(spark, f"{path.rstrip('/')}/v*/_SUCCESS")
+    found = [st.getPath().getParent().getName() for st in fs.globStatus(p) or []]
+    return f"{path.rstrip('/')}/{max(found)}" if found else None

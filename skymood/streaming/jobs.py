@@ -14,13 +14,9 @@ and its scoring stages become part of the streaming plan.
   appear exactly once.
 * Submissions keep no streaming state: each batch deduplicates its own rows
   by submission number (a partial aggregate, so retries of one submission
-  collapse inside each task) and appends the records whose number is not in
-  the record table yet, reading back only the blocks of numbers it touches.
-  The appended rows carry the batch id, so a retried batch finds what its
-  failed attempt wrote. Its running per-hour totals (the previous batch's
-  totals plus its own records' sums) go into a folder named by the batch
-  id, and the summary is rewritten from them. A batch therefore reads one
-  row per hour of earlier work, however many batches came before.
+  collapse inside each task) and appends to the tweet table the records that it
+  does not hold yet. Then the summary is refreshed, which scores only the files
+  that are new since the last time. A batch that is run again does neither twice.
 """
 
 from __future__ import annotations
@@ -36,6 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skymood.operators import records as rec
 from skymood.operators import reports as R
 from skymood.operators.model import SentimentModel
+from skymood.operators.refresh import refresh_summary
 from skymood.sources import files
 from skymood.sources.schemas import SUBMISSIONS, TWEETS
 from skymood.sources.storage import exclusive, is_complete, make_folder
@@ -102,8 +99,7 @@ def hourly_summary(spark: SparkSession, model: SentimentModel, source: str, summ
     state = R.partials(R.with_report_time(R.scored_tweets(model, stream)), KEYS)
 
     def rewrite(sums: DataFrame, batch_id: int) -> None:
-        with exclusive(spark, summary_path, owner=checkpoint_dir):
-            files.write_summary_csv(R.finish_summary(sums, KEYS, sort=False), summary_path)
+        files.write_summary_csv(R.finish_summary(sums, KEYS, sort=False), summary_path, owner=checkpoint_dir)
 
     writer = state.writeStream.outputMode("complete").foreachBatch(rewrite)
     with _shuffle_partitions(spark, state_partitions or spark.sparkContext.defaultParallelism):
@@ -169,15 +165,6 @@ def scored_table(spark: SparkSession, model: SentimentModel, source: str, table_
     return _start(writer, checkpoint_dir, until_caught_up).start(table_dir)
 
 
-def _base_partials(spark: SparkSession, model: SentimentModel, tweets: DataFrame,
-                   path: str) -> DataFrame:
-    """Per-hour sums of the tweet table, computed once and kept beside the stream."""
-    if not is_complete(spark, path):
-        R.partials(R.with_report_time(R.scored_tweets(model, tweets)), KEYS) \
-            .write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _saved_anchor(spark: SparkSession, tweets: DataFrame, path: str,
                   anchor: dt.datetime | None) -> dt.datetime | None:
     """The time from which records are timed, fixed when the stream first starts."""
@@ -187,56 +174,31 @@ def _saved_anchor(spark: SparkSession, tweets: DataFrame, path: str,
     return spark.read.schema("anchor timestamp_ntz").parquet(path).first()["anchor"]
 
 
-def submissions(spark: SparkSession, model: SentimentModel, tweets: DataFrame, source: str,
+def submissions(spark: SparkSession, model: SentimentModel, table_dir: str, source: str,
                 work_dir: str, files_per_batch: int | None = None,
                 until_caught_up: bool = True, pattern: str | None = None,
                 anchor: dt.datetime | None = None,
                 parallelism: int | None = None,
-                batch_partitions: int | None = None) -> StreamingQuery:
+                batch_partitions: int | None = None, model_name: str = "") -> StreamingQuery:
     """Add arriving submissions to the tweet table once each and keep the summary current.
 
     Each batch's own queries run in the stream's copy of the session, where
     adaptive execution is off; ``batch_partitions`` (default: the cluster's
-    cores) sizes their shuffles instead of the session's setting.
-
-    Layout under ``work_dir``: ``records`` (the tweet records, by block of
-    submission numbers), ``totals/base`` (per-hour sums of the tweet table),
-    ``totals/batch=N`` (running sums after batch N), ``summary`` (the summary
-    CSV) and ``checkpoint``. Batch ids are consecutive, so batch N builds on
-    the totals of batch N-1 (or on the base for the first batch).
+    cores) sizes their shuffles instead of the session's setting. ``table_dir`` is
+    a table of several files; others may add to it or remove files meanwhile.
+    ``work_dir`` holds the ``summary``, the ``anchor`` of the records' times and the
+    ``checkpoint``.
     """
-    records_dir = f"{work_dir}/records"
-    totals_dir = f"{work_dir}/totals"
-    summary_path = f"{work_dir}/summary"
-    anchor = _saved_anchor(spark, tweets, f"{totals_dir}/anchor", anchor)
-    base = f"{totals_dir}/base"
-    _base_partials(spark, model, tweets, base)
+    tweets = spark.read.schema(TWEETS).parquet(table_dir)
+    anchor = _saved_anchor(spark, tweets, f"{work_dir}/anchor", anchor)
     stream = _source(spark, source, SUBMISSIONS, files_per_batch, pattern, parallelism)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         records = rec.submission_records(model, batch, anchor)
-        with exclusive(spark, records_dir, owner=work_dir):
-            blocks = rec.append_records(spark, records, records_dir, batch_id=batch_id)
-        written = rec.records_of_batch(spark, records_dir, blocks, batch_id)
-        added = R.partials(R.with_report_time(R.scored_tweets(
-            model, written.select(*TWEETS.fieldNames()))), KEYS)
-        earlier = f"{totals_dir}/batch={batch_id - 1}" if batch_id else base
-        if not is_complete(spark, earlier):
-            raise RuntimeError(f"the totals before batch {batch_id} are missing: {earlier}")
-        previous = spark.read.parquet(earlier)
-        columns = [*KEYS, *R.PARTIAL_SUMS]
-        running = f"{totals_dir}/batch={batch_id}"
-        R.combine_partials(previous.select(*columns).unionByName(added.select(*columns)), KEYS) \
-            .write.mode("overwrite").parquet(running)
-        with exclusive(spark, summary_path, owner=work_dir):
-            files.write_summary_csv(
-                R.finish_summary(spark.read.parquet(running), KEYS, sort=False), summary_path)
+        with exclusive(spark, table_dir, owner=work_dir):
+            rec.append_records(spark, records, table_dir)
+        refresh_summary(spark, model, table_dir, f"{work_dir}/summary", model_name, owner=work_dir)
 
     writer = stream.writeStream.outputMode("append").foreachBatch(add)
     with _shuffle_partitions(spark, batch_partitions or spark.sparkContext.defaultParallelism):
         return _start(writer, f"{work_dir}/checkpoint", until_caught_up).start()
-
-
-def records_written(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The tweet records the submissions stream has added so far."""
-    return rec.read_records(spark, f"{work_dir}/records")

@@ -92,18 +92,6 @@ def test_summary_csv_round_trip(spark, small):
     assert got[0]["date"] is None and got[0]["hour"] is None
 
 
-def test_summary_file_is_single_and_replaced(spark, small, tmp_path):
-    path = str(tmp_path / "summary")
-    summary = reporting.sentiment_by_date_hour(spark, small)
-    files.write_summary_csv(summary, path)
-    files.write_summary_csv(summary.limit(3), path)
-    data = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(data) == 1
-    with open(os.path.join(path, data[0]), encoding="utf-8") as f:
-        lines = f.read().splitlines()
-    assert lines[0].startswith("date,hour,count") and len(lines) == 4
-
-
 def test_audit_round_trip(spark, tmp_path):
     # Made-up audit rows with tabs, quotes and carriage returns.
     rows = [(1.0, 1.0, "tab\there"), (-1.0, 1.0, 'quote "x"'), (0.0, -1.0, "cr\rhere"),
@@ -151,22 +139,3 @@ def test_summary_json_readback(spark, small):
 def test_report_matches_summary(spark, small):
     assert rows_of(reporting.airline_sentiment_report(spark, small)) == rows_of(
         reporting.sentiment_by_date_hour(spark, small))
-
-
-def test_writer_lock(spark, tmp_path):
-    from skymood.sources.storage import exclusive
-    target = str(tmp_path / "summary")
-    with exclusive(spark, target):
-        with pytest.raises(RuntimeError):
-            with exclusive(spark, target):
-                pass
-    with exclusive(spark, target):
-        pass
-    # A marker left long ago by a writer that died is ignored and kept.
-    stale = tmp_path / "summary.lock-deadbeef"
-    stale.write_text("")
-    os.utime(stale, (0, 0))
-    with exclusive(spark, target):
-        pass
-    assert stale.exists()
-    assert [p.name for p in tmp_path.iterdir() if ".lock-" in p.name] == ["summary.lock-deadbeef"]

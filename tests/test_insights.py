@@ -38,8 +38,10 @@ def test_stop_word_lists(spark, small):
     assert found["none"]["tokens"] > found["built_in"]["tokens"]
 
 
-def test_self_labelled_accuracy(spark, small):
-    found = {r["origin"]: r for r in insights.self_labelled_accuracy(spark, small).collect()}
+def test_self_labelled_accuracy(spark, small, tmp_path):
+    table = str(tmp_path / "tweets")
+    spark.read.parquet(f"{small}/tweets.parquet").write.parquet(table)
+    found = {r["origin"]: r for r in insights.self_labelled_accuracy(spark, small, table).collect()}
     assert found["tweets"]["accuracy"] == reporting.prediction_accuracy(spark, small).first()[0]
     assert found["submissions"]["accuracy"] == 1 and found["submissions"]["rows"] > 0
     assert found["all"]["rows"] == found["tweets"]["rows"] + found["submissions"]["rows"]

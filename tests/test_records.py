@@ -5,8 +5,10 @@ from tests.support import rows_of
 
 from skymood.operators import model as M
 from skymood.operators import records as rec
-from skymood.plans import reporting, submissions
-from skymood.sources.schemas import SUBMISSIONS, TWEET_COLUMNS
+from skymood.operators import reports as R
+from skymood.plans import insights, reporting, submissions
+from skymood.plans.common import model
+from skymood.sources.schemas import SUBMISSIONS, TWEET_COLUMNS, TWEETS
 
 
 @pytest.fixture(scope="module")
@@ -60,87 +62,52 @@ def test_custom_stop_word_scores_use_the_file(spark, small):
     assert custom.keys() == plain.keys()
 
 
-def test_append_is_idempotent(spark, small, tmp_path):
-    from skymood.plans.common import model, tweets
-    records_dir = str(tmp_path / "records")
-    t = tweets(spark, small)
-    subs = spark.read.parquet(f"{small}/submissions.parquet")
-    submissions.append_submissions(spark, model(spark, small), t, subs, records_dir)
-    first = rec.read_records(spark, records_dir).count()
-    submissions.append_submissions(spark, model(spark, small), t, subs, records_dir)
-    assert first == subs.select("seq").distinct().count()
-    assert rec.read_records(spark, records_dir).count() == first
-    table = rec.tweet_table(spark, t, records_dir)
-    assert table.count() == t.count() + first
-    base = t.select(*TWEET_COLUMNS)
-    assert base.exceptAll(table).count() == 0
-
-
-def test_append_job_and_refresh(spark, small):
-    table = submissions.append_submission_records(spark, small)
-    t = spark.read.parquet(f"{small}/tweets.parquet")
-    n = spark.read.parquet(f"{small}/submissions.parquet").select("seq").distinct().count()
-    assert table.count() == t.count() + n
-    summary = rows_of(submissions.submit_and_refresh(spark, small))
-    before = rows_of(reporting.sentiment_by_date_hour(spark, small))
-    assert sum(r["count"] for r in summary) == sum(r["count"] for r in before) + n
-
-
-def test_batch_appends_are_tagged_and_retry_safe(spark, tiny_model, tmp_path):
-    records_dir = str(tmp_path / "records")
-    anchor = dt.datetime(2026, 3, 8, 23, 0)
-    # Made-up submissions; seq 2 is retried in the second batch, seq 2_000_001 lies in
-    # another block of submission numbers.
-    first = rec.submission_records(tiny_model, _subs(spark, [(1, "great", "web"),
-                                                              (2, "awful", "ios")]), anchor)
-    blocks = rec.append_records(spark, first, records_dir, batch_id=0)
-    assert blocks == [0]
-    second = rec.submission_records(tiny_model, _subs(spark, [(2, "awful", "ios"),
-                                                               (2_000_001, "great crew", None)]),
-                                    anchor)
-    for _ in range(2):  # a retried batch appends nothing new
-        blocks = rec.append_records(spark, second, records_dir, batch_id=1)
-    assert blocks == [0, 2]
-    assert sorted(r["seq"] for r in rec.read_records(spark, records_dir).collect()) == [
-        1, 2, 2_000_001]
-    mine = rec.records_of_batch(spark, records_dir, blocks, 1)
-    assert [r["seq"] for r in mine.collect()] == [2_000_001]
-
-
-def test_refresh_reuses_base_sums(spark, small, tmp_path):
-    from skymood.plans.common import model, tweets
-    from skymood.sources.files import read_summary_csv
+def _copy(spark, dataset, path, files=3):
+    """The tweet table of a dataset as a folder of files that a test may change."""
+    spark.read.parquet(f"{dataset}/tweets.parquet").repartition(files).write.parquet(path)
+    return path
+
+
+def test_records_are_appended_to_the_tweet_table_once(spark, small, tmp_path):
+    table = _copy(spark, small, str(tmp_path / "tweets"))
+    tweets, subs = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("tweets", "submissions"))
+    files = {p: p.stat().st_mtime_ns for p in (tmp_path / "tweets").glob("*.parquet")}
     m = model(spark, small)
-    t = tweets(spark, small)
-    records_dir = str(tmp_path / "records")
-    subs = spark.read.parquet(f"{small}/submissions.parquet")
-    submissions.append_submissions(spark, m, t, subs, records_dir)
-    base = str(tmp_path / "base_sums")
-    once = str(tmp_path / "summary_once")
-    submissions.refresh_summary(spark, m, t, records_dir, once)
-    for name in ("summary_a", "summary_b"):
-        submissions.refresh_summary(spark, m, t, records_dir, str(tmp_path / name), base)
-    expected = rows_of(read_summary_csv(spark, once))
-    assert rows_of(read_summary_csv(spark, str(tmp_path / "summary_a"))) == expected
-    assert rows_of(read_summary_csv(spark, str(tmp_path / "summary_b"))) == expected
-
-
-def test_appends_write_one_file_per_block(spark, tiny_model, tmp_path):
-    import os
-    records_dir = str(tmp_path / "records")
-    # Made-up submissions spread over two blocks of submission numbers.
-    rows = [(i, "great crew" if i % 2 else "awful delay", "web") for i in range(1, 400)]
-    rows += [(1_000_000 + i, "great", "ios") for i in range(50)]
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "200")
-    try:
-        records = rec.submission_records(tiny_model, _subs(spark, rows),
-                                         dt.datetime(2026, 3, 8, 23, 0))
-        assert rec.append_records(spark, records, records_dir) == [0, 1]
-    finally:
-        spark.conf.set(key, before)
-    for block in ("seq_block=0", "seq_block=1"):
-        data = [f for f in os.listdir(os.path.join(records_dir, block)) if f.endswith(".parquet")]
-        assert len(data) == 1
-    assert rec.read_records(spark, records_dir).count() == len(rows)
+    expected = submissions.submission_records(spark, small)
+    # An append that stopped halfway has left some records behind.
+    half = expected.where("seq % 2 = 0").select(*TWEET_COLUMNS)
+    half.write.mode("append").parquet(table)
+    assert submissions.append_submissions(spark, m, subs, table) == expected.count() - half.count()
+    after = sorted(p.name for p in (tmp_path / "tweets").iterdir())
+    assert submissions.append_submissions(spark, m, subs, table) == 0
+    assert sorted(p.name for p in (tmp_path / "tweets").iterdir()) == after
+    got = spark.read.parquet(table)
+    whole = tweets.select(*TWEET_COLUMNS).union(expected.select(*TWEET_COLUMNS))
+    assert got.count() == whole.count()
+    assert got.exceptAll(whole).count() == 0
+    assert rec.appended_records(got).exceptAll(expected.select("seq", *TWEET_COLUMNS)).count() == 0
+    assert {p: p.stat().st_mtime_ns for p in files} == files
+
+
+def test_few_records_make_one_file(spark, tiny_model, tmp_path):
+    table = str(tmp_path / "tweets")
+    spark.createDataFrame([], TWEETS).write.parquet(table)
+    before = len(list((tmp_path / "tweets").glob("*.parquet")))
+    # Made-up submissions.
+    records = rec.submission_records(tiny_model, _subs(spark, [(i, "great crew", "web") for i in range(300)]),
+                                     dt.datetime(2026, 3, 8, 23, 0))
+    assert rec.append_records(spark, records.repartition(20), table) == 300
+    assert len(list((tmp_path / "tweets").glob("*.parquet"))) == before + 1
+    assert rec.append_records(spark, records.limit(0), table) == 0
+
+
+def test_summary_after_submissions(spark, small, tmp_path):
+    table = _copy(spark, small, str(tmp_path / "tweets"))
+    summary = rows_of(submissions.submit_and_refresh(spark, small, table, str(tmp_path / "summary")))
+    scored = R.scored_tweets(model(spark, small), spark.read.parquet(table))
+    assert summary == rows_of(R.date_hour_summary(scored))
+    accuracy = {r["origin"]: r for r in rows_of(insights.self_labelled_accuracy(spark, small, table))}
+    n = spark.read.parquet(f"{small}/submissions.parquet").select("seq").distinct().count()
+    assert accuracy["submissions"]["rows"] == accuracy["submissions"]["matches"] == n
+    assert accuracy["all"]["rows"] == accuracy["tweets"]["rows"] + n == scored.count()
+    assert accuracy["tweets"]["accuracy"] == pytest.approx(reporting.prediction_accuracy(spark, small).first()[0])

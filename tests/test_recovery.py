@@ -1,17 +1,12 @@
 """Tables stored as folders, changed corpora, and restarts after a crash."""
 
 import os
-import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from skymood.functions.labels import label_number
 from skymood.operators import model as M
-from skymood.operators.records import append_records
 from skymood.plans import reporting, streams, training
-from skymood.sources.schemas import SUBMISSION_RECORDS
-from skymood.sources.storage import exclusive
 
 TABLES = ("tweets", "train_tweets", "submissions")
 
@@ -53,38 +48,6 @@ def test_more_than_64_labels(spark):
     assert trained.labels == list(range(70))
 
 
-def test_append_after_an_interrupted_first_append(spark, tmp_path):
-    (tmp_path / "records" / "_temporary").mkdir(parents=True)
-    # Made-up record.
-    row = (1, -1, "positive", "1", "American", "good", "3/9/26 0:02")
-    records = spark.createDataFrame([row], SUBMISSION_RECORDS)
-    for _ in range(2):
-        append_records(spark, records, str(tmp_path / "records"))
-    assert spark.read.parquet(str(tmp_path / "records")).count() == 1
-
-
-def test_a_job_takes_back_its_own_lock(spark, tmp_path):
-    target = str(tmp_path / "table")
-    held = exclusive(spark, target, owner="stream")
-    held.__enter__()  # as if the job had died here
-    with exclusive(spark, target, owner="stream"):
-        pass
-    with pytest.raises(RuntimeError), exclusive(spark, target, owner="other"):
-        pass
-    held.__exit__(None, None, None)
-
-
 def test_a_point_needs_digits(spark):
     df = spark.createDataFrame([("1.",), ("1.0",), ("1",)], "s string")
     assert [r[0] for r in df.select(label_number(F.col("s"))).collect()] == [None, 1, 1]
-
-
-def test_a_working_writer_keeps_an_old_lock(spark, tmp_path):
-    target = str(tmp_path / "table")
-    with exclusive(spark, target, stale_after=2):
-        time.sleep(3.5)
-        with pytest.raises(RuntimeError), exclusive(spark, target, stale_after=2):
-            pass
-    with exclusive(spark, target, stale_after=2):
-        pass
-    assert [f for f in os.listdir(tmp_path) if not f.endswith(".crc")] == []

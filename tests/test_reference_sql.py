@@ -58,8 +58,6 @@ CASES = [
     (submissions.score_submissions, submissions.SUBMISSION_SCORES_SQL),
     (submissions.score_submissions_custom_stop_words, submissions.CUSTOM_STOP_WORD_SCORES_SQL),
     (submissions.submission_records, submissions.RECORDS_SQL),
-    (submissions.append_submission_records, submissions.TABLE_AFTER_APPEND_SQL),
-    (submissions.submit_and_refresh, submissions.REFRESHED_SUMMARY_SQL),
 ]
 
 

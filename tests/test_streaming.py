@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from skymood.operators import reports as R
 from skymood.operators.model import SentimentModel
+from skymood.operators.records import appended_records
 from skymood.plans import reporting, submissions
 from skymood.plans.common import trained
+from skymood.sources.files import read_summary_csv
 from skymood.streaming import jobs as S
 
 
@@ -41,7 +43,6 @@ def test_hourly_summary_stream_equals_batch(spark, request, table, tmp_path):
     S.hourly_summary(spark, model, source, out, ckpt, files_per_batch=1).awaitTermination()
     _stage(paths, source, [2, 3])
     S.hourly_summary(spark, model, source, out, ckpt, files_per_batch=1).awaitTermination()
-    from skymood.sources.files import read_summary_csv
     got = read_summary_csv(spark, out).orderBy(F.col("date").asc_nulls_first(),
                                                F.col("hour").asc_nulls_first())
     assert rows_of(got) == rows_of(reporting.sentiment_by_date_hour(spark, small))
@@ -73,17 +74,21 @@ def test_submissions_stream_equals_batch(spark, request, table, tmp_path):
     subs = spark.read.parquet(f"{small}/submissions.parquet")
     # Retries and repeated deliveries land in different files: split by row, not by seq.
     paths = _split(subs, str(tmp_path / "split"), 3, "received_at")
-    source, work = str(tmp_path / "in"), str(tmp_path / "work")
+    source, work, tables = str(tmp_path / "in"), str(tmp_path / "work"), [str(tmp_path / t) for t in "ab"]
+    for path in tables:
+        tweets.repartition(2).write.parquet(path)
     _stage(paths, source, [2])
-    S.submissions(spark, model, tweets, source, work, files_per_batch=1).awaitTermination()
+    S.submissions(spark, model, tables[0], source, work, files_per_batch=1).awaitTermination()
+    # Tweets that others add to the table meanwhile are covered too.
+    for path in tables:
+        tweets.limit(50).write.mode("append").parquet(path)
     _stage(paths, source, [0, 1])
-    S.submissions(spark, model, tweets, source, work, files_per_batch=1).awaitTermination()
-    from skymood.sources.files import read_summary_csv
+    S.submissions(spark, model, tables[0], source, work, files_per_batch=1).awaitTermination()
     got = read_summary_csv(spark, f"{work}/summary").orderBy(
         F.col("date").asc_nulls_first(), F.col("hour").asc_nulls_first())
-    assert rows_of(got) == rows_of(submissions.submit_and_refresh(spark, small))
-    records = S.records_written(spark, work)
-    expected = submissions.submission_records(spark, small)
+    assert rows_of(got) == rows_of(submissions.submit_and_refresh(spark, small, tables[1], str(tmp_path / "summary")))
+    records = appended_records(spark.read.parquet(tables[0])).drop("tweet_id")
+    expected = submissions.submission_records(spark, small).drop("tweet_id")
     assert records.count() == expected.count() == subs.select("seq").distinct().count()
     assert records.exceptAll(expected).count() == 0
 
