@@ -116,14 +116,17 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def signatures(documents: DataFrame) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, a digest of the set, its band keys and packed bits."""
+    """Per row: ``doc_id``, ``version``, ``n_shingles``, a digest of the set, its band keys and packed bits.
+
+    ``version`` is a hash of the text, which tells rows with the same id apart.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             start = 0
             for texts in slices_by_bytes(batch.column("text"), 2 << 20):
                 sets, offsets = shingle_sets(*text_bytes(texts))
                 sizes = np.diff(offsets)
-                ids = batch.column("doc_id").slice(start, len(texts))
+                ids, version = (batch.column(c).slice(start, len(texts)) for c in ("doc_id", "version"))
                 start += len(texts)
                 full = sizes > 0
                 least = minima(sets, offsets)
@@ -138,19 +141,19 @@ def signatures(documents: DataFrame) -> DataFrame:
                 digest = [blake2b(sets[a:b].tobytes(), digest_size=16).digest() if b > a else None
                           for a, b in zip(offsets[:-1], offsets[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(sizes, pa.int64()), pa.array(digest, pa.binary()),
+                    [ids, version, pa.array(sizes, pa.int64()), pa.array(digest, pa.binary()),
                      bands, pa.array(packed, pa.binary())],
-                    ["doc_id", "n_shingles", "digest", "bands", "packed"])
+                    ["doc_id", "version", "n_shingles", "digest", "bands", "packed"])
 
-    return documents.select("doc_id", "text").mapInArrow(
-        sign, "doc_id long, n_shingles long, digest binary, bands array<long>, packed binary")
+    return documents.select("doc_id", F.xxhash64("text").alias("version"), "text").mapInArrow(
+        sign, "doc_id long, version long, n_shingles long, digest binary, bands array<long>, packed binary")
 
 
 def _loose_links(threshold: float):
     """Links, a star for each cluster, between rows of a bucket with a high enough estimate."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["band", "left", "right"]):
-            ids = table.column("doc_id").to_numpy()
+            ids = table.column("node").to_numpy()
             packed = np.frombuffer(b"".join(table.column("packed").to_pylist()), np.uint64).reshape(-1, PACKED)
             group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             side = table.column("side").to_numpy()
@@ -173,7 +176,7 @@ def _set_links(percent: int):
     """Links, a star for each cluster, between rows of a group whose full sets are similar enough."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["cluster", "left", "right"], 2_000):
-            ids = table.column("doc_id").to_numpy()
+            ids = table.column("node").to_numpy()
             column = table.column("shingles").combine_chunks()
             values, at = column.flatten().to_numpy(), column.offsets.to_numpy()
             at = at - at[0]
@@ -214,40 +217,50 @@ def _with_shingles(documents: DataFrame) -> DataFrame:
                 start += len(texts)
                 values, offsets = shingle_sets(*text_bytes(texts))
                 hashed = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("cluster"), hashed],
-                                                 ["doc_id", "cluster", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column("node"), part.column("cluster"), hashed],
+                                                 ["node", "cluster", "shingles"])
 
-    return documents.select("doc_id", "cluster", "text").mapInArrow(
-        sets, "doc_id long, cluster long, shingles array<long>")
+    return documents.select("node", "cluster", "text").mapInArrow(
+        sets, "node long, cluster long, shingles array<long>")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80) -> DataFrame:
     """Group documents linked by shingle sets with at least ``percent`` of their union in common.
 
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the least doc_id
-    reachable over links) and ``kept`` (whether that is the document itself),
-    one row per document. Equal sets are always linked; they are compared
+    reachable over links) and ``kept`` (whether that is the document's own),
+    one row for each row. Equal sets are always linked; they are compared
     once. Texts that are null or without words have no shingles and link with
-    nothing. ``doc_id`` should be unique; rows that repeat one get the same
-    answer, and rows without one a null for ``kept``. A pair at the threshold of 80 becomes a candidate with a chance
-    above 0.998, at 85 above 0.9999; no group, bucket or partner is capped.
+    nothing. Rows that repeat an id are compared each by its own text. Rows
+    without an id take part too: they are kept where no row of their group has
+    an id. An empty table gives an empty result. A pair at the threshold of 80
+    becomes a candidate with a chance above 0.998, at 85 above 0.9999; no
+    group, bucket or partner is capped.
     """
     signed = written(signatures(documents), "signatures")
+    # Each set is a node with a number of its own, whatever ids its documents have.
     distinct = written(signed.filter("digest is not null").groupBy("digest").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"),
-        F.first("packed").alias("packed")), "distinct-sets")
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "version")).alias("lead"), F.first("bands").alias("bands"),
+        F.first("packed").alias("packed")).select("digest", "lead.doc_id", "lead.version", "bands", "packed")
+        .withColumn("node", F.monotonically_increasing_id()), "distinct-sets")
     # Only documents that share a band are sent there with their packed bits.
-    bands = distinct.select("doc_id", "packed", F.explode("bands").alias("band"))
-    loose = block_pairs(bands, "band", "doc_id").mapInArrow(
+    bands = distinct.select("node", "packed", F.explode("bands").alias("band"))
+    loose = block_pairs(bands, "band", "node").mapInArrow(
         _loose_links(percent / 100 - SLACK), "a long, b long")
     clustered = components(loose)
-    clusters = clustered.union(clustered.select("component", "component").distinct()).toDF("doc_id", "cluster")
-    sets = written(_with_shingles(documents.select("doc_id", "text").join(clusters, "doc_id")), "cluster-sets")
-    links = block_pairs(sets, "cluster", "doc_id").mapInArrow(_set_links(percent), "a long, b long")
+    clusters = clustered.union(clustered.select("component", "component").distinct()).toDF("node", "cluster")
+    # The text of a set is that of its leading document, of which there may be several equal rows.
+    named = F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id")
+    leading = distinct.join(clusters, "node").select(named, "version", "node", "cluster")
+    texts = documents.select(named, F.xxhash64("text").alias("version"), "text").join(leading, ["id", "version"])
+    sets = written(_with_shingles(texts).dropDuplicates(["node"]), "cluster-sets")
+    links = block_pairs(sets, "cluster", "node").mapInArrow(_set_links(percent), "a long, b long")
     # Each distinct set leads the documents that have it.
-    found = distinct.select("digest", F.col("doc_id").alias("node")).join(components(links), "node", "left")
-    leads = found.select("digest", F.coalesce("component", "node").alias("component"))
-    grouped = F.coalesce("component", "doc_id")
+    found = written(distinct.select("digest", "doc_id", "node").join(components(links), "node", "left").select(
+        "digest", "doc_id", F.coalesce("component", "node").alias("component")), "set-groups")
+    least = found.groupBy("component").agg(F.min("doc_id").alias("least"))
+    leads = found.join(least, "component").select("digest", "least")
+    component = F.when(F.col("digest").isNull(), F.col("doc_id")).otherwise(F.col("least"))
     return (signed.select("doc_id", "n_shingles", "digest").join(leads, "digest", "left")
-            .select("doc_id", "n_shingles", grouped.alias("component_id"),
-                    (grouped == F.col("doc_id")).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"))
+            .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.col("component_id").isNull())))

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skymood.llm.tables import written
+from skymood.llm.tables import free_name, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 # Budgets up to this many words are solved exactly by the dynamic programme.
@@ -169,8 +169,8 @@ def mixed(documents: DataFrame, seed: int = 17, most: int = 3) -> DataFrame:
     Rows are numbered and written first, so that each gets its own number of
     copies, whether or not it has an id that no other row has.
     """
-    rows = written(documents.withColumn("_row", F.monotonically_increasing_id()), "mix-rows")
-    plan = mix_plan(rows, seed, most, keep=("_row",)).filter("copies > 0").select(
-        "_row", F.col("copies").alias("_copies"))
-    return (rows.join(plan, "_row").withColumn("_copies", F.explode(F.sequence(F.lit(1), "_copies")))
+    row, copies = free_name(documents, "_row"), free_name(documents, "_copies")
+    rows = written(documents.withColumn(row, F.monotonically_increasing_id()), "mix-rows")
+    plan = mix_plan(rows, seed, most, keep=(row,)).filter("copies > 0").select(row, F.col("copies").alias(copies))
+    return (rows.join(plan, row).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
             .select(*documents.columns))

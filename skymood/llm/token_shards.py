@@ -101,20 +101,21 @@ def write_shards(documents: DataFrame, path: str, ranks_file: str, key: int = 7,
                  shard_bytes: int = 64 << 20) -> None:
     """Write every document's token sequences in permuted order below ``path``.
 
-    There is a shard for each ``shard_bytes`` of text, and at least one for
-    each of the session's shuffle partitions, in folders ``shard=0`` and so
-    on. The order depends on ids, lengths and ``key``, not on how the table
-    is stored. Null and empty texts have no sequence; null ids count as 0.
+    Shards lie in folders ``shard=0`` and so on. None is larger than about
+    ``shard_bytes``, and there is at least one for each of the session's shuffle
+    partitions. The order depends on ids, lengths and ``key``, not on how the
+    table is stored. Null and empty texts have no sequence; null ids count as
+    0. Without any sequence the folder holds no shard, and reads as empty.
     """
     spark = documents.sparkSession
     size = F.octet_length("text")
-    least, most, longest, total = documents.agg(
-        F.min("doc_id"), F.max("doc_id"), F.max(size), F.sum(size)).first()
     # A token has at least a byte, which bounds a document's sequences.
+    least, most, longest, records = documents.agg(
+        F.min("doc_id"), F.max("doc_id"), F.max(size), F.sum(F.ceil(size / LENGTH))).first()
     per_document = (longest or 0) // LENGTH + 1
     least = min(least or 0, 0) if least is None or least <= 0 else least
     count = min(MOST_NUMBERS, max(1, (most or 0) - least + 1) * per_document)
-    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(total or 0) // shard_bytes))
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(records or 0) * RECORD.itemsize // shard_bytes))
     with open(ranks_file, "rb") as file:
         ranks = file.read()
     rows = documents.select("doc_id", "text").mapInArrow(
@@ -125,9 +126,15 @@ def write_shards(documents: DataFrame, path: str, ranks_file: str, key: int = 7,
      .write.partitionBy("shard").option("lineSep", "\0\0").text(path))
 
 
+def _shard_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.format("binaryFile").load(path)
+    # A folder without shards has no folder names to take the column from.
+    return files if "shard" in files.columns else files.withColumn("shard", F.lit(0)).limit(0)
+
+
 def shard_table(spark: SparkSession, path: str) -> DataFrame:
     """Per shard file: ``shard``, ``file``, ``records`` and the slot of its first record."""
-    files = (spark.read.format("binaryFile").load(path)
+    files = (_shard_files(spark, path)
              .select("shard", F.col("path").alias("file"), (F.col("length") / RECORD.itemsize).cast("long").alias("records")))
     return files.withColumn("first_slot", F.expr("sum(records) over (order by shard, file) - records"))
 
@@ -135,7 +142,7 @@ def shard_table(spark: SparkSession, path: str) -> DataFrame:
 def read_shards(spark: SparkSession, path: str, from_slot: int = 0) -> DataFrame:
     """The records from ``from_slot`` on: slot, doc_id, part, shard, byte offset in its file and ids."""
     table = shard_table(spark, path).filter(F.col("first_slot") + F.col("records") > from_slot)
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content")
+    files = _shard_files(spark, path).select(F.col("path").alias("file"), "content")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,7 +17,7 @@ from hashlib import blake2b
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skymood.llm.arrow import whole_groups
@@ -111,28 +111,30 @@ def learn_code(sample: np.ndarray, rows: int, least_cosine: float, missed: float
 
 
 def _encode(code: BinaryCode, width: int):
-    """Per usable vector: its id, a digest of its direction, its packed bits, table keys and whether it is central."""
+    """Per usable vector: a digest of its direction, its packed bits, table keys and whether it is central."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good, rows = unit_rows(batch.column("embedding"), width)
             bits = code.bits(rows)
             keys = code.keys(bits)
             packed = np.packbits(bits, axis=1)
+            known = batch.take(pa.array(good))
             yield pa.RecordBatch.from_arrays([
-                batch.column("vec_id").take(pa.array(good)),
+                known.column("vec_id"), known.column("embedding").cast(pa.list_(pa.float64())),
                 pa.array([blake2b((r + 0.0).tobytes(), digest_size=16).digest() for r in rows], pa.binary()),
                 pa.array([p.tobytes() for p in packed], pa.binary()),
                 pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * keys.shape[1], pa.int32()),
                                          pa.array(keys.reshape(-1))),
-                pa.array(code.central(rows))], ["vec_id", "digest", "code", "keys", "central"])
-    return encode
+                pa.array(code.central(rows))], ["vec_id", "embedding", "digest", "code", "keys", "central"])
+    return encode, ("vec_id long, embedding array<double>, digest binary, code binary, keys array<long>,"
+                    " central boolean")
 
 
 def _code_links(most_apart: int):
     """Links, a star for each cluster, between rows of a bucket whose codes differ in few bits."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["key", "left", "right"]):
-            ids = table.column("vec_id").to_numpy()
+            ids = table.column("node").to_numpy()
             code = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(len(ids), -1)
             group = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
             side = table.column("side").to_numpy()
@@ -154,7 +156,7 @@ def _vector_links(least_cosine: float, width: int):
     """Per row of a group: how many vectors it links with there, and the first row it reaches."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["cluster", "left", "right"], 5_000):
-            ids = table.column("vec_id").to_numpy()
+            ids = table.column("node").to_numpy()
             copies = table.column("copies").to_numpy()
             side = table.column("side").to_numpy()
             _, rows = unit_rows(table.column("embedding").combine_chunks(), width)
@@ -168,7 +170,7 @@ def _vector_links(least_cosine: float, width: int):
                 links[a:b] = near @ copies[a:b]
                 first[a:b] = ids[a + least_linked(b - a, *np.nonzero(near))]
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(first)],
-                                             ["vec_id", "links", "first"])
+                                             ["node", "links", "first"])
     return link
 
 
@@ -177,55 +179,72 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.95, sample: int = 2
 
     Takes ``vec_id`` and ``embedding``; returns ``vec_id``, ``n_links``
     (other vectors linked directly), ``component_id`` (the least vec_id
-    reachable over links) and ``kept`` (whether that is the vector itself).
-    Vectors that are null, zero, hold a null or non-finite value, or have
-    another length than most link with nothing. Equal directions are compared
-    once. The codes are learned from about ``sample`` vectors by hash; every
-    vector is indexed and compared.
+    reachable over links) and ``kept`` (whether that is the vector's own), one
+    row for each row. Vectors that are null, empty or zero, or hold a null or
+    non-finite value, link with nothing; others link with those of their
+    length. Rows that repeat an id are compared each by its own vector. Rows
+    without an id take part too: they are kept where no row of their group
+    has an id. An empty table gives an empty result.
+
+    The codes are learned from about ``sample`` vectors by hash; every vector is
+    indexed and compared, equal directions once.
     """
     rows = vectors.select("vec_id", "embedding")
-    sizes = rows.groupBy(F.size("embedding").alias("width")).count().filter("width > 0")
-    common = sizes.orderBy(F.desc("count"), "width").first()
-    plain = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"),
-                        F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    if common is None:
-        return plain
-    width, count = common
+    sizes = rows.groupBy(F.size("embedding").alias("width")).count().filter("width > 0").collect()
+    linked = [found for width, count in sorted(map(tuple, sizes))
+              if (found := _linked(rows.filter(F.size("embedding") == width), width, count, least_cosine, sample))]
+    none = rows if not linked else rows.filter(~F.coalesce(_usable(F.col("embedding")), F.lit(False)))
+    out = none.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    for found in linked:
+        out = out.union(found)
+    own = F.col("vec_id") == F.col("component_id")
+    return out.withColumn("kept", F.coalesce(own, F.col("component_id").isNull()))
+
+
+def _usable(embedding: Column) -> Column:
+    """Whether a vector has a direction: only finite values, not all zero."""
+    finite = F.forall(embedding, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return finite & F.exists(embedding, lambda x: x != 0)
+
+
+def _linked(rows: DataFrame, width: int, count: int, least_cosine: float, sample: int) -> DataFrame | None:
+    """``vec_id``, ``n_links`` and ``component_id`` of the usable vectors of one length; None if there are none."""
+    usable = rows.filter(_usable(F.col("embedding")))
     # With the vector, rows without an id are sampled like all others; equal vectors count once.
     picked = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(1_000_003)) < 1_000_003 * min(1.0, sample / count)
-    chosen = rows.filter(picked).select("embedding").distinct().toArrow()
-    _, learned = unit_rows(chosen.column(0).combine_chunks(), width)
+    learned = _sampled(usable.filter(picked), width)
+    if not len(learned):  # few usable vectors among many
+        learned = _sampled(usable.limit(sample), width)
     if not len(learned):
-        return plain
+        return None
     code = learn_code(learned, count, least_cosine)
     total = code.rotation.shape[1]
     most_apart = math.ceil(total * code.flip + 5 * math.sqrt(total * code.flip * (1 - code.flip)))
-    coded = written(rows.mapInArrow(
-        _encode(code, width), "vec_id long, digest binary, code binary, keys array<long>, central boolean"), "codes")
+    coded = written(usable.mapInArrow(*_encode(code, width)), "codes")
+    # Each direction is a node with a number of its own, whatever ids its vectors have.
     distinct = written(coded.groupBy("digest").agg(
-        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"),
-        F.first("code").alias("code"), F.first("keys").alias("keys"),
-        F.first("central").alias("central")), "distinct-codes")
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"),
+        F.first("code").alias("code"), F.first("keys").alias("keys"), F.first("central").alias("central"))
+        .withColumn("node", F.monotonically_increasing_id()), "distinct-codes")
     # Central vectors also share one key, under which their codes are equal, so that all are compared.
     same_code = F.lit(bytearray(-(-total // 8)))
-    tables = distinct.select("vec_id", "code", F.explode("keys").alias("key")).union(
-        distinct.filter("central").select("vec_id", same_code, F.lit(-1).cast("long")))
-    clustered = components(block_pairs(tables, "key", "vec_id").mapInArrow(
+    tables = distinct.select("node", "code", F.explode("keys").alias("key")).union(
+        distinct.filter("central").select("node", same_code, F.lit(-1).cast("long")))
+    clustered = components(block_pairs(tables, "key", "node").mapInArrow(
         _code_links(most_apart), "a long, b long"))
-    clusters = clustered.union(clustered.select("component", "component").distinct()).toDF("vec_id", "cluster")
-    # A repeated id stands for one vector here, as a cluster compares each id once.
-    members = (clusters.join(distinct.select("vec_id", "copies"), "vec_id")
-               .join(rows.groupBy("vec_id").agg(F.first("embedding").alias("embedding")), "vec_id"))
-    found = written(block_pairs(members, "cluster", "vec_id").mapInArrow(
-        _vector_links(least_cosine, width), "vec_id long, links long, first long"), "vector-links")
-    linked = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    grouped = components(found.select(F.col("vec_id").alias("a"), F.col("first").alias("b")))
-    leads = (distinct.select("digest", "copies", "vec_id").join(linked, "vec_id", "left")
-             .join(grouped.withColumnRenamed("node", "vec_id"), "vec_id", "left")
-             .select("digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                     F.coalesce("component", "vec_id").alias("component_id")))
-    known = coded.select("vec_id", "digest").distinct().join(leads, "digest").drop("digest")
-    component = F.coalesce("component_id", "vec_id")
-    return (rows.select("vec_id").join(known, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-                    component.alias("component_id"), (component == F.col("vec_id")).alias("kept")))
+    clusters = clustered.union(clustered.select("component", "component").distinct()).toDF("node", "cluster")
+    members = clusters.join(distinct.select("node", "copies", "embedding"), "node")
+    found = written(block_pairs(members, "cluster", "node").mapInArrow(
+        _vector_links(least_cosine, width), "node long, links long, first long"), "vector-links")
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    grouped = components(found.select(F.col("node").alias("a"), F.col("first").alias("b")))
+    leads = written(distinct.select("digest", "copies", "vec_id", "node").join(links, "node", "left")
+                    .join(grouped, "node", "left").withColumn("component", F.coalesce("component", "node")), "leads")
+    least = leads.groupBy("component").agg(F.min("vec_id").alias("component_id"))
+    known = leads.join(least, "component").select(
+        "digest", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    return coded.select("vec_id", "digest").join(known, "digest").select("vec_id", "n_links", "component_id")
+
+
+def _sampled(rows: DataFrame, width: int) -> np.ndarray:
+    return unit_rows(rows.select("embedding").distinct().toArrow().column(0).combine_chunks(), width)[1]
