@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymood.llm import language, minhash, mixing, pieces, toxicity
-from skymood.llm.tables import read_wide, written
+from skymood.llm.tables import free_name, read_wide, written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose toxicity score is below 0.7."""
     model = toxicity.train(docs, read_wide(spark, sf_dir, "labels"))
-    scored = docs.withColumn("_toxic", toxicity.toxicity(F.col("text"), model)["score"])
-    return scored.filter("_toxic < 0.7").select(*docs.columns)
+    name = free_name(docs, "toxic")
+    scored = docs.withColumn(name, toxicity.toxicity(F.col("text"), model)["score"])
+    return scored.filter(F.col(name) < 0.7).select(*docs.columns)
 
 
 def set_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,11 +36,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     an id take part like any other, and give way to those with one.
     """
     unnamed = F.lit(2**62) + F.pmod(F.xxhash64("text"), F.lit(2**62))
-    named = docs.withColumn("_near_id", F.coalesce("doc_id", unnamed))
-    groups = minhash.near_duplicates(named.select(F.col("_near_id").alias("doc_id"), "text"), 80)
-    kept = groups.filter("kept").select(F.col("doc_id").alias("_near_id")).distinct()
-    return (named.join(kept, "_near_id", "left_semi").dropDuplicates(["_near_id", "text"])
-            .select(*docs.columns))
+    name = free_name(docs, "near_id")
+    named = docs.withColumn(name, F.coalesce("doc_id", unnamed))
+    groups = minhash.near_duplicates(named.select(F.col(name).alias("doc_id"), "text"), 80)
+    kept = groups.filter("kept").select(F.col("doc_id").alias(name)).distinct()
+    return named.join(kept, name, "left_semi").dropDuplicates([name, "text"]).select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,8 +49,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the ``ids`` of each document's vocabulary pieces."""
-    return docs.withColumn("ids", pieces.encode(F.col("text"), pieces.vocabulary(pieces.default_model())))
+    """Add the ``ids`` of each document's vocabulary pieces, as ``ids_`` where the table has such a column."""
+    return docs.withColumn(free_name(docs, "ids"), pieces.encode(F.col("text"), pieces.vocabulary(pieces.default_model())))
 
 
 STAGES = [
