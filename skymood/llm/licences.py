@@ -52,6 +52,48 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION
 WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+# Notices by which works say that a licence applies, in their usual paragraphs.
+APACHE_NOTICE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""
+GNU_NOTICE = ("{subject} is free software: you can redistribute it and/or modify it under the terms of the GNU"
+              " {kind}General Public License as published by the Free Software Foundation{comma} {version}")
+MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def notices() -> list[tuple[str, str]]:
+    """SPDX identifiers with the paragraphs that works put at their top."""
+    found = [("Apache-2.0", APACHE_NOTICE), ("Apache-2.0", APACHE_NOTICE.split("\n\n")[0]), ("MPL-2.0", MPL_NOTICE)]
+    for short, kind, numbers in (("GPL", "", "23"), ("LGPL", "Lesser ", "3"), ("AGPL", "Affero ", "3")):
+        for number in numbers:
+            for end, version in (("or-later", f"either version {number} of the License, or (at your option) any later version."),
+                                 ("only", f"version {number} of the License."), ("only", f"version {number}.")):
+                found += [(f"{short}-{number}.0-{end}", GNU_NOTICE.format(
+                    subject=subject, kind=kind, comma=comma, version=version))
+                    for subject in ("This program", "This file", "This software", "This library", "It")
+                    for comma in (",", ";")]
+    for terms, name in CREATIVE_COMMONS.items():
+        for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+            full = f"Creative Commons {name} {version} {scope}"
+            found += [(f"CC-{terms}-{version}", f"{opening}{full}{end}")
+                      for opening in ("", "Licensed under a ", "Licensed under the ", "This work is licensed under a ",
+                                      "This work is licensed under the ", "This article is licensed under a ",
+                                      "Except where otherwise noted, this work is licensed under a ")
+                      for end in ("", " License", " (CC {}) License".format(f"{terms} {version}"))]
+    return found
+
 
 def full_texts() -> list[tuple[str, str]]:
     """SPDX identifiers with entire licence texts, also without the advice on use that follows some."""
@@ -87,10 +129,12 @@ def known_texts() -> list[tuple[str, str]]:
         "LGPL-3.0-only": "GNU Lesser General Public License, version 3",
         "AGPL-3.0-only": "GNU Affero General Public License, version 3",
     }
-    for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND"):
+    for terms in CREATIVE_COMMONS:
         for version in ("2.0", "2.5", "3.0", "4.0"):
             names[f"CC-{terms}-{version}"] = f"CC {terms} {version}"
-    texts = full_texts()
+    texts = full_texts() + notices()
+    texts += [(later, f"SPDX-License-Identifier: {later}") for later in (
+        "GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later")]
     for licence, name in names.items():
         for article in ("", "the "):
             texts.append((licence, article + name))
@@ -143,7 +187,8 @@ def scan_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``whole_text`` (null if the text is no licence) and
     ``licences``, sorted and without repeats, empty for most documents and
-    for null texts. Rows that repeat a doc_id are one document. ``digests``
+    for null texts; a licence text as a whole is only itself. Rows that repeat a doc_id are one document,
+    and so are all rows without one. ``digests``
     is the list of known licences, which is small and is sent to every task.
     """
     plain = documents.select("doc_id", _plain(F.col("text")).alias("plain"))
@@ -166,6 +211,10 @@ def scan_licences(documents: DataFrame, digests: DataFrame) -> DataFrame:
     # The paragraphs of the three-clause BSD licence include all of the two-clause one.
     quoted = F.when(F.array_contains("quoted", "BSD-3-Clause"), F.array_remove("quoted", "BSD-2-Clause")).otherwise(
         F.col("quoted"))
-    found = found.select("doc_id", "whole_text", F.sort_array(F.array_union("named", quoted)).alias("licences"))
-    return (documents.select("doc_id").distinct().join(found, "doc_id", "left")
-            .withColumn("licences", F.coalesce("licences", F.array().cast("array<string>"))))
+    # A licence's text may hold notices for its users to copy, which say nothing about the text itself.
+    licences = F.when(F.col("whole_text").isNotNull(), F.array("whole_text")).otherwise(
+        F.sort_array(F.array_union("named", quoted)))
+    found = found.select("doc_id", "whole_text", licences.alias("licences"))
+    found = found.withColumnRenamed("doc_id", "_id")
+    return (documents.select("doc_id").distinct().join(found, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+            .select("doc_id", "whole_text", F.coalesce("licences", F.array().cast("array<string>")).alias("licences")))

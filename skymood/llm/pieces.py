@@ -22,7 +22,11 @@ from pyspark.sql import functions as F
 from skymood.llm.arrow import slices_by_bytes
 
 MARKER = "▁"
+# Chunks, and ids of theirs, that a task remembers.
 MOST_REMEMBERED = 200_000
+MOST_IDS = 4_000_000
+# Longer chunks, such as texts without spaces, are encoded in parts of this many bytes.
+PART = 1 << 16
 
 
 @dataclass
@@ -86,8 +90,60 @@ class Vocabulary:
     trie: DoubleArray
     chunk: str  # pattern of the parts that can be encoded each on its own
 
+    def encode_long(self, chunk: bytes, part: int = PART) -> np.ndarray:
+        """The ids of the best split of one chunk of any length.
+
+        The best split of a part need not be that of the whole near the part's
+        end. But any split of the whole stops at one of the last places of the
+        part, no piece being longer than they span. Where the best ways to all
+        of them have come together, they are settled, and the next part begins.
+        """
+        longest, out, start, size = max(map(len, self.texts)), [], 0, part
+        while start + size < len(chunk):
+            source, ids, back = self._best_ways([chunk[start:start + size]])
+            at = np.arange(size - min(longest, size) + 1, size + 1)
+            while at[0] != at[-1]:
+                at = np.unique(np.append(at[:-1], source[back[at[-1]]]))
+            settled, taken = int(at[0]), []
+            if not settled:
+                size *= 2
+                continue
+            place = settled
+            while place:
+                taken.append(ids[back[place]])
+                place = source[back[place]]
+            out.append(np.array(taken[::-1], np.int32))
+            start, size = start + settled, part
+        return np.concatenate([*out, self.encode_chunks([chunk[start:]])[0]])
+
     def encode_chunks(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the best split of each chunk, end to end, and their offsets."""
+        source, ids, back = self._best_ways(chunks)
+        sizes = np.array([len(c) for c in chunks])
+        ends = np.cumsum(sizes)
+        # Go back from the ends, all chunks a piece at a time.
+        at, who, taken, owner = ends + np.arange(len(chunks)), np.arange(len(chunks)), [], []
+        first = ends - sizes + np.arange(len(chunks))
+        while True:
+            open_ = at > first[who]
+            at, who = at[open_], who[open_]
+            if not len(at):
+                break
+            taken.append(ids[back[at]])
+            owner.append(who)
+            at = source[back[at]]
+        if not taken:
+            return np.zeros(0, np.int32), np.zeros(len(chunks) + 1, np.int64)
+        taken, owner = np.concatenate(taken[::-1]), np.concatenate(owner[::-1])
+        order = np.argsort(owner, kind="stable")
+        return (taken[order].astype(np.int32),
+                np.append(0, np.cumsum(np.bincount(owner, minlength=len(chunks)))))
+
+    def _best_ways(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Steps from place to place, by where they begin and their piece, and the best last step to each place.
+
+        A chunk has a place before each byte and one at its end.
+        """
         data = np.frombuffer(b"".join(chunks), np.uint8).astype(np.int64)
         sizes = np.array([len(c) for c in chunks])
         ends = np.cumsum(sizes)
@@ -127,23 +183,7 @@ class Vocabulary:
             better = np.flatnonzero(score > best[target[low:high]])
             best[target[low + better]] = score[better]
             back[target[low + better]] = low + better
-        # Go back from the ends, all chunks a piece at a time.
-        at, who, taken, owner = ends + np.arange(len(chunks)), np.arange(len(chunks)), [], []
-        first = ends - sizes + np.arange(len(chunks))
-        while True:
-            open_ = at > first[who]
-            at, who = at[open_], who[open_]
-            if not len(at):
-                break
-            taken.append(ids[back[at]])
-            owner.append(who)
-            at = source[back[at]]
-        if not taken:
-            return np.zeros(0, np.int32), np.zeros(len(chunks) + 1, np.int64)
-        taken, owner = np.concatenate(taken[::-1]), np.concatenate(owner[::-1])
-        order = np.argsort(owner, kind="stable")
-        return (taken[order].astype(np.int32),
-                np.append(0, np.cumsum(np.bincount(owner, minlength=len(chunks)))))
+        return source, ids, back
 
 
 def vocabulary(model_file: str) -> Vocabulary:
@@ -200,13 +240,18 @@ class _Memory:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each text, end to end, and their offsets."""
-        if len(self.known) > MOST_REMEMBERED:
+        if len(self.known) > MOST_REMEMBERED or len(self.ids) > MOST_IDS:
             self.clear()
         find = re.compile(self.words.chunk).findall
         parts = [find(f" {t}") if t else [] for t in texts]
         new = list({c for p in parts for c in p} - self.known.keys())
         if new:
-            ids, offsets = self.words.encode_chunks([c.encode() for c in new])
+            new.sort(key=len)
+            short = [c.encode() for c in new if len(c) <= PART // 4]
+            ids, offsets = self.words.encode_chunks(short) if short else (np.zeros(0, np.int32), np.zeros(1, np.int64))
+            long = [self.words.encode_long(c.encode()) for c in new[len(short):]]
+            ids = np.concatenate([ids, *long])
+            offsets = np.append(offsets, offsets[-1] + np.cumsum([len(x) for x in long], dtype=np.int64))
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.starts = np.append(self.starts, offsets[1:] + len(self.ids))
             self.ids = np.append(self.ids, ids)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from skymood.llm import components, minhash, neighbours, token_shards, vectors
+from skymood.llm import components, licences, minhash, neighbours, pieces, token_shards, vectors
 
 WORDS = ["ka", "lo", "mi", "ner", "tu", "da", "fo", "gin", "hu", "sel"]
 
@@ -94,3 +94,43 @@ def test_the_pipeline_keeps_all_columns(spark, small):
     rows = docs.collect()
     assert rows and docs.columns[-1] == "ids_"
     assert all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in own)
+
+
+def test_long_words_are_encoded_in_parts():
+    words = pieces.vocabulary(pieces.default_model())
+    rng = np.random.default_rng(6)
+    text = "".join(rng.choice(["nation", "al", "ity", "東京", "x", "é", "aaaa", "ing", "\x01"], 3000)).encode()
+    whole, _ = words.encode_chunks([text])
+    for part in (10, 100, 5000):
+        assert list(words.encode_long(text, part)) == list(whole)
+
+
+def test_texts_without_spaces_decode(spark):
+    words = pieces.vocabulary(pieces.default_model())
+    table = spark.createDataFrame([("ab" * 60_000 + " end",), ("東京" * 30_000,), ("short words",)], "text string")
+    back = table.select("text", pieces.decode(pieces.encode(F.col("text"), words), words).alias("back"))
+    assert all(r["text"] == r["back"] for r in back.collect())
+
+
+def test_common_licence_notices(spark):
+    # Usual notices at the top of files and pages, some inside comments.
+    apache = "\n".join(f" * {line}".rstrip() for line in licences.APACHE_NOTICE.split("\n"))
+    texts = {
+        "Apache-2.0": f"/*\n * Copyright 2020 A. Person\n *\n{apache}\n */\nint x;",
+        "CC-BY-4.0": "My page\n\nThis work is licensed under a Creative Commons Attribution 4.0 International License.\n",
+        "GPL-3.0-or-later": "# This program is free software: you can redistribute it and/or modify\n"
+                            "# it under the terms of the GNU General Public License as published by\n"
+                            "# the Free Software Foundation, either version 3 of the License, or\n"
+                            "# (at your option) any later version.\n#\n# This program is distributed in the hope\n",
+        "GPL-2.0-or-later": "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;",
+    }
+    found = {r["doc_id"]: r["licences"] for r in licences.scan_licences(
+        spark.createDataFrame(list(texts.items()), "doc_id string, text string"),
+        licences.licence_digests(spark)).collect()}
+    assert found == {name: [name] for name in texts}
+
+
+def test_licences_of_documents_without_an_id(spark):
+    rows = spark.createDataFrame([(None, "MIT License"), (None, "nothing"), (1, "MIT License")], "doc_id long, text string")
+    found = licences.scan_licences(rows, licences.licence_digests(spark)).collect()
+    assert sorted((r["doc_id"] or 0, r["licences"]) for r in found) == [(0, ["MIT"]), (1, ["MIT"])]
