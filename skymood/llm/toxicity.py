@@ -1,12 +1,12 @@
 """Toxicity scores from a weighted finite-state grammar over the words of a clause.
 
-A lexicon turns each word into a symbol: an insult or threat with its
-weight, a target (a person addressed or spoken of), a negation, a reporting
-verb, or any other word. Three transducers read the symbols and scale the
-weight of each insult: a target makes it heavier, a negation shortly before
-and reported speech make it lighter. They are composed into one transition
-table, which runs over each clause that holds an insult or a threat. A
-document is scored from its clauses, never from single words.
+Five transducers read a clause word by word. Those for insults and threats
+match words and whole phrases, and add their weights. The other three scale
+what is added: a person addressed or spoken of makes it heavier, a negation
+shortly before and reported speech make it lighter, also where the reporting
+verb follows the quotation. They are composed into one transition table, which
+runs over each clause that may hold a match. A document is scored from its
+clauses, never from single words.
 
 The fixed lexicon is English. Patterns of further insults, whole words or
 stems, are learned from labelled documents, as is the step from clause
@@ -18,7 +18,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Hashable, Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
@@ -29,109 +29,167 @@ from pyspark.sql import functions as F
 
 from skymood.llm.tables import written
 
-OTHER, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
-
-WORDS = {
-    INSULT: "idiot idiots moron morons stupid dumb fool fools loser losers scum trash garbage clown clowns"
-            " worthless pathetic disgusting imbecile vermin filth freak freaks creep jerk",
-    THREAT: "kill murder strangle stab destroy",
-    TARGET: "you your yours yourself he him his she her they them their",
-    NEGATION: "not no never nobody isn aren wasn weren don doesn didn won without neither nor",
-    REPORT: "said says say wrote writes called calls quoted quotes claimed claims reported reports",
-}
-KNOWN = frozenset(word for text in WORDS.values() for word in text.split())
-# A threat weighs at the target that it names.
-WEIGHTS = {INSULT: 4.0, TARGET: 2.0}
-# Word, or end of a clause.
-TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
+OTHER, INSULT, QUOTE = "", "<insult>", '"'
+
+# Words that the transducers treat alike.
+CLASSES = {name: frozenset(text.split()) for name, text in {
+    "<insult>": "idiot idiots moron morons stupid dumb fool fools loser losers scum trash garbage clown clowns"
+                " worthless pathetic disgusting imbecile vermin filth freak freaks creep jerk",
+    "<target>": "you your yours yourself he him his she her hers they them their",
+    "<speaker>": "i we he she they",
+    "<negation>": "not no never nobody isn aren wasn weren don doesn didn won without neither nor",
+    "<report>": "said says say wrote writes called calls quoted quotes claimed claims reported reports",
+    "<harm>": "kill murder strangle stab destroy",
+    "<strike>": "beat hunt smash chop",
+    "<fate>": "die suffer regret bleed",
+    "<future>": "will ll gonna should",
+    "<waste>": "waste piece sack lump",
+    "<dirt>": "space air oxygen skin dirt crap shit",
+}.items()}
+# Phrases and what they weigh; "..." stands for any words of the clause.
+INSULTS = {"<target> ... <waste> of <dirt>": 4.0, "go to hell": 4.0, "shut your mouth": 3.0, "drop dead": 4.0}
+THREATS = {"<harm> ... <target>": 2.0, "<strike> you up": 3.0, "<strike> you down": 3.0,
+           "you <future> <fate>": 3.0, "hope you <fate>": 4.0, "make you <fate>": 4.0, "make you pay": 3.0}
+INSULT_WEIGHT = 4.0
+KNOWN = frozenset().union(*CLASSES.values(), *(
+    [w for w in phrase.split() if w.isalpha()] for phrase in INSULTS | THREATS))
+# A clause is read only if it has an insult or a word that ends or begins a threat or phrase.
+TELLING = (CLASSES["<harm>"] | CLASSES["<strike>"] | CLASSES["<fate>"] | CLASSES["<dirt>"]
+           | {INSULT, "hell", "mouth", "dead", "pay"})
+# Word, end of a clause, or quotation mark. A sentence that ends inside a
+# quotation does not end the clause if that goes on: "Go away!" she said.
+TOKEN = re.compile(r"""[^\W\d_]+|[.!?](?!["”»]\s+[a-z])|[;:\n]|["”»]""")
 CLAUSE_ENDS = frozenset(".!?;:\n")
 MOST_REMEMBERED = 500_000
 
+# A transducer's step: from state and symbol to the next state, the weight it
+# adds, and the factors for what is added now and for what the clause has so far.
+Step = Callable[[Hashable, str], tuple[Hashable, float, float, float]]
 
-def _target(state: int, symbol: int) -> tuple[int, float]:
-    """Odd states once the clause has named a target, 2 and 3 while a threat waits for one."""
-    if symbol == TARGET:
-        return 1, 1.0 if state >= 2 else 0.0
-    return state | 2 * (symbol == THREAT), 1.2 if state & 1 else 1.0
 
+def phrases(weights: dict[str, float]) -> Step:
+    """A transducer that adds the weight of each phrase that ends at a word.
 
-def _negation(state: int, symbol: int) -> tuple[int, float]:
+    Its states are the sets of phrases begun, each with the number of its parts read.
+    """
+    known = [(phrase.split(), weight) for phrase, weight in weights.items()]
+
+    def step(state: frozenset, symbol: str) -> tuple[Hashable, float, float, float]:
+        if symbol == QUOTE:
+            return state, 0.0, 1.0, 1.0
+        begun, ended, added = set(), set(), 0.0
+        for n, i in sorted(state | {(n, 0) for n in range(len(known))}):
+            parts, weight = known[n]
+            if parts[i] == "...":
+                begun.add((n, i))
+                i += 1
+            if symbol == parts[i] or symbol in CLASSES.get(parts[i], ()):
+                if i + 1 < len(parts):
+                    begun.add((n, i + 1))
+                elif n not in ended:
+                    ended.add(n)
+                    added += weight
+        return frozenset(b for b in begun if b[0] not in ended), added, 1.0, 1.0
+
+    return step
+
+
+def _target(state: int, symbol: str) -> tuple[int, float, float, float]:
+    """State 1 once the clause has named a target."""
+    if symbol in CLASSES["<target>"]:
+        return 1, 0.0, 1.0, 1.0
+    return state, 0.0, 1.2 if state else 1.0, 1.0
+
+
+def _negation(state: int, symbol: str) -> tuple[int, float, float, float]:
     """States 2 and 1 for the two words after a negation."""
-    return (2, 1.0) if symbol == NEGATION else (max(0, state - 1), 0.4 if state else 1.0)
+    if symbol == QUOTE:
+        return state, 0.0, 1.0, 1.0
+    if symbol in CLASSES["<negation>"]:
+        return 2, 0.0, 1.0, 1.0
+    return max(0, state - 1), 0.0, 0.4 if state else 1.0, 1.0
+
 
+def _report(state: int, symbol: str) -> tuple[int, float, float, float]:
+    """State 2 from a reporting verb to the end of the clause, state 1 right after a speaker or quotation.
 
-def _report(state: int, symbol: int) -> tuple[int, float]:
-    """State 1 from a reporting verb to the end of the clause."""
-    return int(state or symbol == REPORT), 0.6 if state else 1.0
+    A verb in state 1 also makes what was said before it lighter.
+    """
+    if state == 2:
+        return 2, 0.0, 0.6, 1.0
+    if symbol in CLASSES["<report>"]:
+        return 2, 0.0, 1.0, 0.6 if state else 1.0
+    return int(symbol == QUOTE or symbol in CLASSES["<speaker>"]), 0.0, 1.0, 1.0
 
 
-def compose(*parts: tuple[int, Callable]) -> list[list[tuple[int, float]]]:
-    """One transition table from transducers, each given with its number of states.
+class Composed(dict):
+    """The transition table of transducers that read the same words, filled in as states are reached.
 
-    Entry ``[state][symbol]`` is the next state and the product of the factors.
+    Weights add up and factors multiply. The number of entries is bounded by
+    the states and the lexicon, not by the texts.
     """
-    table = []
-    for state in range(math.prod(n for n, _ in parts)):
-        row = []
-        for symbol in range(6):
-            rest, scale, following, factor = state, 1, 0, 1.0
-            for states, step in parts:
-                after, by = step(rest % states, symbol)
-                following += after * scale
-                factor *= by
-                rest, scale = rest // states, scale * states
-            row.append((following, factor))
-        table.append(row)
-    return table
+
+    def __init__(self, *parts: tuple[Hashable, Step]):
+        super().__init__()
+        self.start = tuple(state for state, _ in parts)
+        self.steps = [step for _, step in parts]
+
+    def __missing__(self, key: tuple[tuple, str]) -> tuple[tuple, float, float, float]:
+        moves = [step(state, key[1]) for step, state in zip(self.steps, key[0])]
+        after, added, factors, earlier = zip(*moves)
+        self[key] = after, sum(added), math.prod(factors), math.prod(earlier)
+        return self[key]
 
 
-GRAMMAR = compose((4, _target), (3, _negation), (2, _report))
+GRAMMAR = Composed((frozenset(), phrases(INSULTS)), (frozenset(), phrases(THREATS)),
+                   (0, _target), (0, _negation), (0, _report))
 
 
 class Lexicon(dict):
-    """Symbol and weight of each word; stems match every word that begins with them.
+    """Symbol and weight of each word, in any case; stems match every word that begins with them.
 
     Words looked up are remembered, up to a bound.
     """
 
     def __init__(self, insults: dict[str, float], stems: dict[str, float]):
         super().__init__()
-        self.words = {w: (kind, WEIGHTS.get(kind, 0.0)) for kind, text in WORDS.items()
-                      for w in text.split()}
+        self.words = {w: (w, 0.0) for w in KNOWN} | {
+            w: (INSULT, INSULT_WEIGHT) for w in CLASSES["<insult>"]}
+        self.words |= {mark: (mark, 0.0) for mark in CLAUSE_ENDS} | {mark: (QUOTE, 0.0) for mark in '"”»'}
         self.words |= {w: (INSULT, weight) for w, weight in insults.items()}
         self.stems = stems
         self.sizes = sorted({len(s) for s in stems})
 
-    def __missing__(self, word: str) -> tuple[int, float]:
+    def __missing__(self, token: str) -> tuple[str, float]:
+        word = token.lower()
         found = self.words.get(word)
         if found is None:
             weights = [self.stems[word[:n]] for n in self.sizes if word[:n] in self.stems]
             found = (INSULT, max(weights)) if weights else (OTHER, 0.0)
         if len(self) >= MOST_REMEMBERED:
             self.clear()
-        self[word] = found
+        self[token] = found
         return found
 
 
 def clause_scores(text: str, lexicon: Lexicon) -> list[float]:
-    """The grammar's score of every clause with an insult or a threat."""
-    tokens = TOKEN.findall(text.lower())
-    symbols = [lexicon[t] for t in tokens]
+    """The grammar's score of every clause in which an insult or a threat matches."""
+    symbols = [lexicon[t] for t in TOKEN.findall(text)]
     scores, i = [], 0
-    hits = [k for k, (kind, _) in enumerate(symbols) if kind == INSULT or kind == THREAT]
-    for hit in hits:
+    for hit in [k for k, (symbol, _) in enumerate(symbols) if symbol in TELLING]:
         if hit < i:  # its clause is scored already
             continue
         start = hit
-        while start > i and tokens[start - 1] not in CLAUSE_ENDS:
+        while start > i and symbols[start - 1][0] not in CLAUSE_ENDS:
             start -= 1
-        state, total, i = 0, 0.0, start
-        while i < len(tokens) and tokens[i] not in CLAUSE_ENDS:
-            kind, weight = symbols[i]
-            state, factor = GRAMMAR[state][kind]
-            total += weight * factor
+        state, total, i = GRAMMAR.start, 0.0, start
+        while i < len(symbols) and symbols[i][0] not in CLAUSE_ENDS:
+            symbol, weight = symbols[i]
+            state, added, factor, earlier = GRAMMAR[state, symbol]
+            total = total * earlier + (weight + added) * factor
             i += 1
-        scores.append(total)
+        if total:
+            scores.append(total)
     return scores
 
 

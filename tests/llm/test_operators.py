@@ -300,6 +300,24 @@ def test_toxicity_grammar():
     assert score("She said he is an idiot.") < score("He is an idiot.")
     assert score("I will kill you") > 0 == score("I will kill time.") == score("You, I and them.")
     assert score("Zorkling weather") > 0 == score("") == score("Fine weather. You see.")
+    # A reporting verb after the quotation counts too, but not one whose subject is the insult.
+    assert score("He is an idiot, she said.") == score('"He is an idiot!" she said.') == score("She said he is an idiot.")
+    assert score("The idiot said nothing.") == score("The idiot left.")
+    assert score("You are a waste of space.") > 0 == score("This shelf is a waste of space.")
+    assert score("I hope you DIE") > score("You will not regret it") == 0 == score("Die Stadt. They beat the drums.")
+
+
+def test_phrases_against_a_search_for_them():
+    known = {"kill ... <target>": 1.0, "you will die": 2.0, "will die": 4.0}
+    pattern = {w: re.compile(p) for w, p in ((1.0, r"\bkill (\w+ )*?(you|them)\b"), (2.0, r"you will die\b"), (4.0, r"will die\b"))}
+    step, rng = toxicity.phrases(known), np.random.default_rng(5)
+    for _ in range(300):
+        words = rng.choice(["kill", "you", "them", "will", "die", "x"], 9).tolist()
+        state, total = frozenset(), 0.0
+        for word in words:
+            state, added, _, _ = step(state, word)
+            total += added
+        assert total == sum(w * len(p.findall(" ".join(words))) for w, p in pattern.items()), words
 
 
 def test_toxicity_on_held_out_labels(spark, medium):
