@@ -14,7 +14,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from skymood.plans import cleaning, insights, reporting, streams, submissions, training, trends
+from skymood.plans import cleaning, insights, reporting, streams, submissions, training, trends, tuning
 
 # The jobs that need only a dataset folder. Those that add submissions change
 # its tweet table: self_labelled_accuracy, append_submission_records,
@@ -35,6 +35,7 @@ JOBS = {
     insights: "airline_complaint_words compare_stop_word_lists extend_sentiment_model"
               " score_with_neutral_band self_labelled_accuracy",
     trends: "airline_weekly_ranking complaint_surges summary_settling_time",
+    tuning: "choose_smoothing daily_retraining_accuracy explain_submission_scores suspect_training_labels",
     submissions: "latest_tweet next_arrival_times score_submissions score_submissions_custom_stop_words"
                  " submission_records append_submission_records submit_and_refresh",
     streams: "streaming_hourly_summary streaming_hourly_summary_progress streaming_scored_tweets"

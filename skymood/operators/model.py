@@ -24,12 +24,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -57,6 +58,10 @@ INTERNAL = (TEXT, WORDS, TOKENS, TF, RAW, CLASS_INDEX, LABEL_TEXT, POLARITY)
 # Marker bucket that carries one count per example in the statistics table.
 EXAMPLE_MARKER = -1
 
+# By class label: how often each bucket occurs, then the number of examples.
+ClassCounts = dict[int, np.ndarray]
+
+
 def tokenizer_stage() -> SQLTransformer:
     """Pipeline stage: cleaning chain and all-letter split of the text column."""
     return SQLTransformer(
@@ -80,6 +85,12 @@ def featurizer(stop_words: Iterable[str] = BUILTIN_STOP_WORDS,
     return PipelineModel([tokenizer_stage(), stop_word_stage(stop_words), hashing_stage(width)])
 
 
+def with_bucket(df: DataFrame, word: Column, out_col: str, width: int = FEATURE_WIDTH) -> DataFrame:
+    """Add ``out_col``: the bucket in which a word is counted."""
+    hashed = hashing_stage(width).transform(df.withColumn(TOKENS, F.array(word)))
+    return hashed.withColumn(out_col, F.unwrap_udt(F.col(TF))["indices"][0]).drop(TOKENS, TF)
+
+
 def bucket_entries(vector: Column | str) -> Column:
     """A sparse count vector as ``array<struct<bucket int, term_count bigint>>``.
 
@@ -171,12 +182,16 @@ def class_bucket_counts(corpus: DataFrame, stop_words: Iterable[str] = BUILTIN_S
     dominant class is summed within each task before the exchange.
     """
     rows = example_buckets(labelled_examples(corpus, label_col, text_col), stop_words, width)
+    return summed_buckets(rows.withColumn("label", F.col("_sm_label")), "label")
+
+
+def summed_buckets(examples: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, bucket, n)`` from examples with their ``_sm_entries``, as in ``class_bucket_counts``."""
     marker = F.array(F.struct(F.lit(EXAMPLE_MARKER).alias("bucket"),
                               F.lit(1).cast("long").alias("term_count")))
     with_marker = F.when(F.size("_sm_entries") > 0, F.concat("_sm_entries", marker))
-    return (rows.select(F.col("_sm_label").alias("label"),
-                        F.explode(with_marker).alias("e"))
-            .groupBy("label", F.col("e.bucket").alias("bucket"))
+    return (examples.select(*keys, F.explode(with_marker).alias("e"))
+            .groupBy(*keys, F.col("e.bucket").alias("bucket"))
             .agg(F.sum("e.term_count").alias("n")))
 
 
@@ -201,41 +216,59 @@ def with_log_priors(totals: DataFrame) -> DataFrame:
         "log_prior", F.log((F.col("examples") + SMOOTHING) / (n + k * SMOOTHING)))
 
 
-def fit_counts(counts: DataFrame, stop_words: Iterable[str] = BUILTIN_STOP_WORDS,
-               width: int = FEATURE_WIDTH) -> SentimentModel:
-    """Fit the classifier from ``class_bucket_counts`` statistics.
+def fetch_counts(counts: DataFrame, width: int = FEATURE_WIDTH) -> ClassCounts:
+    """The ``(label, bucket, n)`` statistics as one vector for each class.
 
-    The statistics are bounded by ``classes x width`` rows whatever the corpus
-    size. They are fetched one class at a time, as the count vectors that any
-    Naive Bayes fit holds as its model.
+    They are bounded by ``classes x width`` whatever the corpus size, and are
+    fetched one class at a time, as the count vectors that any Naive Bayes fit
+    holds as its model.
     """
-    spark = counts.sparkSession
-    examples = {r["label"]: r["n"] for r in
-                counts.where(F.col("bucket") == EXAMPLE_MARKER).select("label", "n").collect()}
-    labels = sorted(examples)
-    if not labels:
-        raise ValueError("no training examples: every row lacks a label number or tokens")
+    found = {}
+    for label in sorted(r["label"] for r in counts.where(F.col("bucket") == EXAMPLE_MARKER)
+                        .select("label").collect()):
+        terms = counts.where(F.col("label") == label).select("bucket", "n").toPandas()
+        found[label] = np.zeros(width + 1)
+        # The marker bucket is the last place.
+        found[label][terms["bucket"].to_numpy()] = terms["n"].to_numpy(float)
+    return found
+
+
+def added_counts(*parts: ClassCounts) -> ClassCounts:
+    """The counts of all parts together."""
+    return {label: sum(part[label] for part in parts if label in part)
+            for label in sorted(set().union(*parts))}
+
+
+def fit_classifier(spark: SparkSession, counts: ClassCounts, smoothing: float = SMOOTHING) -> NaiveBayesModel:
+    """Fit the classifier from class counts; its class indexes follow the order of the labels."""
     rows = []
-    for i, label in enumerate(labels):
-        terms = counts.where((F.col("label") == label) & (F.col("bucket") != EXAMPLE_MARKER)) \
-            .select("bucket", "n").toPandas().sort_values("bucket")
-        rows.append((float(i), 1.0, SparseVector(width, terms["bucket"].to_numpy(),
-                                                 terms["n"].to_numpy(float))))
-        if examples[label] > 1:
-            rows.append((float(i), float(examples[label] - 1), SparseVector(width, [], [])))
+    for i, label in enumerate(sorted(counts)):
+        terms, examples = counts[label][:-1], counts[label][EXAMPLE_MARKER]
+        seen = np.flatnonzero(terms)
+        rows.append((float(i), 1.0, SparseVector(len(terms), seen, terms[seen])))
+        if examples > 1:
+            rows.append((float(i), float(examples - 1), SparseVector(len(terms), [], [])))
     schema = StructType([StructField("label", DoubleType()), StructField("weight", DoubleType()),
                          StructField("features", VectorUDT())])
-    fitted = NaiveBayes(smoothing=SMOOTHING, modelType="multinomial", weightCol="weight",
+    fitted = NaiveBayes(smoothing=smoothing, modelType="multinomial", weightCol="weight",
                         featuresCol="features", labelCol="label").fit(
         spark.createDataFrame(rows, schema).coalesce(1))
-    classifier = fitted.setFeaturesCol(TF).setRawPredictionCol(RAW) \
+    return fitted.setFeaturesCol(TF).setRawPredictionCol(RAW) \
         .setProbabilityCol("").setPredictionCol(CLASS_INDEX)
+
+
+def fit_counts(counts: DataFrame, stop_words: Iterable[str] = BUILTIN_STOP_WORDS,
+               width: int = FEATURE_WIDTH, smoothing: float = SMOOTHING) -> SentimentModel:
+    """Fit the model from ``class_bucket_counts`` statistics."""
+    totals = fetch_counts(counts, width)
+    if not totals:
+        raise ValueError("no training examples: every row lacks a label number or tokens")
     stages = [
         tokenizer_stage(),
         stop_word_stage(stop_words),
         hashing_stage(width),
-        classifier,
-        IndexToString(inputCol=CLASS_INDEX, outputCol=LABEL_TEXT, labels=[str(v) for v in labels]),
+        fit_classifier(counts.sparkSession, totals, smoothing),
+        IndexToString(inputCol=CLASS_INDEX, outputCol=LABEL_TEXT, labels=[str(v) for v in sorted(totals)]),
         SQLTransformer(statement=f"SELECT *, CAST({LABEL_TEXT} AS INT) AS {POLARITY} FROM __THIS__"),
     ]
     return SentimentModel(PipelineModel(stages))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from skymood.functions.stopwords import BUILTIN_STOP_WORDS
 from skymood.operators.model import (
+    FEATURE_WIDTH,
+    SMOOTHING,
     SentimentModel,
     class_bucket_counts,
     fit_counts,
@@ -51,11 +53,16 @@ def train_and_save(spark: SparkSession, corpus: DataFrame, model_dir: str,
     fit and every report on the classes reuse them instead of re-reading
     the corpus. An existing model is never replaced unless asked.
     """
-    stats_path = f"{model_dir}/statistics"
-    model_path = f"{model_dir}/pipeline"
-    counts = class_bucket_counts(spread(corpus), stop_words)
+    return fit_and_save(spark, class_bucket_counts(spread(corpus), stop_words), model_dir, overwrite, stop_words)
+
+
+def fit_and_save(spark: SparkSession, counts: DataFrame, model_dir: str, overwrite: bool = False,
+                 stop_words: Iterable[str] = BUILTIN_STOP_WORDS, width: int = FEATURE_WIDTH,
+                 smoothing: float = SMOOTHING) -> TrainedModel:
+    """Save training statistics and the model fitted from them under ``model_dir``."""
+    stats_path, model_path = f"{model_dir}/statistics", f"{model_dir}/pipeline"
     counts.write.mode("overwrite" if overwrite else "errorifexists").parquet(stats_path)
-    model = fit_counts(spark.read.parquet(stats_path), stop_words)
+    model = fit_counts(spark.read.parquet(stats_path), stop_words, width, smoothing)
     model.save(model_path, overwrite=overwrite)
     return TrainedModel(model, model_path, stats_path)
 
@@ -69,13 +76,11 @@ def extend_and_save(spark: SparkSession, saved_dir: str, examples: DataFrame,
     it was.
     """
     saved = SentimentModel.load(f"{saved_dir}/pipeline")
-    stats_path, model_path = f"{model_dir}/statistics", f"{model_dir}/pipeline"
     added = class_bucket_counts(spread(examples), saved.stop_words, saved.width)
-    (spark.read.parquet(f"{saved_dir}/statistics").unionByName(added)
-     .groupBy("label", "bucket").agg(F.sum("n").alias("n")).write.parquet(stats_path))
-    model = fit_counts(spark.read.parquet(stats_path), saved.stop_words, saved.width)
-    model.save(model_path)
-    return TrainedModel(model, model_path, stats_path)
+    counts = (spark.read.parquet(f"{saved_dir}/statistics").unionByName(added)
+              .groupBy("label", "bucket").agg(F.sum("n").alias("n")))
+    return fit_and_save(spark, counts, model_dir, stop_words=saved.stop_words, width=saved.width,
+                        smoothing=saved.classifier.getSmoothing())
 
 
 _TRAINED: dict[tuple, TrainedModel] = {}
