@@ -32,10 +32,11 @@ JOBS = {
                " last_scored_rows predicted_positive_texts prediction_accuracy score_tweets_table"
                " scored_row_count scored_tweets_json_lines sentiment_by_date_hour sentiment_by_hour_of_day"
                " summary_csv_roundtrip summary_json_readback validate_sentiment_model",
-    insights: "airline_complaint_words compare_stop_word_lists extend_sentiment_model"
+    insights: "airline_complaint_words complaint_topics compare_stop_word_lists extend_sentiment_model"
               " score_with_neutral_band self_labelled_accuracy",
     trends: "airline_weekly_ranking complaint_surges summary_settling_time",
-    tuning: "choose_smoothing daily_retraining_accuracy explain_submission_scores suspect_training_labels",
+    tuning: "choose_smoothing compare_logistic_model daily_retraining_accuracy explain_submission_scores"
+            " suspect_training_labels",
     submissions: "latest_tweet next_arrival_times score_submissions score_submissions_custom_stop_words"
                  " submission_records append_submission_records submit_and_refresh",
     streams: "streaming_hourly_summary streaming_hourly_summary_progress streaming_scored_tweets"

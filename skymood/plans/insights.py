@@ -1,7 +1,7 @@
 """Dataset jobs that improve the model or explain what it finds.
 
 Extending a saved model, choosing stop words and a neutral band by holdout
-accuracy, the words of each airline's complaints, and how far self-labelled
+accuracy, the words and topics of each airline's complaints, and how far self-labelled
 submissions raise the reported accuracy.
 """
 
@@ -19,6 +19,7 @@ from skymood.operators import model as M
 from skymood.operators import records as rec
 from skymood.operators import reports as R
 from skymood.operators.tokens import effective_stop_words
+from skymood.operators.topics import topics_by_airline, with_topic
 from skymood.plans.common import extend_and_save, model, train_and_save, trained, tweets
 from skymood.plans.reporting import validation_rows, validation_texts
 from skymood.plans.submissions import append_submission_records
@@ -116,6 +117,13 @@ def airline_complaint_words(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return complaint_words(scored.filter("sentimentComputed = -1"))
 
 
+def complaint_topics(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """What each airline's negative tweets are about, the topics that set it apart first."""
+    scored = R.scored_tweets(model(spark, dataset_dir), spread(tweets(spark, dataset_dir)))
+    complaints = scored.filter("sentimentComputed = -1").select("airline", "text")
+    return topics_by_airline(with_topic(complaints))
+
+
 def neutral_band(scored: DataFrame) -> float | None:
     """The widest margin at which calling a text neutral pays on labelled rows; null for none.
 

@@ -180,11 +180,11 @@ def hour_of_day_report_json(spark: SparkSession, dataset_dir: str) -> DataFrame:
     return files.json_array(sentiment_by_hour_of_day(spark, dataset_dir), ["hour"])
 
 
-def validation_texts(holdout: DataFrame) -> DataFrame:
-    """Holdout rows as ``Actual`` (their label as a score) and newline-free ``Text``."""
+def validation_texts(holdout: DataFrame, *kept: str) -> DataFrame:
+    """Holdout rows as the columns ``kept``, ``Actual`` (their label as a score) and newline-free ``Text``."""
     labelled = holdout.where(complete(holdout)).withColumn("_sm_label", label_number("sentiment"))
-    kept = spread(labelled.where(F.col("_sm_label").isNotNull()))
-    return kept.select(polarity_to_score("_sm_label").cast("double").alias("Actual"),
+    rows = spread(labelled.where(F.col("_sm_label").isNotNull()))
+    return rows.select(*kept, polarity_to_score("_sm_label").cast("double").alias("Actual"),
                        F.regexp_replace("text", "\n", "").alias("Text"))
 
 

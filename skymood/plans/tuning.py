@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skymood.functions.labels import label_number
+from skymood.functions.labels import label_number, polarity_to_score
 from skymood.functions.text import commas_to_full_stops
 from skymood.functions.timeparse import parse_tweet_time
 from skymood.operators import model as M
 from skymood.operators import records as rec
+from skymood.operators import reports as R
 from skymood.operators import validation as V
+from skymood.operators.logistic import fit_logistic, with_probability
 from skymood.operators.prepare import report_rows
-from skymood.plans.common import fit_and_save, trained, tweets
+from skymood.plans.common import fit_and_save, model, trained, tweets
+from skymood.plans.reporting import validation_texts
 from skymood.sources.storage import new_run_dir
 from skymood.sources.tables import read_table, spread
 
+log = logging.getLogger(__name__)
+
 SMOOTHING_VALUES = (0.01, 0.1, 1.0, 10.0, 100.0)
 
 
@@ -61,3 +68,26 @@ def daily_retraining_accuracy(spark: SparkSession, dataset_dir: str) -> DataFram
     days = V.stored_parts(labelled.where(F.col("part").isNotNull()), [])
     found = V.retrained_matches(days, M.fetch_counts(fitted.statistics(spark)))
     return found.withColumnRenamed("part", "date")
+
+
+def compare_logistic_model(spark: SparkSession, dataset_dir: str) -> DataFrame:
+    """What Naive Bayes and a logistic model on the same term counts predict for the holdout tweets.
+
+    ``confidence`` is the logistic model's probability of its own prediction.
+    The accuracy of both models is logged.
+    """
+    logistic = fit_logistic(spread(read_table(spark, dataset_dir, "train_tweets")))
+    holdout = validation_texts(read_table(spark, dataset_dir, "holdout_tweets"), "example_id")
+    # One tokenising pass serves both models.
+    scored = with_probability(logistic, model(spark, dataset_dir).pipeline.transform(
+        holdout.withColumn(M.TEXT, F.col("Text"))), "p")
+    path = new_run_dir(spark, "model-comparison")
+    scored.select(
+        "example_id", F.col("Actual").cast("int").alias("actual"), polarity_to_score(M.POLARITY).alias("naive_bayes"),
+        F.when(F.col("p") > 0.5, 1).otherwise(-1).alias("logistic"),
+        F.greatest(F.col("p"), 1 - F.col("p")).alias("confidence")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    for name in ("naive_bayes", "logistic"):
+        found = R.percent_agreement(rows.select(F.col("actual").alias("Actual"), F.col(name).alias("Predicted"))).first()
+        log.info("holdout accuracy of %s: %s%% (%s of %s)", name, found["percent"], found["matches"], found["rows"])
+    return rows
