@@ -25,8 +25,11 @@ MARKER = "▁"
 # Chunks, and ids of theirs, that a task remembers.
 MOST_REMEMBERED = 200_000
 MOST_IDS = 4_000_000
-# Longer chunks, such as texts without spaces, are encoded in parts of this many bytes.
+# Chunks are encoded in groups of about this many bytes, and longer ones, such as texts without spaces, in parts
+# of this size. Working arrays take some hundred times as much.
 PART = 1 << 16
+# Ids that are decoded at a time.
+MOST_DECODED = 1 << 16
 
 
 @dataclass
@@ -248,13 +251,14 @@ class _Memory:
         if new:
             new.sort(key=len)
             short = [c.encode() for c in new if len(c) <= PART // 4]
-            ids, offsets = self.words.encode_chunks(short) if short else (np.zeros(0, np.int32), np.zeros(1, np.int64))
+            groups = np.cumsum([len(c) for c in short]) // PART
+            cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(short)] if short else []
+            encoded = [self.words.encode_chunks(short[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
             long = [self.words.encode_long(c.encode()) for c in new[len(short):]]
-            ids = np.concatenate([ids, *long])
-            offsets = np.append(offsets, offsets[-1] + np.cumsum([len(x) for x in long], dtype=np.int64))
+            sizes = np.concatenate([*(np.diff(offsets) for _, offsets in encoded), [len(x) for x in long]])
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.starts = np.append(self.starts, offsets[1:] + len(self.ids))
-            self.ids = np.append(self.ids, ids)
+            self.starts = np.append(self.starts, len(self.ids) + np.cumsum(sizes, dtype=np.int64))
+            self.ids = np.concatenate([self.ids, *(ids for ids, _ in encoded), *long])
         known = self.known
         which = np.fromiter((known[c] for p in parts for c in p), np.int64)
         sizes = self.starts[which + 1] - self.starts[which]
@@ -273,9 +277,9 @@ def encode(text: Column, words: Vocabulary) -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memory = _Memory(words)
         for texts in columns:
-            parts = [_lists(*memory.encode([t or "" for t in part.to_pylist()]))
-                     for part in slices_by_bytes(texts, 1 << 19)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            # Each slice is passed on at once, so that no task holds the ids of a whole batch.
+            for part in slices_by_bytes(texts, 1 << 19):
+                yield _lists(*memory.encode([t or "" for t in part.to_pylist()]))
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -287,16 +291,23 @@ def decode(ids: Column, words: Vocabulary) -> Column:
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sizes = np.array([len(t) for t in texts])
         begins, letters = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(texts), np.uint8)
+
+        def joined(part: np.ndarray) -> bytes:
+            ends = np.cumsum(sizes[part])
+            return letters[np.arange(ends[-1]) + np.repeat(begins[part] - ends + sizes[part], sizes[part])].tobytes()
+
         for column in columns:
             flat = column.flatten().to_numpy()
             rows = np.append(0, np.cumsum(column.value_lengths().fill_null(0).to_numpy()))
-            out = []
-            for i in range(0, len(column), 500):
-                part = flat[rows[i]:rows[min(i + 500, len(column))]]
-                ends = np.cumsum(sizes[part])
-                at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins[part] - ends + sizes[part], sizes[part])
-                data, cuts = letters[at].tobytes(), np.append(0, ends)[rows[i:i + 501] - rows[i]]
-                out += [data[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:])]
-            yield pa.array(out, pa.string())
+            start = 0
+            while start < len(column):
+                # Rows of so many ids, or one longer row.
+                stop = max(start + 1, int(np.searchsorted(rows, rows[start] + MOST_DECODED, "right")) - 1)
+                part = flat[rows[start]:rows[stop]]
+                data = b"".join(joined(part[i:i + MOST_DECODED]) for i in range(0, len(part), MOST_DECODED))
+                cuts = np.append(0, np.cumsum(sizes[part]))[rows[start:stop + 1] - rows[start]]
+                yield pa.array([data[a:b].removeprefix(b" ").decode(errors="replace")
+                                for a, b in zip(cuts[:-1], cuts[1:])], pa.string())
+                start = stop
 
     return F.arrow_udf(run, "string")(ids)

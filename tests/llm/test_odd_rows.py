@@ -1,5 +1,6 @@
 """Operators on rows without ids, repeated ids, empty tables and tables with columns of the operators' own names."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -112,6 +113,21 @@ def test_texts_without_spaces_decode(spark):
     assert all(r["text"] == r["back"] for r in back.collect())
 
 
+def test_many_new_words_take_little_memory():
+    words = pieces.vocabulary(pieces.default_model())
+    rng = np.random.default_rng(7)
+    # Words made up for the test, no two alike.
+    text = " ".join(f"{rng.choice(['nation', 'seat', 'light'])}{i}" for i in range(45_000))
+    tracemalloc.start()
+    try:
+        ids, _ = pieces._Memory(words).encode([text])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert b"".join(words.texts[i] for i in ids).decode() == f" {text}"
+    assert peak < 80 * len(text)
+
+
 def test_common_licence_notices(spark):
     # Usual notices at the top of files and pages, some inside comments.
     apache = "\n".join(f" * {line}".rstrip() for line in licences.APACHE_NOTICE.split("\n"))
