@@ -53,6 +53,20 @@ def test_equals_the_minimum_of_the_loss(spark, small):
     assert len(found) == expected > 0
 
 
+def test_rare_words_and_long_repeats_take_few_steps(spark):
+    # Texts made up for the test: each has a word of its own, and one repeats a word very often.
+    own = ["".join(chr(97 + i // 26 ** k % 26) for k in range(3)) + "q" for i in range(3000)]
+    rows = [(str(4 * (i % 3 == 0)), f"{word} {'late' if i % 2 else 'great'} crew") for i, word in enumerate(own)]
+    corpus = spark.createDataFrame([*rows, ("0", "late " * 5000)], "sentiment string, text string")
+    spark.sparkContext.setJobGroup("few-steps", "fit")
+    try:
+        fit_logistic(corpus)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("few-steps")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 40
+
+
 @pytest.mark.parametrize("label, expected", [("0", 0.0), ("4", 1.0)])
 def test_one_label_is_always_predicted(spark, label, expected):
     corpus = spark.createDataFrame([(label, "great crew"), (label, "late bag"), ("2", "a gate")],
