@@ -13,6 +13,7 @@ estimator, a fit takes the more steps the rarer the words of a corpus are.
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
@@ -20,7 +21,7 @@ from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ from skymood.operators import model as M
 from skymood.sources.storage import new_run_dir
 from skymood.sources.tables import spread
 
+# Tasks get this module's classes with their work, so that executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Factor of the squared weights in the loss.
 PENALTY = 0.005
 
